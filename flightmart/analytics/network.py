@@ -47,7 +47,7 @@ def reach_from_hub(facts: DataFrame, scratch: Scratch) -> DataFrame:
         F.col("node").alias("airport_code"),
         F.lit(hub).cast("string").alias("hub_code"),
         F.col("hops").alias("legs"),
-        F.col("length").alias("miles"),
+        F.col("distance").alias("miles"),
     )
 
 

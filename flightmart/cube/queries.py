@@ -109,6 +109,11 @@ def cube_process(spark: SparkSession, data_dir: str) -> DataFrame:
     return process_cube(stored_star(spark, data_dir), Table(spark, new_location(spark, "cube"))).facts
 
 
+def cube_processed_query(spark: SparkSession, data_dir: str, request: CubeRequest = WEEKEND_DELAYS) -> DataFrame:
+    """Process the cube, and answer a request from its stored cells instead of from the facts."""
+    return answer(process_cube(stored_star(spark, data_dir), Table(spark, new_location(spark, "cube"))), request)
+
+
 def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines, origins and destinations in key order, with their numbers of facts."""
     return list_members(stored_star(spark, data_dir), Scratch(spark))

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import combinations
 from typing import Any
 
@@ -71,10 +72,8 @@ def all_subsets(attributes: Sequence[str]) -> list[Sequence[str]]:
 
 def answer(star: Star, request: CubeRequest) -> DataFrame:
     """Evaluate a request with one scan of the star's facts, or of a processed cube in their place."""
-    attributes = list(dict.fromkeys([*request.by, *request.where]))
-    rows = replace(star, facts=summable(star.facts)).view(attributes, carry=request.measures)
-    for name, wanted in request.where.items():
-        rows = rows.where(_matches(F.col(name), wanted))
+    where = {name: partial(_matches, wanted=wanted) for name, wanted in request.where.items()}
+    rows = replace(star, facts=summable(star.facts)).view(request.by, request.measures, where)
     if request.by and request.levels:
         return _with_subtotals(rows, request)
     return rows.groupBy(*request.by).agg(*final_sums(request.measures))

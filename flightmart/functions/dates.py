@@ -1,5 +1,6 @@
 """Flight dates and their calendar attributes. Nothing here depends on the session's time zone."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import reduce
@@ -9,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flightmart.functions.holidays import is_federal_holiday
-from flightmart.functions.text import strip
 
 Period = tuple[date, date]
 """A first and a last day, both included."""
@@ -17,26 +17,27 @@ Period = tuple[date, date]
 # The two summer quarters that the warehouse covers unless it is told otherwise.
 COVERED_PERIODS = ((date(2022, 7, 1), date(2022, 9, 30)), (date(2023, 7, 1), date(2023, 9, 30)))
 
-# The accepted spellings, yyyy-MM-dd and M/d/yyyy, each with the order of its year, month and day groups.
-DATE_FORMATS = {
-    r"((?!0000)\d{4})-(\d\d)-(\d\d)": "$1-$2-$3",
-    r"(\d\d?)/(\d\d?)/((?!0000)\d{4})": "$3-$1-$2",
-}
+DATE_FORMATS = ("yyyy-MM-dd", "M/d/yyyy")
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+_DIGITS = {"yyyy": "(?!0000)[0-9]{4}", "MM": "[0-9]{2}", "M": "[0-9]{1,2}", "dd": "[0-9]{2}", "d": "[0-9]{1,2}"}
+_DATE_FIELD = re.compile("|".join(_DIGITS))
+
 
-def parse_flight_date(text: Column | str, formats: Mapping[str, str] = DATE_FORMATS) -> Column:
-    """Read a date in any of the formats, ignoring padding and a trailing time; null if it is no date.
+def parse_flight_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS) -> Column:
+    """Read a date in the first numeric format it fits, ignoring padding and a trailing time; else null.
 
-    A pattern picks the format. Trying Spark's date parsers in turn would cost a JVM exception for every
-    row that is written in a later one.
+    One regular expression rewrites every format as year-month-day. Trying Spark's date parsers in turn
+    would cost a JVM exception for each row that is written in a later format.
     """
-    day = F.substring_index(strip(text), " ", 1)
-    spellings = [
-        F.when(day.rlike(rf"\A{pattern}\z"), F.regexp_replace(day, pattern, order))
-        for pattern, order in formats.items()
-    ]
-    return F.coalesce(*spellings).try_cast("date")
+    fields = [field[0] for layout in formats for field in _DATE_FIELD.findall(layout)]
+    any_format = _DATE_FIELD.sub(lambda field: f"({_DIGITS[field[0]]})", "|".join(map(re.escape, formats)))
+    # The groups of the formats that didn't match are empty, so text in no format becomes "--".
+    year_month_day = "-".join(
+        "".join(f"${group}" for group, field in enumerate(fields, start=1) if field == wanted) for wanted in "yMd"
+    )
+    pattern = rf"(?sU)\A(?:\s*+(?:{any_format})(?: .*+|\s*+\z)|.*+)"
+    return F.regexp_replace(text, pattern, year_month_day).try_cast("date")
 
 
 def is_weekend(day: Column) -> Column:

@@ -1,6 +1,10 @@
-"""US federal holidays as rules on a date, so that any year can be classified without a lookup."""
+"""US federal holidays as rules on a date, so that any year can be classified without a join."""
 
 from calendar import FRIDAY, MONDAY, THURSDAY
+from collections import defaultdict
+from datetime import MINYEAR, date, timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -14,7 +18,7 @@ class Holiday(NamedTuple):
     month: int
     day: int
     weekday: int | None = None
-    since: int | None = None
+    since: int = MINYEAR
 
 
 # The legal public holidays of 5 U.S.C. 6103. A third Monday is the first one from the 15th on.
@@ -31,31 +35,46 @@ FEDERAL_HOLIDAYS = (
     Holiday("Thanksgiving Day", 11, 22, THURSDAY),
     Holiday("Christmas Day", 12, 25),
 )
+_ANY_YEAR = 2001
 
 
-def holiday_name(day: Column) -> Column:
-    """The holiday that falls on the date itself, or null."""
-    month_day, weekday = F.month(day) * 100 + F.dayofmonth(day), F.weekday(day)
-    names = []
+class Occurrence(NamedTuple):
+    """A month, day and weekday, folded into a :func:`day_signature`, on which a holiday falls or is observed."""
+
+    signature: int
+    holiday_name: str
+    observed: bool
+    since: int
+
+
+def occurrences() -> list[Occurrence]:
+    """Every way in which a date can be a holiday. One on a weekend is also observed on the nearest workday."""
+    found = []
     for holiday in FEDERAL_HOLIDAYS:
-        earliest = holiday.month * 100 + holiday.day
+        # Each entry: days after the holiday's own day, the weekday there, and whether it is a stand-in.
         if holiday.weekday is None:
-            matches = month_day == earliest
+            ways = [*((0, weekday, False) for weekday in range(7)), (-1, FRIDAY, True), (1, MONDAY, True)]
         else:
-            matches = month_day.between(earliest, earliest + 6) & (weekday == int(holiday.weekday))
-        if holiday.since:
-            matches &= F.year(day) >= holiday.since
-        names.append(F.when(matches, holiday.name))
-    return F.coalesce(*names)
+            ways = [(days_after, holiday.weekday, False) for days_after in range(7)]
+        for days_after, weekday, observed in ways:
+            day = date(_ANY_YEAR, holiday.month, holiday.day) + timedelta(days_after)
+            found.append(Occurrence(_fold(day.month, day.day, weekday), holiday.name, observed, holiday.since))
+    return found
 
 
-def observed_holiday_name(day: Column) -> Column:
-    """The holiday that the date stands in for: a Saturday's on Friday, a Sunday's on Monday; else null."""
-    weekday = F.weekday(day)
-    shift = F.when(weekday == int(FRIDAY), 1).when(weekday == int(MONDAY), -1)
-    return holiday_name(F.date_add(day, shift))
+def day_signature(day: Column) -> Column:
+    """All that decides whether a date is a holiday, apart from its year."""
+    return _fold(F.month(day), F.dayofmonth(day), F.weekday(day))
 
 
 def is_federal_holiday(day: Column) -> Column:
     """Whether the date is an actual or an observed holiday; null for a null date."""
-    return F.when(day.isNotNull(), F.coalesce(holiday_name(day), observed_holiday_name(day)).isNotNull())
+    signatures_since = defaultdict(list)
+    for occurrence in occurrences():
+        signatures_since[occurrence.since].append(occurrence.signature)
+    signature, year = day_signature(day), F.year(day)
+    return reduce(or_, (signature.isin(known) & (year >= since) for since, known in signatures_since.items()))
+
+
+def _fold(month: Column | int, day: Column | int, weekday: Column | int) -> Column | int:
+    return month * 1000 + day * 10 + weekday

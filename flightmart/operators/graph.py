@@ -6,14 +6,16 @@ read once per step, and the plan grows linearly. After a few steps the state is
 which cuts the lineage and bounds the work that a lost executor costs.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.operators.rows import named
 from flightmart.sources.scratch import Scratch
 
-RANK_STEPS_PER_SAVE = 8
-PATH_STEPS_PER_SAVE = 4
+RANK_STEPS_PER_SAVE = 12
+PATH_STEPS_PER_SAVE = 6
+LINKS_PER_TASK = 100_000
 
 
 def page_rank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -22,79 +24,73 @@ def page_rank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleran
     A node passes its score on in proportion to the edges' positive ``weight``, or evenly to all nodes if it
     has no edges.
     """
-    loops = _self_loops(edges).withColumn("weight", F.lit(0))
-    weighted = edges.select("src", "dst", "weight").unionByName(loops)
+    weighted = _with_self_loops(edges, "weight")
     outgoing = weighted.groupBy("src").agg(F.sum("weight").alias("outgoing"))
-    links = scratch.keep(
-        weighted.join(outgoing, "src").select("src", "dst", F.try_divide("weight", "outgoing").alias("share"))
-    )
-    # Scores are kept on a scale where they average 1. The share of a node without edges is null.
-    is_loop = F.col("src") == F.col("dst")
-    state = links.where(is_loop).select(F.col("src").alias("node"), F.lit(1.0).alias("score"))
-    spread_evenly = 1 - damping
+    share = F.zeroifnull(F.try_divide("weight", "outgoing")).alias("share")
+    links = _Links(weighted.join(outgoing, "src").select("src", "dst", "is_loop", "outgoing", share), scratch)
+
+    score, previous = F.col("score"), F.col("previous")
+    carried = [_own("score").alias("previous"), (_own("outgoing") > 0).alias("has_edges")]
+    # Scores start at 1 and are only scaled to add up to 1 at the end.
+    state, spread_evenly = links.nodes().withColumn("score", F.lit(1.0)), 1 - damping
     while True:
-        for _ in range(RANK_STEPS_PER_SAVE):
-            state = _step(
-                links,
-                state.select("node", "score"),
-                score=spread_evenly + damping * F.sum(F.zeroifnull("share") * F.col("score")),
-                previous=F.max(F.when(is_loop, F.col("score"))),
-                is_dead_end=F.bool_or(F.isnull("share")),
-            )
-        state, sums = _save(
-            state,
-            scratch,
-            nodes=F.count("*"),
-            score=F.sum("score"),
-            passed_on=F.sum(F.when(F.col("is_dead_end"), 0.0).otherwise(damping * F.col("score"))),
-            change=F.sum(F.abs(F.col("score") - F.col("previous"))),
-        )
-        if not sums["nodes"]:
-            return state.select("node", "score")
+        next_score = (spread_evenly + damping * F.sum(F.col("share") * score)).alias("score")
+        state = links.advance(state, RANK_STEPS_PER_SAVE, next_score, *carried)
+        nodes, total, passed_on, change = state.agg(
+            F.count("*"), F.sum(score), F.sum(F.when(F.col("has_edges"), score)), F.sum(F.abs(score - previous))
+        ).first()
         # Each step shrinks the distance to the fixed point by the damping factor, which bounds what is left.
-        if 2 * sums["change"] * damping / (1 - damping) <= tolerance * sums["score"]:
-            return state.select("node", (F.col("score") / sums["score"]).alias("score"))
-        spread_evenly = (sums["score"] - sums["passed_on"]) / sums["nodes"]
+        if not nodes or 2 * change * damping / (1 - damping) <= tolerance * total:
+            return state.select("node", (score / total).alias("score"))
+        spread_evenly = (total - damping * passed_on) / nodes
 
 
 def shortest_paths(edges: DataFrame, source: str | None, scratch: Scratch) -> DataFrame:
-    """For each ``node``, the fewest ``hops`` from the source and the smallest total ``length``.
+    """For each ``node``, the fewest ``hops`` from the source, and the ``distance`` by the edges' ``length``.
 
     The two may come from different paths. Both are null for a node that cannot be reached.
     """
-    loops = _self_loops(edges).withColumn("length", F.lit(0.0))
-    links = scratch.keep(edges.select("src", "dst", "length").unionByName(loops).toDF("src", "dst", "leg"))
-    is_loop = F.col("src") == F.col("dst")
-    at_source = F.when(F.col("src") == F.lit(source), 0)
-    state = links.where(is_loop).select(
-        F.col("src").alias("node"), at_source.alias("hops"), at_source.cast("double").alias("length")
-    )
+    links = _Links(_with_self_loops(edges, "length"), scratch)
+    at_source = F.when(F.col("node") == F.lit(source), 0)
+    state = links.nodes().withColumns({"hops": at_source, "distance": at_source.cast("double")})
+    relaxed = [
+        F.min(F.col("hops") + (~F.col("is_loop")).cast("int")).alias("hops"),
+        F.min(F.col("distance") + F.col("length")).alias("distance"),
+        _own("distance").alias("previous"),
+    ]
     while True:
-        for _ in range(PATH_STEPS_PER_SAVE):
-            state = _step(
-                links,
-                state.select("node", "hops", "length"),
-                hops=F.min(F.col("hops") + (~is_loop).cast("int")),
-                length=F.min(F.col("length") + F.col("leg")),
-                previous=F.min(F.when(is_loop, F.col("length"))),
-            )
-        # A node's hops change only when it is first reached, and then its length changes too.
-        state, counts = _save(state, scratch, changed=F.count_if(~F.col("length").eqNullSafe(F.col("previous"))))
-        if not counts["changed"]:
+        state = links.advance(state, PATH_STEPS_PER_SAVE, *relaxed)
+        # A node's hops change only when it is first reached, and then its distance changes too.
+        if state.where("not distance <=> previous").isEmpty():
             return state.drop("previous")
 
 
-def _self_loops(edges: DataFrame) -> DataFrame:
-    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
-    return nodes.withColumn("dst", F.col("src"))
+class _Links:
+    """Stored links, worked on by as many tasks as their number warrants."""
+
+    def __init__(self, links: DataFrame, scratch: Scratch):
+        self.scratch = scratch
+        self.rows = scratch.keep(links)
+        self.tasks = max(ceil(self.rows.count() / LINKS_PER_TASK), 1)
 
+    def nodes(self) -> DataFrame:
+        return self.rows.where("is_loop").select(F.col("src").alias("node"))
 
-def _step(links: DataFrame, state: DataFrame, **aggregates: Column) -> DataFrame:
-    arriving = links.join(state.withColumnRenamed("node", "src"), "src")
-    return arriving.groupBy(F.col("dst").alias("node")).agg(*named(aggregates))
+    def advance(self, state: DataFrame, steps: int, *aggregates: Column) -> DataFrame:
+        """Repeatedly aggregate, per node, the links that arrive there with the state of their sources."""
+        links, state = self.rows.coalesce(self.tasks), state.coalesce(self.tasks)
+        from_node, to_node = F.col("src") == F.col("node"), F.col("dst").alias("node")
+        for _ in range(steps):
+            state = state.join(links, from_node).groupBy(to_node).agg(*aggregates)
+        return self.scratch.keep(state)
+
+
+def _with_self_loops(edges: DataFrame, value: str) -> DataFrame:
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("src")).distinct()
+    loops = nodes.withColumns({"dst": F.col("src"), value: F.lit(0)})
+    return edges.select("src", "dst", value).unionByName(loops).withColumn("is_loop", F.expr("src = dst"))
 
 
-def _save(state: DataFrame, scratch: Scratch, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Write the state, and evaluate the aggregates on the way."""
-    observed = Observation()
-    return scratch.keep(state.observe(observed, *named(aggregates))), observed.get
+def _own(column: str) -> Column:
+    """Aggregate: the value that arrives over the node's link to itself."""
+    return F.max(F.when(F.col("is_loop"), F.col(column)))

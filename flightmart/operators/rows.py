@@ -62,7 +62,9 @@ def flag_unmatched(df: DataFrame, column: str, members: DataFrame, key: str, fla
 
     Repeated members never multiply a row.
     """
-    keys = members.select(F.col(key).alias("_member")).distinct()
+    # Should the keys be too many to broadcast, deduplicating them as structs leaves them a shuffle of their
+    # own before the join, without which adaptive execution could not split a hot key of ``df``.
+    keys = members.select(F.struct(key).alias("member")).distinct().select(F.col("member")[key].alias("_member"))
     return (
         df.join(keys, F.col(column) == F.col("_member"), "left")
         .withColumn(flag, F.col("_member").isNull())

@@ -1,12 +1,19 @@
-"""What a load reads besides the flights, and where the sources put it."""
+"""What a load reads, and where the sources put it."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightmart.schemas import ZONE_POLYGONS, ddl
-from flightmart.sources.dataset import read_tables
+from flightmart.concurrency import run_together
+from flightmart.operators.rows import literal_table
+from flightmart.schemas import WEATHER_HOURLY
+from flightmart.sources.dataset import read_tables, table_path
 from flightmart.sources.delimited import read_airline_directory, read_airport_directory, read_weather
+from flightmart.sources.flight_files import list_flight_files, read_flight_files
+from flightmart.sources.reports import Reports
+from flightmart.sources.scratch import Scratch
+from flightmart.sources.zones import read_zones
 
 
 @dataclass(frozen=True)
@@ -34,21 +41,41 @@ class SourceFiles:
         flights: the landing folder, in which the flight files are those that match ``pattern``.
         airlines: the caret-separated airline directory.
         airports: the airport directory as CSV.
-        zones: the time zone polygons as Parquet.
-        weather: the hourly weather as CSV, for example the export of the weather job.
+        zones: the time zone polygons, as Parquet or as lines of GeoJSON.
+        weather: the hourly weather as CSV, such as the weather job's export; None while there is none.
     """
 
     flights: str
     airlines: str
     airports: str
     zones: str
-    weather: str
+    weather: str | None
     pattern: str = "*.csv"
 
     def read_lookups(self, spark: SparkSession) -> Lookups:
         return Lookups(
             read_airline_directory(spark, self.airlines),
             read_airport_directory(spark, self.airports),
-            spark.read.schema(ddl(ZONE_POLYGONS)).parquet(self.zones),
-            read_weather(spark, self.weather),
+            read_zones(spark, self.zones),
+            read_weather(spark, self.weather) if self.weather else literal_table(spark, [], WEATHER_HOURLY),
         )
+
+
+def convert_sources(spark: SparkSession, sources: SourceFiles, data_dir: str) -> None:
+    """Parse the delivered files once into new Parquet tables, on which every query and job can then run.
+
+    Flight files with a missing column or a bad number are listed in the folder's ``reports``.
+    """
+    lookups = sources.read_lookups(spark)
+    names = list_flight_files(spark, sources.flights, sources.pattern)
+    with Scratch(spark) as scratch:
+        files = read_flight_files(sources.flights, names, scratch)
+        Reports(spark, f"{data_dir}/reports").publish({"unreadable_files": files.checks().where("not readable")})
+        tables = {
+            "flight_records": files.flights().withColumnRenamed("file_name", "source_file"),
+            "airline_directory": lookups.airlines,
+            "airport_directory": lookups.airports,
+            "zone_polygons": lookups.zones,
+            "weather_hourly": lookups.weather,
+        }
+        run_together(spark, *(partial(df.write.parquet, table_path(data_dir, name)) for name, df in tables.items()))

@@ -29,6 +29,7 @@ from flightmart.plans.inputs import Lookups, SourceFiles, read_lookups
 from flightmart.quality.batches import fact_warnings, unknown_airport_codes
 from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.quality.violations import VIOLATIONS, inspect_lines, list_violations, overflowing_hours
+from flightmart.schemas import DIM_WEATHER
 from flightmart.sources.dataset import read_table
 from flightmart.sources.flight_files import list_flight_files, read_flight_files
 from flightmart.sources.scratch import Scratch
@@ -247,8 +248,12 @@ class _Load:
 
 
 def _find_pending(warehouse: Warehouse, files: DataFrame) -> list[str]:
-    warehouse.create()
-    return distinct_values(not_yet_loaded(files, warehouse.ledger.read()), "file_name")
+    created = warehouse.create()
+    pending = distinct_values(not_yet_loaded(files, warehouse.ledger.read()), "file_name")
+    if DIM_WEATHER.name in created and not pending:
+        # The categories don't come from flights, so a new warehouse gets them even without a delivery.
+        load_dim_weather(warehouse)
+    return pending
 
 
 def _choose_block_lines(census: Census) -> int:

@@ -8,7 +8,7 @@ from flightmart.plans.load import load_from_tables
 from flightmart.plans.prepare_weather import export_airports, prepare_weather
 from flightmart.plans.profile_inputs import profile_inputs
 from flightmart.plans.publish import publish_warehouse, read_published_facts
-from flightmart.quality.audit import audit_star
+from flightmart.quality.audit import audit_warehouse
 from flightmart.sources.database import Database
 from flightmart.sources.dataset import read_table, read_tables
 from flightmart.sources.scratch import Scratch, new_location
@@ -32,7 +32,7 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse, and run all 34 audit rules on what was written."""
-    results = audit_star(_loaded(Warehouse(spark), data_dir).star())
+    results = audit_warehouse(spark, _loaded(Warehouse(spark), data_dir).path)
     return results.select("rule", "table_name", "value", "passed", "all_passed")
 
 

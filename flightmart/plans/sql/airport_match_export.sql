@@ -1,5 +1,6 @@
 SELECT d.iata_code, airport_name, municipality, iso_region,
-       nullif(latitude_deg, 'NaN') AS latitude_deg, nullif(longitude_deg, 'NaN') AS longitude_deg,
+       if(isnan(latitude_deg), NULL, latitude_deg) AS latitude_deg,
+       if(isnan(longitude_deg), NULL, longitude_deg) AS longitude_deg,
        airport_type, replace(iso_region, 'US-', '') AS state, timezone
 FROM airport_directory AS d JOIN (${airport_time_zones}) USING (line_no)
 WHERE iso_country IN ('US', 'PR', 'VI', 'MP') AND d.iata_code <> ''

@@ -1,6 +1,6 @@
 """The 34 rules of the warehouse audit. A failing rule never stops the others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import in_periods
@@ -12,6 +12,12 @@ from flightmart.quality.rules import Rule, at_least, exactly, run_checks, with_v
 from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, DIM_WEATHER, FACT_FLIGHTS, TableSpec
 from flightmart.warehouse.star import ROLES, Star
+from flightmart.warehouse.store import Warehouse
+
+
+def audit_warehouse(spark: SparkSession, warehouse_dir: str, targets: Targets = DEFAULT_TARGETS) -> DataFrame:
+    """Audit the five star tables of a written warehouse, which is only read."""
+    return audit_star(Warehouse(spark, warehouse_dir).star(), targets)
 
 
 def audit_star(star: Star, targets: Targets = DEFAULT_TARGETS) -> DataFrame:

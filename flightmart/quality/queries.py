@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.operators import profiling
-from flightmart.quality import audit, batches, violations
-from flightmart.schemas import FLIGHT_FIELDS, READINGS
+from flightmart.quality import audit, batches, constraints, violations
+from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_WEATHER, FACT_FLIGHTS, FLIGHT_FIELDS, READINGS
 from flightmart.sources.dataset import read_table, read_tables
 from flightmart.sources.reports import Reports
 from flightmart.sources.scratch import Scratch, new_location
-from flightmart.warehouse import airlines, airports, facts
+from flightmart.warehouse import airlines, airports, dates, facts
 from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.ledger import delivered_files
 from flightmart.warehouse.star import stored_star
@@ -32,6 +32,13 @@ def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.orphan_rows(stored_star(spark, data_dir))
 
 
+def fact_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a database that enforces keys, foreign keys, lengths and precision would take the stored facts."""
+    star = stored_star(spark, data_dir)
+    dimensions = {spec.name: star.members(spec) for spec in (DIM_AIRLINE, DIM_AIRPORT, DIM_WEATHER)}
+    return constraints.check_constraints(star.facts, FACT_FLIGHTS, dimensions)
+
+
 def audit_airport_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the airport dimension of the raw flights would cover the codes that they use."""
     flights, directory, zones = read_tables(spark, data_dir, "flight_records", "airport_directory", "zone_polygons")
@@ -73,6 +80,17 @@ def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.rejected_lines(flights, known)
 
 
+def rejected_airport_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes that get flights rejected, per file and role, with a first line to look at."""
+    census = lazy_census(read_table(spark, data_dir, "flight_records"))
+    return batches.unknown_airport_codes(census.routes, _usable_airports(spark, data_dir))
+
+
+def unreadable_flight_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date values that have to be corrected in each flight file, with a first line to look at."""
+    return dates.unreadable_dates(lazy_census(read_table(spark, data_dir, "flight_records")))
+
+
 def dropped_dimension_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why carriers and airports seen in flights are not in the dimensions, and the flights that use them."""
     flights, airline_directory, airport_directory = read_tables(
@@ -101,6 +119,11 @@ def approx_flight_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.estimate_numeric(read_table(spark, data_dir, "flight_records"), measures)
 
 
+def weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the weather file."""
+    return profiling.preview(read_table(spark, data_dir, "weather_hourly"), ["line_no"])
+
+
 def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the four weather readings."""
     return profiling.describe_numeric(read_table(spark, data_dir, "weather_hourly"), READINGS)

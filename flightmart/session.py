@@ -17,11 +17,17 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine the whole session lives in one JVM, and data is small next to Spark's default memory pages.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "16",
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("flightmart").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("flightmart").config(map=SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()

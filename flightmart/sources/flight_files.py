@@ -6,24 +6,28 @@ number of layouts is read in one scan and a large file is still split over many
 one line.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
+from math import nan
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flightmart.operators.rows import keep_first, literal_table, named
+from flightmart.functions.numbers import nan_to_null
+from flightmart.operators.rows import keep_first, literal_table
 from flightmart.schemas import FLIGHT_FIELDS
-from flightmart.sources.delimited import missing_to_null
+from flightmart.sources.delimited import MISSING_TOKENS, missing_to_null
 from flightmart.sources.filesystem import Folder, escape_glob
 from flightmart.sources.scratch import Scratch
 
-HEADER_NAMES = [name.upper() for name in FLIGHT_FIELDS]
+_TEXT_FIELDS = [name for name, sql_type in FLIGHT_FIELDS.items() if sql_type == "string"]
+_NUMBER_FIELDS = [name for name in FLIGHT_FIELDS if name not in _TEXT_FIELDS]
 
-# A field and the comma after it. Possessive quantifiers keep long fields from overflowing the JVM's stack.
-_FIELD = r'((?:"[^"]*+")*+[^,]*+),'
-_DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++) *+\z"
+# A field's content, without the quotes around it, and the comma after it. Possessive quantifiers keep long
+# fields from overflowing the JVM's stack.
+_FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
 _BYTE_ORDER_MARK = "﻿"
 
 
@@ -112,46 +116,59 @@ def _line_shifts(lines: DataFrame) -> DataFrame:
 
 
 def _describe_headers(first_lines: DataFrame) -> DataFrame:
-    wanted = F.lit(HEADER_NAMES)
+    def indexes_of(fields: Sequence[str]) -> Column:
+        return F.transform(_header_names(fields), lambda name: F.array_position("names", name).cast("int") - 1)
+
+    wanted = _header_names(FLIGHT_FIELDS)
     text = F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", "")
-    return first_lines.withColumn("names", F.transform(_split_fields(text), _unquote)).select(
+    return first_lines.withColumn("names", F.transform(_split_fields(text), _undouble_quotes)).select(
         "file_name",
         F.col("line_no").alias("header_line_no"),
         F.size("names").alias("width"),
-        F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1).alias("indexes"),
+        indexes_of(_TEXT_FIELDS).alias("text_indexes"),
+        indexes_of(_NUMBER_FIELDS).alias("number_indexes"),
         F.sort_array(F.array_except(wanted, "names")).alias("missing_columns"),
         F.sort_array(F.array_except("names", wanted)).alias("extra_columns"),
     )
 
 
 def _parse_records(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """Type lines that have been joined to their headers."""
-    picked = {name: F.get("fields", F.get("indexes", index)) for index, name in enumerate(FLIGHT_FIELDS)}
-    texts = (
+    """Type lines that have been joined to their headers.
+
+    Numbers are converted in one loop over an array. Written out column by column, the generated method would
+    be too large for the JVM to compile, and run three times slower.
+    """
+    values = {
+        name: missing_to_null(_undouble_quotes(F.get("fields", F.get("text_indexes", place))))
+        for place, name in enumerate(_TEXT_FIELDS)
+    } | {name: nan_to_null(F.get("numbers", place)) for place, name in enumerate(_NUMBER_FIELDS)}
+    return (
         lines.withColumn("fields", _split_fields(F.col("line_text")))
-        .withColumns({name: _unquote(field) for name, field in picked.items()})
-        .withColumns({name: missing_to_null(F.col(name)) for name in FLIGHT_FIELDS})
-    )
-    numeric = [name for name, sql_type in FLIGHT_FIELDS.items() if sql_type != "string"]
-    is_number = {name: F.col(name).rlike(_DECIMAL_NUMBER) for name in numeric}
-    values = {name: F.col(name) for name in FLIGHT_FIELDS} | {
-        name: F.when(is_number[name], F.col(name).try_cast("double")).try_cast(FLIGHT_FIELDS[name])
-        for name in numeric
-    }
-    return texts.select(
-        "file_name",
-        *carry,
-        *named(values),
-        (F.size("missing_columns") == 0).alias("has_all_columns"),
-        (F.size("fields") != F.col("width")).alias("is_ragged"),
-        F.array_contains(F.array(*is_number.values()), False).eqNullSafe(True).alias("has_bad_number"),
+        .withColumn("numbers", F.transform("number_indexes", lambda index: _to_number(F.get("fields", index))))
+        .select(
+            "file_name",
+            *carry,
+            *(values[name].try_cast(sql_type).alias(name) for name, sql_type in FLIGHT_FIELDS.items()),
+            (F.size("missing_columns") == 0).alias("has_all_columns"),
+            (F.size("fields") != F.col("width")).alias("is_ragged"),
+            F.isnan(F.array_max("numbers")).alias("has_bad_number"),
+        )
     )
 
 
+def _to_number(field: Column) -> Column:
+    """Null for a missing value, and NaN, which ranks above every number, for any other text."""
+    is_missing = field.isNull() | field.isin(*MISSING_TOKENS)
+    return F.when(is_missing, None).when(field.rlike(_NUMBER), field.cast("double")).otherwise(nan)
+
+
+def _header_names(fields: Iterable[str]) -> Column:
+    return F.lit([name.upper() for name in fields])
+
+
 def _split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
 
 
-def _unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _undouble_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.concurrency import run_together
 from flightmart.sources.filesystem import Folder, escape_glob
@@ -39,7 +38,6 @@ class Reports:
 
     def _write(self, name: str, df: DataFrame, run: str, level: int) -> None:
         path = f"{self.path}/{name}/run={run}"
-        written = Observation()
-        df.observe(written, F.count("*").alias("rows")).write.parquet(path)
-        if rows := written.get["rows"]:
+        df.write.parquet(path)
+        if rows := self.spark.read.schema(df.schema).parquet(escape_glob(path)).count():
             log.log(level, "%s: %d rows in %s", name, rows, path)

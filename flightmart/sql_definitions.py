@@ -1,8 +1,8 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect, over views named like the tables.
 
 They are independent of the Spark code and make no attempt to scale; the tests compare the two. A query's
-statement is ``sql/<query>.sql`` beside its module, and ``${name}`` in it stands for the text of
-``<name>.sql`` from the same folder or from anywhere in the library.
+statement is ``sql/<query>.sql`` beside its module, and ``${name}`` in it stands for the text of ``<name>.sql``
+from any such folder.
 """
 
 import inspect
@@ -13,18 +13,17 @@ from pathlib import Path
 _LIBRARY = Path(__file__).parent
 
 
-def sql_for(query: Callable) -> str | None:
-    """The complete statement for a query function, or None if SQL cannot state its result."""
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+def sql_for(query: Callable, name: str | None = None) -> str | None:
+    """The complete statement for a query function, or another one beside it; None if there is none."""
+    path = Path(inspect.getfile(query)).parent / "sql" / f"{name or query.__name__}.sql"
     return _expand(path) if path.exists() else None
 
 
 def _expand(path: Path) -> str:
     def included(placeholder: re.Match) -> str:
-        name = f"{placeholder[1]}.sql"
-        for candidate in (path.with_name(name), *_LIBRARY.glob(f"*/sql/{name}")):
-            if candidate.exists():
-                return _expand(candidate)
-        raise FileNotFoundError(f"{path} includes {name}, which does not exist")
+        for root in (path.parents[2], _LIBRARY):
+            for found in root.glob(f"*/sql/{placeholder[1]}.sql"):
+                return _expand(found)
+        raise FileNotFoundError(f"{path} includes {placeholder[1]}.sql, which does not exist")
 
     return re.sub(r"\$\{(\w+)\}", included, path.read_text(encoding="utf-8").strip())

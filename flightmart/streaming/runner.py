@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from flightmart.schemas import Columns, ddl
@@ -10,13 +11,22 @@ from flightmart.sources.dataset import TABLES, table_path
 from flightmart.sources.flight_files import scanned_file_name
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+_URL_ENCODED_GLOB_CHARACTER = r"%7B|%7D|%5B|%5D|\*|%3F|%5C"
 
 
 def parquet_stream(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of the Parquet files that appear in a folder."""
-    return _file_source(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
+    """The rows of the Parquet files that appear in a folder.
+
+    A path with one of the characters ``{}[]*?\\`` makes Spark read the other files of its micro-batch twice.
+    The stream fails on such a file rather than double its input.
+    """
+    path = F.col("_metadata.file_path")
+    looks_like_glob = (F.col("_metadata.row_index") == 0) & path.rlike(_URL_ENCODED_GLOB_CHARACTER)
+    refusal = F.raise_error(F.concat(F.lit("a streamed file must not have glob characters in its path: "), path))
+    rows = _file_source(spark, files_per_batch).schema(ddl(columns)).parquet(folder)
+    return rows.where(F.when(looks_like_glob, refusal).otherwise(True))
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

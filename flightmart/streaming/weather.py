@@ -1,5 +1,7 @@
 """Streams of weather. An hour can be revised at any time, so state lives in tables partitioned by date."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,20 +35,24 @@ def start_weather_upsert(
 
 
 def start_weather_matching(
-    flights: DataFrame, weather: DataFrame, matches: Table, every: str | None = None
+    flights: DataFrame,
+    weather: DataFrame,
+    matches: Table,
+    every: str | None = None,
+    partitioning: Callable[[str], str] = by_month,
 ) -> StreamingQuery:
     """Keep every flight matched with the first weather row of its origin and hour, whichever comes first.
 
     A stream-stream join would have to hold both inputs in its state for ever, and could not take a match
-    back when an earlier line of the same hour turns up. Instead, a micro-batch matches again the months
-    that it touches.
+    back when an earlier line of the same hour turns up. Instead, a micro-batch matches again the months,
+    or other partitions, that it touches.
     """
     slots = departures(flights)
     readings = clean_hours(weather).withColumnRenamed("line_no", "weather_line_no")
     hours = Table(matches.spark, f"{matches.path}/_hours")
-    hours.create(dict(readings.dtypes), by_month("obs_date"))
+    hours.create(dict(readings.dtypes), partitioning("obs_date"))
     match_columns = {name: kind for name, kind in slots.dtypes + readings.dtypes if name not in HOUR_KEY}
-    matches.create(match_columns, by_month("flight_date"))
+    matches.create(match_columns, partitioning("flight_date"))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if matches.current().notes.get("batch_id") == batch_id:

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import CALENDAR_ATTRIBUTES, parse_flight_date
-from flightmart.functions.holidays import holiday_name, observed_holiday_name
-from flightmart.operators.rows import flag_unmatched
+from flightmart.functions.holidays import day_signature, occurrences
+from flightmart.operators.rows import flag_unmatched, literal_table
 from flightmart.warehouse.census import Census
 
+_OCCURRENCE_COLUMNS = {"signature": "int", "holiday_name": "string", "observed": "boolean", "since": "int"}
+
 
 def dates_seen(census: Census) -> DataFrame:
     """The census of dates with each one's ``flight_date``, which is null where it is unreadable."""
@@ -44,11 +46,11 @@ def holiday_calendar(dates: DataFrame) -> DataFrame:
     year = F.col("year")
     every_day = F.sequence(F.make_date(year, F.lit(1), F.lit(1)), F.make_date(year, F.lit(12), F.lit(31)))
     day = F.col("holiday_date")
+    holidays = literal_table(dates.sparkSession, occurrences(), _OCCURRENCE_COLUMNS)
     return (
         dates.select(F.year("flight_date").alias("year"))
         .distinct()
-        .select(F.explode(every_day).alias("holiday_date"))
-        .withColumns({"actual": holiday_name(day), "stand_in": observed_holiday_name(day)})
-        .select(day, F.coalesce("actual", "stand_in").alias("holiday_name"), F.isnull("actual").alias("observed"))
-        .where("holiday_name is not null")
+        .select(year, F.explode(every_day).alias("holiday_date"))
+        .join(holidays, (day_signature(day) == F.col("signature")) & (year >= F.col("since")))
+        .select(day, "holiday_name", "observed")
     )

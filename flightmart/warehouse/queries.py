@@ -11,7 +11,7 @@ from flightmart.schemas import FACT_FLIGHTS
 from flightmart.sources.dataset import read_table, read_tables
 from flightmart.warehouse import facts, ledger
 from flightmart.warehouse.airlines import build_dim_airline, listed_airlines
-from flightmart.warehouse.airports import usable_airports
+from flightmart.warehouse.airports import airports_seen, usable_airports
 from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.dates import dates_seen, holiday_calendar
 from flightmart.warehouse.star import Star
@@ -50,6 +50,11 @@ def airline_weather_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def airports_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport code at either end of a raw flight, with its number of flights and its city."""
+    return airports_seen(lazy_census(read_table(spark, data_dir, "flight_records")))
+
+
 def airport_time_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time zone of every row of the airport directory."""
     located = assign_timezone(*read_tables(spark, data_dir, "airport_directory", "zone_polygons"))

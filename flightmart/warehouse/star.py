@@ -1,6 +1,6 @@
 """The facts together with their dimensions, which play five roles: the airport is origin and destination."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +15,8 @@ from flightmart.warehouse.dates import build_dim_date
 
 UNKNOWN = "Unknown"
 
+Condition = Callable[[Column], Column]
+
 
 @dataclass(frozen=True)
 class Role:
@@ -57,6 +59,23 @@ def build_dim_weather(spark: SparkSession) -> DataFrame:
     return literal_table(spark, rows, DIM_WEATHER.columns)
 
 
+@dataclass(frozen=True)
+class _Attribute:
+    """A column of the joined rows, and when it reads ``Unknown`` instead, if it ever does."""
+
+    column: Column
+    is_unknown: Column | None = None
+
+    def value(self) -> Column:
+        return self.column if self.is_unknown is None else F.when(self.is_unknown, UNKNOWN).otherwise(self.column)
+
+    def meets(self, condition: Condition) -> Column:
+        """The condition on :meth:`value`, in a form that Spark can push down to the dimension's scan."""
+        if self.is_unknown is None:
+            return condition(self.column)
+        return (self.is_unknown & condition(F.lit(UNKNOWN))) | (~self.is_unknown & condition(self.column))
+
+
 @dataclass(frozen=True)
 class Star:
     """Facts and dimensions. Only the dimensions that a caller asks about need to be given.
@@ -82,21 +101,30 @@ class Star:
             raise ValueError(f"this star has no {dimension.name}")
         return members
 
-    def view(self, attributes: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    def view(
+        self, attributes: Sequence[str], carry: Sequence[str] = (), where: Mapping[str, Condition] | None = None
+    ) -> DataFrame:
         """One row per fact, with the :data:`ATTRIBUTES` asked for and the fact's own ``carry`` columns.
 
         Only the roles in use are joined. A null or unmatched key leads to the role's Unknown member, whose
         texts read ``Unknown`` and whose numbers and calendar attributes are null. A null attribute of a
         real member stays null.
+
+        Args:
+            where: conditions on any attributes, all of which a fact must meet.
         """
-        if strangers := [name for name in attributes if name not in ATTRIBUTES]:
-            raise ValueError(f"unknown attributes {strangers}; choose from {', '.join(ATTRIBUTES)}")
-        joined, values = self.facts, {}
+        where = where or {}
+        in_use = {*attributes, *where}
+        if strangers := in_use.difference(ATTRIBUTES):
+            raise ValueError(f"unknown attributes {sorted(strangers)}; choose from {', '.join(ATTRIBUTES)}")
+        rows, found = self.facts, {name: _Attribute(F.col(name)) for name in in_use}
         for role in ROLES:
-            if wanted := [name for name in role.attributes if name in attributes]:
-                joined, found = self._look_up(joined, role, wanted)
-                values |= found
-        return joined.select(*(values[name].alias(name) if name in values else name for name in attributes), *carry)
+            if wanted := [name for name in role.attributes if name in in_use]:
+                rows, of_role = self._look_up(rows, role, wanted)
+                found |= of_role
+        for name, condition in where.items():
+            rows = rows.where(found[name].meets(condition))
+        return rows.select(*(found[name].value().alias(name) for name in attributes), *carry)
 
     def flag_orphans(self) -> DataFrame:
         """The facts with a flag ``<role>_orphan`` per role, set where the key is null or has no member."""
@@ -112,19 +140,20 @@ class Star:
     def _is_computed(self, role: Role) -> bool:
         return role.dimension is DIM_DATE and self.dates is None
 
-    def _look_up(self, facts: DataFrame, role: Role, wanted: list[str]) -> tuple[DataFrame, dict[str, Column]]:
+    def _look_up(self, facts: DataFrame, role: Role, wanted: list[str]) -> tuple[DataFrame, dict[str, _Attribute]]:
         key, dimension = F.col(role.fact_key), role.dimension
         if self._is_computed(role):
-            return facts, {name: CALENDAR_ATTRIBUTES[name](key) for name in wanted if name != role.fact_key}
+            derived = [name for name in wanted if name != role.fact_key]
+            return facts, {name: _Attribute(CALENDAR_ATTRIBUTES[name](key)) for name in derived}
         member_key = F.col(f"_{role.name}")
         members = self.members(dimension).selectExpr(
             f"{dimension.key} as _{role.name}", *(f"{role.attributes[name]} as _{name}" for name in wanted)
         )
-        values = {name: F.col(f"_{name}") for name in wanted}
+        found = {}
         for name in wanted:
-            if dimension is not DIM_DATE and dimension.columns[role.attributes[name]] == "string":
-                values[name] = F.when(member_key.isNotNull(), values[name]).otherwise(UNKNOWN)
-        return facts.join(members, key == member_key, "left"), values
+            is_label = dimension is not DIM_DATE and dimension.columns[role.attributes[name]] == "string"
+            found[name] = _Attribute(F.col(f"_{name}"), member_key.isNull() if is_label else None)
+        return facts.join(members, key == member_key, "left"), found
 
 
 def stored_star(spark: SparkSession, data_dir: str) -> Star:

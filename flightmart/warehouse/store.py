@@ -1,4 +1,4 @@
-"""A warehouse on storage: six committed tables and the reports of the jobs that wrote them."""
+"""A warehouse on storage: six committed tables, aggregates made from them, and the jobs' reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +41,8 @@ class Warehouse:
         self.weather = self.tables[DIM_WEATHER.name]
         self.facts = self.tables[FACT_FLIGHTS.name]
         self.ledger = self.tables[LOAD_LOG.name]
+        self.cube = Table(spark, f"{self.path}/cube")
+        self.daily_summary = Table(spark, f"{self.path}/daily_summary")
         self.reports = Reports(spark, f"{self.path}/reports")
 
     def create(self, *, trace_lines: bool = False) -> list[str]:
@@ -81,6 +83,11 @@ class Warehouse:
         (highest,) = self.facts.read(newest or None).agg(F.max("flight_id")).first()
         return highest or 0
 
+    def superseded(self) -> list[str]:
+        """The data folders that no table uses any more; see :meth:`Table.superseded`."""
+        tables = (*self.tables.values(), self.cube, self.daily_summary)
+        return [folder for table in tables if table.exists() for folder in table.superseded()]
+
     def inventory(self) -> DataFrame:
         """The numbers of rows and columns in each table."""
         contents = {name: table.read() for name, table in self.tables.items()}

@@ -1,5 +1,7 @@
 """The hourly weather table, keyed by airport, local date and local hour."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +68,11 @@ def extent(weather: DataFrame) -> DataFrame:
     )
 
 
-def create_weather_table(table: Table, weather: DataFrame | None = None) -> None:
+def create_weather_table(
+    table: Table, weather: DataFrame | None = None, partitioning: Callable[[str], str] = by_month
+) -> None:
     """Create a table of :data:`REVISED_HOURS` if it is absent, and fill it from a weather file if one is given."""
-    table.create(REVISED_HOURS, by_month("obs_date"))
+    table.create(REVISED_HOURS, partitioning("obs_date"))
     if weather is not None:
         table.replace(first_hours(weather).withColumns({"response_id": F.lit(None), "position": F.lit(None)}))
 

@@ -1,22 +1,23 @@
 """Comparing a Spark result with the result of a DuckDB statement."""
 
-from pathlib import Path
-
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from flightmart.sources.dataset import TABLES, table_path
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Evaluate a statement over views of the tables in a folder."""
+    """Evaluate a statement over copies of the tables in a folder.
+
+    Reading Parquet directly, DuckDB trusts statistics that leave NaN out, and then overlooks it.
+    """
     with duckdb.connect() as connection:
         for name in TABLES:
-            path = Path(table_path(data_dir, name))
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            if name in sql:
+                connection.from_arrow(pq.read_table(table_path(data_dir, name))).create(name)
         return connection.sql(sql).to_arrow_table()
 
 
