@@ -30,6 +30,8 @@ _MAX_SPREADS = 4.0
 _HASH_BUCKETS = 2**14
 # The weight of the L2 penalty against the summed log loss. It pulls rarely seen airports towards the mean.
 _PRIOR_STRENGTH = 20.0
+# Each pass reads all training facts, and further ones no longer improve the ranking of later flights.
+_PASSES = 20
 
 
 def score_delay_risk(facts: DataFrame, model_dir: str, cutoff: date = date(2023, 1, 1)) -> DataFrame:
@@ -46,7 +48,7 @@ def score_delay_risk(facts: DataFrame, model_dir: str, cutoff: date = date(2023,
         probability = F.lit(delayed / examples if examples else 0.5)
     else:
         regression = LogisticRegression(
-            labelCol="is_delayed", regParam=_PRIOR_STRENGTH / examples, standardization=False, tol=1e-5
+            labelCol="is_delayed", regParam=_PRIOR_STRENGTH / examples, standardization=False, maxIter=_PASSES
         )
         regression.fit(_with_features(earlier)).save(model_dir)
         later = LogisticRegressionModel.load(model_dir).transform(_with_features(later))

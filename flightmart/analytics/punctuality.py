@@ -12,9 +12,10 @@ from flightmart.operators.quantiles import exact_quantiles
 from flightmart.operators.rows import named
 from flightmart.quality.targets import DEFAULT_TARGETS
 from flightmart.schemas import DELAY_CAUSES
+from flightmart.sources.scratch import Scratch
 
 
-def rank_airlines(facts: DataFrame, airlines: DataFrame) -> DataFrame:
+def rank_airlines(facts: DataFrame, airlines: DataFrame, scratch: Scratch) -> DataFrame:
     """Per year and known airline: its rates, exact delay quantiles, and its rank by delayed share."""
     key = ["year", "airline_code"]
     dated = facts.where("flight_date is not null").withColumn("year", F.year("flight_date"))
@@ -25,7 +26,7 @@ def rank_airlines(facts: DataFrame, airlines: DataFrame) -> DataFrame:
         delayed_pct().alias("delayed_pct"),
         F.avg("arr_delay").alias("mean_arr_delay"),
     )
-    quantiles = exact_quantiles(dated, key, "arr_delay", {"median_arr_delay": 0.5, "p90_arr_delay": 0.9})
+    quantiles = exact_quantiles(dated, key, "arr_delay", {"median_arr_delay": 0.5, "p90_arr_delay": 0.9}, scratch)
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.asc_nulls_last("delayed_pct")))
     return (
         airlines.join(rates, "airline_code")

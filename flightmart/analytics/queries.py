@@ -9,7 +9,8 @@ from flightmart.sources.scratch import Scratch, new_location
 
 def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airlines ranked by punctuality in each year, with cancellation rates and exact delay quantiles."""
-    return punctuality.rank_airlines(*read_tables(spark, data_dir, "stored_flights", "stored_airlines"))
+    facts, airlines = read_tables(spark, data_dir, "stored_flights", "stored_airlines")
+    return punctuality.rank_airlines(facts, airlines, Scratch(spark))
 
 
 def worst_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from flightmart.functions.text import initial
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.quantiles import exact_quantiles
 from flightmart.operators.rows import named, without_nan
+from flightmart.sources.scratch import Scratch
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -53,7 +54,7 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", "frequency", "position")
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+def describe_numeric(df: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
     """One row per column: count, mean, sample standard deviation, extremes and exact quartiles."""
     moments = _per_column(
         df,
@@ -67,7 +68,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         },
     )
     values = without_nan(df.select(*columns)).unpivot([], list(columns), "column_name", "value")
-    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES)
+    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, scratch)
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "value_count", "mean", "stddev", "min_value", *QUARTILES, "max_value"
     )

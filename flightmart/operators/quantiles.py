@@ -8,39 +8,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightmart.operators.rows import named
+from flightmart.sources.scratch import Scratch
 
 # On the logarithmic scale used, a bucket spans about 0.025 percent of its values' magnitude.
 BUCKETS_PER_UNIT = 4096
 
 
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, quantiles: Mapping[str, float], scratch: Scratch
+) -> DataFrame:
     """Per group, the named quantiles of the non-null values, interpolated linearly. NaN must be absent.
 
-    Spark's ``percentile`` holds every distinct value of a group in one task's memory. This counts values in
-    narrow buckets instead, finds the few buckets in which the wanted ranks fall, and sorts only those.
-    Groups without values give no row.
+    Spark's ``percentile`` holds every distinct value of a group in one task's memory. Here a first scan counts the
+    values in narrow buckets and finds the few in which the wanted ranks fall. A second scan keeps only the values
+    in those, so hardly anything is shuffled or sorted. Groups without values give no row.
     """
-    bucket = F.floor(F.signum("value") * F.log1p(F.abs("value")) * BUCKETS_PER_UNIT)
-    histogram = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("rows"))
-        # As a struct, a group that has a null key still joins with itself.
-        .select(F.struct(*by).alias("group"), F.coalesce(bucket, F.lit(0)).alias("bucket"), "value", "rows")
+    bucket = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BUCKETS_PER_UNIT)
+    # As a struct, a group that has a null key still joins with itself.
+    values = df.where(F.isnotnull(value)).select(
+        F.struct(*by).alias("group"), F.zeroifnull(bucket).alias("bucket"), F.col(value).alias("value")
     )
     ranks = {name: (F.col("size") - 1) * fraction for name, fraction in quantiles.items()}
 
     group = Window.partitionBy("group")
-    wanted_buckets = (
-        histogram.groupBy("group", "bucket")
-        .agg(F.sum("rows").alias("rows"))
+    wanted_buckets = scratch.keep(
+        values.groupBy("group", "bucket")
+        .agg(F.count("*").alias("rows"))
         .withColumns({"size": F.sum("rows").over(group), "end": F.sum("rows").over(group.orderBy("bucket"))})
         .where(reduce(or_, (_holds(F.floor(rank)) | _holds(F.ceil(rank)) for rank in ranks.values())))
         .select("group", "bucket", "size", (F.col("end") - F.col("rows")).alias("bucket_start"))
     )
     in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
     return (
-        histogram.join(wanted_buckets, ["group", "bucket"])
+        values.join(wanted_buckets, ["group", "bucket"])
+        .groupBy(*wanted_buckets.columns, "value")
+        .agg(F.count("*").alias("rows"))
         .withColumn("end", F.col("bucket_start") + F.sum("rows").over(in_bucket))
         .groupBy("group", "size")
         .agg(*named({name: _value_at(rank) for name, rank in ranks.items()}))

@@ -28,7 +28,7 @@ def profile_inputs(spark: SparkSession, source_dir: str, report_dir: str) -> Dat
             ),
             "airport_types_and_zones": value_counts(airports, ["airport_type", "timezone"]),
             "first_weather_rows": preview(weather, ["line_no"]),
-            "weather_statistics": describe_numeric(weather, READINGS),
+            "weather_statistics": describe_numeric(weather, READINGS, scratch),
             "weather_extent": extent(weather),
         }
         reports.publish(parts, logging.INFO)

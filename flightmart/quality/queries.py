@@ -49,8 +49,7 @@ def audit_airport_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight file: rejected lines, weather coverage, delayed share and missing arrival delays."""
     flights, weather = read_tables(spark, data_dir, "flight_records", "weather_hourly")
-    accepted = facts.accepted_flights(flights, _usable_airports(spark, data_dir))
-    enriched = facts.enrich_flights(accepted, facts.departure_weather(weather))
+    enriched = facts.enrich_flights(flights, _usable_airports(spark, data_dir), facts.departure_weather(weather))
     return batches.fact_warnings(delivered_files(flights), enriched)
 
 
@@ -126,7 +125,7 @@ def weather_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of the four weather readings."""
-    return profiling.describe_numeric(read_table(spark, data_dir, "weather_hourly"), READINGS)
+    return profiling.describe_numeric(read_table(spark, data_dir, "weather_hourly"), READINGS, Scratch(spark))
 
 
 def airport_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

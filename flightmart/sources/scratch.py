@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flightmart.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A row group is read by one task. These rows compress so well that the default size would hold many millions.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": 500_000}
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -58,7 +60,7 @@ class Scratch:
         from which Spark decides whether it may be broadcast.
         """
         path = f"{self.path}/{uuid4().hex}"
-        df.write.parquet(path)
+        df.write.options(**PARQUET_OPTIONS).parquet(path)
         return self.spark.read.schema(df.schema).parquet(escape_glob(path))
 
     def __enter__(self) -> Self:

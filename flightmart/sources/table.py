@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.rows import conform, distinct_values, literal_table, union_all
 from flightmart.schemas import Columns, ddl
 from flightmart.sources.filesystem import Folder, escape_glob
-from flightmart.sources.scratch import Scratch
+from flightmart.sources.scratch import PARQUET_OPTIONS, Scratch
 
 _PART = "part"
 _WHOLE_TABLE = ""
@@ -165,12 +165,12 @@ class Table:
         folder = f"data/{uuid4().hex}"
         rows = conform(df, commit.columns)
         if commit.partition_by is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: folder}
         rows = rows.withColumn(_PART, F.expr(commit.partition_by))
         if rebalance:
             rows = rows.hint("rebalance", _PART)
-        rows.write.partitionBy(_PART).parquet(f"{self.path}/{folder}")
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(_PART).parquet(f"{self.path}/{folder}")
         parts = self._children(folder, f"{_PART}=")
         return dict(sorted((unquote(part.partition("=")[2]), part) for part in parts))
 

@@ -14,7 +14,7 @@ from flightmart.sources.scratch import Scratch
 from flightmart.sources.table import Table, by_month
 from flightmart.streaming.runner import start_stream
 from flightmart.weather.hourly import clean_hours, create_weather_table, upsert_responses
-from flightmart.weather.matching import departures, join_weather
+from flightmart.weather.matching import busy_hours, departures, join_weather
 from flightmart.weather.responses import response_failures
 
 
@@ -64,7 +64,8 @@ def start_weather_matching(
             hours.replace_partitions(keep_first(all_hours, HOUR_KEY, "weather_line_no"))
             earlier = matches.read(touched).select(*slots.columns)
             all_slots = earlier.unionByName(arrived.where("not is_weather").select(*slots.columns))
-            matches.replace_partitions(join_weather(all_slots, hours.read(touched)), batch_id=batch_id)
+            matched = join_weather(all_slots, hours.read(touched), busy=busy_hours(all_slots))
+            matches.replace_partitions(matched, batch_id=batch_id)
 
     arrivals = slots.withColumn("is_weather", F.lit(False)).unionByName(
         readings.withColumns({"is_weather": F.lit(True), "flight_date": F.col("obs_date")}),

@@ -17,7 +17,7 @@ from flightmart.operators.numbering import chunk_sizes, number_rows
 from flightmart.operators.rows import flag_unmatched, named, without_nan
 from flightmart.schemas import DELAY_CAUSES, FACT_FLIGHTS, HOUR_KEY
 from flightmart.weather.hourly import classify_hours
-from flightmart.weather.matching import join_weather
+from flightmart.weather.matching import busy_hours, departures, join_weather
 
 # The fact's weather measures and the readings that they come from.
 WEATHER_MEASURES = {
@@ -86,9 +86,10 @@ def departure_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def enrich_flights(accepted: DataFrame, hours: DataFrame) -> DataFrame:
-    """Facts without ids: accepted flights with their :func:`departure_weather`, null where there is none."""
-    return join_weather(accepted, hours.drop("overflows"))
+def enrich_flights(flights: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
+    """Facts without ids: the accepted flights with their :func:`departure_weather`, null where there is none."""
+    busy = busy_hours(departures(flights))
+    return join_weather(accepted_flights(flights, airports), hours.drop("overflows"), busy=busy)
 
 
 def line_block(block_lines: int) -> Column:
@@ -111,9 +112,9 @@ def build_fact_flights(
         hours: the result of :func:`departure_weather`.
         block_sizes: the accepted ``rows`` per :data:`BLOCK_KEY`, if they have been counted already.
     """
-    accepted = accepted_flights(flights, airports).withColumn("block", line_block(block_lines))
+    block = line_block(block_lines)
     if block_sizes is None:
-        block_sizes = chunk_sizes(accepted, BLOCK_KEY)
-    facts = enrich_flights(accepted, hours)
+        block_sizes = chunk_sizes(accepted_flights(flights, airports).select("source_file", block), BLOCK_KEY)
+    facts = enrich_flights(flights, airports, hours).select("*", block)
     numbered = number_rows(facts, "flight_id", BLOCK_KEY, "line_no", start=first_id, sizes=block_sizes)
     return numbered.select(*FACT_FLIGHTS.columns, "line_no")

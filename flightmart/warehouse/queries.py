@@ -33,9 +33,8 @@ def fact_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_weather_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Straight from the raw inputs: flights, arrival delay and delayed share by airline and weather."""
-    flights, airports, hours = _fact_inputs(spark, data_dir)
     star = Star(
-        facts.enrich_flights(facts.accepted_flights(flights, airports), hours),
+        facts.enrich_flights(*_fact_inputs(spark, data_dir)),
         airlines=build_dim_airline(listed_airlines(read_table(spark, data_dir, "airline_directory"))),
     )
     by = ["airline_code", "airline_name", "weather_category"]

@@ -1,5 +1,7 @@
 """Matching flights to the weather at their origin in their scheduled hour. Both sides use local time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from flightmart.functions.dates import clock_hour, parse_flight_date
 from flightmart.functions.flights import departure_hour
 from flightmart.functions.text import normalize_code
 from flightmart.operators.numbering import summarize_runs
+from flightmart.operators.skew import hot_keys, salted_join
 from flightmart.schemas import HOUR_KEY, READINGS
 from flightmart.weather.hourly import clean_hours
 
@@ -26,16 +29,25 @@ def departures(flights: DataFrame) -> DataFrame:
     )
 
 
-def join_weather(flights: DataFrame, hours: DataFrame, how: str = "left") -> DataFrame:
+def busy_hours(flights: DataFrame) -> list[int]:
+    """Fingerprints of the few values of :data:`DEPARTURE_KEY` that hold a large share of the flights."""
+    return hot_keys(flights, F.xxhash64(*DEPARTURE_KEY))
+
+
+def join_weather(flights: DataFrame, hours: DataFrame, how: str = "left", busy: Sequence[int] = ()) -> DataFrame:
     """Join flights that have a :data:`DEPARTURE_KEY` to weather hours, adding the hours' other columns.
 
-    Date and hour are folded into one key. That also gives freshly deduplicated hours a shuffle of their
-    own, without which adaptive execution could not split an hour that holds a large share of the flights.
+    The flights of the :func:`busy_hours` are salted. Lesser skew is left to adaptive execution, which can only
+    split a join whose two sides come straight from a shuffle. Folding date and hour into one key sees to that
+    even for hours that have just been deduplicated.
     """
-    keyed = hours.withColumn("_hour", clock_hour("obs_date", F.col("obs_hour"))).drop("obs_date", "obs_hour")
-    same_airport = F.col("origin_airport_code") == F.col("airport_iata")
-    same_hour = clock_hour("flight_date", F.col("dep_hour")) == F.col("_hour")
-    return flights.join(keyed, same_airport & same_hour, how).drop("airport_iata", "_hour")
+    same_hour = clock_hour("flight_date", F.col("dep_hour")) == clock_hour("obs_date", F.col("obs_hour"))
+    on = (F.col("origin_airport_code") == F.col("airport_iata")) & same_hour
+    if not busy:
+        return flights.join(hours, on, how).drop(*HOUR_KEY)
+    left_is_hot, right_is_hot = (F.xxhash64(*key).isin(*busy) for key in (DEPARTURE_KEY, HOUR_KEY))
+    joined = salted_join(flights, hours, on, how, left_is_hot=left_is_hot, right_is_hot=right_is_hot, by="line_no")
+    return joined.drop(*HOUR_KEY)
 
 
 def all_matches(flights: DataFrame, weather: DataFrame) -> DataFrame:
@@ -46,8 +58,9 @@ def all_matches(flights: DataFrame, weather: DataFrame) -> DataFrame:
     """
     slots = departures(flights)
     hours = clean_hours(weather).withColumnRenamed("line_no", "weather_line_no")
-    matched = join_weather(slots, hours, "inner")
-    unmatched = join_weather(slots, hours.select(*HOUR_KEY).distinct(), "left_anti")
+    busy = busy_hours(slots)
+    matched = join_weather(slots, hours, "inner", busy)
+    unmatched = join_weather(slots, hours.select(*HOUR_KEY).distinct(), "left_anti", busy)
     return matched.unionByName(unmatched, allowMissingColumns=True).select(*MATCH_COLUMNS)
 
 

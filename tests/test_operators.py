@@ -63,7 +63,7 @@ def test_runs_end_at_gaps_and_never_span_keys(spark):
     assert rows_of(runs) == [("a", -1, 1), ("a", 3, 3), ("b", 2, 2), ("b", 4, 4)]
 
 
-def test_exact_quantiles_equal_those_of_numpy(spark):
+def test_exact_quantiles_equal_those_of_numpy(spark, scratch):
     rng = np.random.default_rng(2)
     groups = {
         "spread": rng.normal(0, 50, 2001),
@@ -74,7 +74,7 @@ def test_exact_quantiles_equal_those_of_numpy(spark):
     }
     rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("no values", None)]
     fractions = {"low": 0.0, "p25": 0.25, "p50": 0.5, "p90": 0.9, "high": 1.0}
-    result = exact_quantiles(frame(spark, {"name": "string", "x": "double"}, rows), ["name"], "x", fractions)
+    result = exact_quantiles(frame(spark, {"name": "string", "x": "double"}, rows), ["name"], "x", fractions, scratch)
     assert {name: found for name, *found in result.collect()} == {
         name: pytest.approx(np.quantile(values, list(fractions.values())), rel=1e-14) for name, values in groups.items()
     }

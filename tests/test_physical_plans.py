@@ -3,18 +3,22 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.catalog import all_queries
+from flightmart.schemas import HOUR_KEY, WEATHER_HOURLY
 from flightmart.sources.dataset import read_table, read_tables
 from flightmart.sql_definitions import sql_for
 from flightmart.warehouse.airports import usable_airports
 from flightmart.warehouse.facts import build_fact_flights, departure_weather
 from flightmart.warehouse.star import Star
-from tests.sql_check import assert_matches_sql
+from flightmart.weather.matching import busy_hours, join_weather
+from tests.builders import frame, weather_hour
+from tests.sql_check import assert_matches_sql, assert_same_table
 
 QUERIES = all_queries()
 NOTHING_IS_SMALL = {
@@ -101,3 +105,21 @@ def test_per_row_work_is_compiled_and_forces_no_broadcast(spark, settings, sampl
     assert not re.search("Broadcast|Cartesian|Python", plan_of(df))
     # The JVM leaves a method of more than 8000 bytes to its interpreter.
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(df, "codegen")))) < 8000
+
+
+@pytest.mark.parametrize("hot_origin", ["HUB", None])
+def test_salting_spreads_a_hot_hour_without_adaptive_execution_and_changes_no_row(spark, settings, hot_origin):
+    settings({**NOTHING_IS_SMALL, "spark.sql.adaptive.enabled": "false"})
+    lines = spark.range(60_000).selectExpr(
+        "id line_no", "concat('A', id % 500) origin_airport_code", "date'2022-07-04' flight_date", "9 dep_hour"
+    )
+    flights = with_hot_key(lines, "line_no", origin_airport_code=hot_origin)
+    weather = frame(spark, WEATHER_HOURLY, [weather_hour(1, code, date(2022, 7, 4)) for code in ("HUB", "HUB", "A4")])
+    hours = weather.select(*HOUR_KEY, "temperature_2m")
+    busy = busy_hours(flights)
+    assert len(busy) == 1 and busy_hours(lines) == []
+
+    salted = join_weather(flights, hours, busy=busy)
+    assert_same_table(salted.toArrow(), join_weather(flights, hours).toArrow())
+    per_task = [rows for _, rows in salted.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 3
