@@ -1,7 +1,5 @@
 """Joins of two large tables in which a few keys hold much of the left one."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -75,4 +75,4 @@ class DimensionLoader:
 def load_dim_weather(warehouse: Warehouse) -> None:
     """Write the fixed weather categories."""
     warehouse.weather.create(DIM_WEATHER.columns)
-    warehouse.weather.replace(build_dim_weather(warehouse.spark).coalesce(1))
+    warehouse.weather.replace(build_dim_weather(warehouse.spark))

@@ -12,7 +12,7 @@ from flightmart.sources.dataset import read_tables, table_path
 from flightmart.sources.delimited import read_airline_directory, read_airport_directory, read_weather
 from flightmart.sources.flight_files import list_flight_files, read_flight_files
 from flightmart.sources.reports import Reports
-from flightmart.sources.scratch import PARQUET_OPTIONS, Scratch
+from flightmart.sources.scratch import Scratch, write_and_read
 from flightmart.sources.zones import read_zones
 
 
@@ -78,5 +78,4 @@ def convert_sources(spark: SparkSession, sources: SourceFiles, data_dir: str) ->
             "zone_polygons": lookups.zones,
             "weather_hourly": lookups.weather,
         }
-        writers = {table_path(data_dir, name): df.write.options(**PARQUET_OPTIONS) for name, df in tables.items()}
-        run_together(spark, *(partial(writer.parquet, path) for path, writer in writers.items()))
+        run_together(spark, *(partial(write_and_read, df, table_path(data_dir, name)) for name, df in tables.items()))

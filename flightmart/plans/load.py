@@ -2,20 +2,21 @@
 
 A load takes the delivered files that the ledger doesn't list as loaded, and
 
-1. merges their airlines, airports and dates into the dimensions;
-2. validates every line, and decides for each file whether it loads;
-3. withdraws facts that a stopped load left behind for these files;
+1. withdraws the facts that a stopped load left behind for these files;
+2. merges their airlines, airports and dates into the dimensions;
+3. validates every line, and decides for each file whether it loads;
 4. commits the facts of the good files, one partition per file, with ids that continue the stored ones;
 5. records the outcomes in the ledger.
 
-The ledger comes last, so a load that dies at any point is repaired by running it again. All files go
-through each step together; only their names are ever collected.
+The ledger comes last, so a load that dies at any point is repaired by running it again. All files go through each
+step together; only their names are ever collected.
 """
 
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.quality.violations import VIOLATIONS, inspect_lines, list_violations, overflowing_hours
 from flightmart.schemas import DIM_WEATHER
 from flightmart.sources.dataset import read_table
-from flightmart.sources.flight_files import list_flight_files, read_flight_files
+from flightmart.sources.flight_files import file_table, list_flight_files, read_flight_files
 from flightmart.sources.scratch import Scratch
 from flightmart.warehouse.census import Census, take_census
 from flightmart.warehouse.dates import dates_seen
@@ -41,8 +42,8 @@ from flightmart.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-# A block is sorted by one task and ends up in one Parquet file. A load aims at this many blocks, within
-# bounds that keep small loads from making tiny files and large ones from making huge sorts.
+# A block is sorted by one task and ends up in one Parquet file. A load aims at this many blocks, within bounds that
+# keep small loads from making tiny files and large ones from making huge sorts.
 WANTED_BLOCKS = 1024
 MIN_BLOCK_LINES = 2**15
 MAX_BLOCK_LINES = 2**22
@@ -98,7 +99,7 @@ def load_records(
     warehouse: Warehouse, flights: DataFrame, lookups: Lookups, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadResult:
     """Load parsed flight records, which must hold every ``source_file`` whole."""
-    pending = _find_pending(warehouse, delivered_files(flights))
+    pending = _open_and_find_pending(warehouse, delivered_files(flights))
     if not pending:
         return LoadResult()
     with Scratch(warehouse.spark) as scratch:
@@ -106,20 +107,16 @@ def load_records(
 
 
 def load_text_files(
-    warehouse: Warehouse,
-    folder: str,
-    names: Sequence[str],
-    lookups: Lookups,
-    options: LoadOptions = DEFAULT_OPTIONS,
+    warehouse: Warehouse, folder: str, names: Sequence[str], lookups: Lookups, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadResult:
     """Load the named CSV files; loaded ones aren't opened. A missing column or a bad number fails a file."""
-    pending = _find_pending(warehouse, _name_table(warehouse.spark, names))
+    pending = _open_and_find_pending(warehouse, file_table(warehouse.spark, names))
     if not pending:
         return LoadResult()
     with Scratch(warehouse.spark) as scratch:
         files = read_flight_files(folder, pending, scratch)
-        warehouse.reports.publish({"unreadable_files": files.checks().where("not readable")})
-        unreadable = distinct_values(warehouse.reports.latest("unreadable_files"), "file_name")
+        reports = warehouse.reports.publish({"unreadable_files": files.checks().where("not readable")})
+        unreadable = distinct_values(reports["unreadable_files"], "file_name")
         flights = files.flights().withColumnRenamed("file_name", "source_file")
         return _Load(warehouse, pending, flights, lookups, options, scratch).run(unreadable)
 
@@ -133,6 +130,20 @@ def decide_outcomes(pending: Sequence[str], faulty: Collection[str], stop_at_fai
     return LoadResult([name for name in pending if name not in faulty], failed, [])
 
 
+class _Weather(NamedTuple):
+    """The departure weather of a batch's days, and those of its hours that don't fit the fact table."""
+
+    hours: DataFrame
+    overflowing: DataFrame
+
+
+class _Blocks(NamedTuple):
+    """Per block of ``size`` lines: its ``lines``, its ``faulty_lines``, and the ``rows`` that become facts."""
+
+    size: int
+    counts: DataFrame
+
+
 @dataclass(frozen=True)
 class _Load:
     """One run over a non-empty list of pending files."""
@@ -146,34 +157,35 @@ class _Load:
 
     def run(self, unreadable: Collection[str] = ()) -> LoadResult:
         spark = self.warehouse.spark
+        self.warehouse.facts.drop_partitions(self.pending)
+
         census = take_census(_of_files(self.flights, self.pending), self.scratch)
-        _, (hours, overflowing), block_lines = run_together(
+        _, weather, block_lines, last_id = run_together(
             spark,
             lambda: self._refresh_dimensions(census),
             lambda: self._prepare_weather(census),
             lambda: _choose_block_lines(census),
+            self.warehouse.last_flight_id,
         )
 
-        blocks = self._validate(overflowing, block_lines)
-        faulty = {*unreadable, *distinct_values(blocks.where("faulty_lines > 0"), "source_file")}
+        blocks = self._validate(weather, block_lines)
+        faulty = {*unreadable, *distinct_values(blocks.counts.where("faulty_lines > 0"), "source_file")}
         result = decide_outcomes(self.pending, faulty, self.options.stop_at_failure)
 
-        self.warehouse.facts.drop_partitions(self.pending)
         run_together(
             spark,
-            lambda: self._commit_facts(result.loaded, hours, blocks, block_lines),
-            lambda: self._report_faults(result, census, overflowing),
+            lambda: self._commit_facts(result.loaded, weather, blocks, first_id=last_id + 1),
+            lambda: self._report_faults(result.failed, census, weather),
         )
-        outcomes = self._outcomes(result, blocks)
-        run_together(spark, lambda: self._record(outcomes), lambda: self._report_warnings(result, outcomes))
 
+        outcomes = self._outcomes(result, blocks)
+        run_together(spark, lambda: self._record(outcomes), lambda: self._report_warnings(result.loaded, outcomes))
         log.info("loaded %d of %d pending files", len(result.loaded), len(self.pending))
-        for name in result.failed:
-            log.error("%s was not loaded; see the reports in %s", name, self.warehouse.reports.path)
         return result
 
     def _refresh_dimensions(self, census: Census) -> None:
-        loader, lookups, options = DimensionLoader(self.warehouse, census, self.scratch), self.lookups, self.options
+        loader = DimensionLoader(self.warehouse, census, self.scratch)
+        lookups, options = self.lookups, self.options
         run_together(
             self.warehouse.spark,
             lambda: loader.load_airlines(lookups.airlines),
@@ -182,23 +194,21 @@ class _Load:
             lambda: load_dim_weather(self.warehouse),
         )
 
-    def _prepare_weather(self, census: Census) -> tuple[DataFrame, DataFrame]:
-        """The departure weather of the batch's days only, and those of its hours that overflow."""
+    def _prepare_weather(self, census: Census) -> _Weather:
         days = dates_seen(census).select(F.col("flight_date").alias("obs_date"))
-        first, last = days.agg(F.min("obs_date"), F.max("obs_date")).first()
+        first, last = days.agg(F.min("obs_date").cast("string"), F.max("obs_date").cast("string")).first()
         # The range reaches the scan and skips old weather unread; the join removes the days in between.
         in_range = self.lookups.weather.where(F.col("obs_date").between(first, last))
         hours = self.scratch.keep(departure_weather(in_range.join(days, "obs_date", "left_semi")))
-        return hours, self.scratch.keep(overflowing_hours(hours))
+        return _Weather(hours, self.scratch.keep(overflowing_hours(hours)))
 
-    def _inspect(self, names: Sequence[str], overflowing: DataFrame) -> DataFrame:
+    def _inspect(self, names: Sequence[str], weather: _Weather) -> DataFrame:
         airlines, airports = self.warehouse.airlines.read(), self.warehouse.airports.read()
-        return inspect_lines(_of_files(self.flights, names), airlines, airports, overflowing)
+        return inspect_lines(_of_files(self.flights, names), airlines, airports, weather.overflowing)
 
-    def _validate(self, overflowing: DataFrame, block_lines: int) -> DataFrame:
-        """Count each block's lines, faulty lines and future facts. The last give the facts their ids."""
-        return self.scratch.keep(
-            self._inspect(self.pending, overflowing)
+    def _validate(self, weather: _Weather, block_lines: int) -> _Blocks:
+        counts = (
+            self._inspect(self.pending, weather)
             .groupBy("source_file", line_block(block_lines))
             .agg(
                 F.count("*").alias("lines"),
@@ -206,22 +216,23 @@ class _Load:
                 F.count_if(~F.col("rejected")).alias("rows"),
             )
         )
+        return _Blocks(block_lines, self.scratch.keep(counts))
 
-    def _commit_facts(self, names: Sequence[str], hours: DataFrame, blocks: DataFrame, block_lines: int) -> None:
+    def _commit_facts(self, names: Sequence[str], weather: _Weather, blocks: _Blocks, first_id: int) -> None:
         if not names:
             return
         facts = build_fact_flights(
             _of_files(self.flights, names),
             self.warehouse.airports.read(),
-            hours,
-            first_id=self.warehouse.last_flight_id() + 1,
-            block_lines=block_lines,
-            block_sizes=_of_files(blocks, names),
+            weather.hours,
+            first_id=first_id,
+            block_lines=blocks.size,
+            block_sizes=_of_files(blocks.counts, names),
         )
         self.warehouse.facts.replace_partitions(facts, rebalance=False)
 
-    def _outcomes(self, result: LoadResult, blocks: DataFrame) -> DataFrame:
-        counts = blocks.groupBy(F.col("source_file").alias("file_name")).agg(
+    def _outcomes(self, result: LoadResult, blocks: _Blocks) -> DataFrame:
+        counts = blocks.counts.groupBy(F.col("source_file").alias("file_name")).agg(
             F.sum("lines").alias("line_count"), F.sum("rows").alias("records_loaded")
         )
         statuses = [(name, SUCCESS) for name in result.loaded] + [(name, ERROR) for name in result.failed]
@@ -232,22 +243,24 @@ class _Load:
         ledger = self.warehouse.ledger
         ledger.replace(record_outcomes(ledger.read(), outcomes, self.options.now or datetime.now()))
 
-    def _report_faults(self, result: LoadResult, census: Census, overflowing: DataFrame) -> None:
+    def _report_faults(self, failed: Sequence[str], census: Census, weather: _Weather) -> None:
         self.warehouse.reports.publish(
             {
                 "unknown_airport_codes": unknown_airport_codes(census.routes, self.warehouse.airports.read()),
-                "violations": list_violations(self._inspect(result.failed, overflowing)),
+                "violations": list_violations(self._inspect(failed, weather)),
             }
         )
+        for name in failed:
+            log.error("%s was not loaded; see the reports in %s", name, self.warehouse.reports.path)
 
-    def _report_warnings(self, result: LoadResult, outcomes: DataFrame) -> None:
+    def _report_warnings(self, loaded: Sequence[str], outcomes: DataFrame) -> None:
         files = outcomes.where(F.col("status") == SUCCESS)
-        checks = fact_warnings(files, self.warehouse.facts.read(result.loaded), self.options.targets)
+        checks = fact_warnings(files, self.warehouse.facts.read(loaded), self.options.targets)
         worrying = checks.where("rejected > 0 or not (weather_ok and delayed_ok and arr_delay_ok)")
         self.warehouse.reports.publish({"file_warnings": worrying})
 
 
-def _find_pending(warehouse: Warehouse, files: DataFrame) -> list[str]:
+def _open_and_find_pending(warehouse: Warehouse, files: DataFrame) -> list[str]:
     created = warehouse.create()
     pending = distinct_values(not_yet_loaded(files, warehouse.ledger.read()), "file_name")
     if DIM_WEATHER.name in created and not pending:
@@ -264,7 +277,3 @@ def _choose_block_lines(census: Census) -> int:
 def _of_files(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """A filter rather than a join, so that the scan skips the row groups of other files."""
     return df.where(F.col("source_file").isin(*names))
-
-
-def _name_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
-    return literal_table(spark, [(name,) for name in names], {"file_name": "string"})

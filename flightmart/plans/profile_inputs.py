@@ -18,7 +18,6 @@ from flightmart.weather.requests import matched_airports
 def profile_inputs(spark: SparkSession, source_dir: str, report_dir: str) -> DataFrame:
     """Write all five parts of the profile as reports, and return the one on columns."""
     weather = read_table(spark, source_dir, "weather_hourly")
-    reports = Reports(spark, report_dir)
     with Scratch(spark) as scratch:
         airports = scratch.keep(matched_airports(spark, source_dir))
         tables = {"matched_airports": airports, "weather_hourly": weather}
@@ -31,5 +30,4 @@ def profile_inputs(spark: SparkSession, source_dir: str, report_dir: str) -> Dat
             "weather_statistics": describe_numeric(weather, READINGS, scratch),
             "weather_extent": extent(weather),
         }
-        reports.publish(parts, logging.INFO)
-    return reports.latest("columns")
+        return Reports(spark, report_dir).publish(parts, logging.INFO)["columns"]

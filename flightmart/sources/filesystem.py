@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def resolve(self) -> str:
+        """The full path, which means the same to every later session. It must exist."""
+        return self._fs.getFileStatus(self._path).getPath().toString()
+
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 

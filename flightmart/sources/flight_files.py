@@ -81,6 +81,11 @@ def list_flight_files(spark: SparkSession, folder: str, pattern: str = "*.csv")
     return [name for name in landing.names() if fnmatchcase(name, pattern) and name[0] not in "_."]
 
 
+def file_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The names as a column ``file_name``."""
+    return literal_table(spark, [(name,) for name in names], {"file_name": "string"})
+
+
 def read_flight_files(folder: str, names: Sequence[str], scratch: Scratch) -> FlightFiles:
     """Parse the named files of a folder once, into ``scratch``. Lines are numbered from 1 in each file."""
     spark = scratch.spark
@@ -92,9 +97,8 @@ def read_flight_files(folder: str, names: Sequence[str], scratch: Scratch) -> Fl
     )
     first_lines = keep_first(lines.where("split = 0"), ["file_name"], "place")
     # A file of no bytes has no line at all, and gets an empty header.
-    files = literal_table(spark, [(name,) for name in names], {"file_name": "string"})
-    first_lines = files.join(first_lines, "file_name", "left").fillna("").withColumn("line_no", F.lit(1))
-    headers = scratch.keep(_describe_headers(first_lines))
+    first_lines = file_table(spark, names).join(first_lines, "file_name", "left").fillna("")
+    headers = scratch.keep(_describe_headers(first_lines.withColumn("line_no", F.lit(1))))
 
     body = lines.join(headers, "file_name").withColumn("is_empty", F.col("line_text") == "")
     parsed = scratch.keep(_parse_records(body, carry=["split", "place", "is_empty"]))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.concurrency import run_together
 from flightmart.sources.filesystem import Folder, escape_glob
+from flightmart.sources.scratch import write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -20,10 +21,11 @@ class Reports:
         self.spark = spark
         self.path = path
 
-    def publish(self, reports: Mapping[str, DataFrame], level: int = logging.WARNING) -> None:
-        """Write the reports side by side, and log where to find each one that has rows."""
+    def publish(self, reports: Mapping[str, DataFrame], level: int = logging.WARNING) -> dict[str, DataFrame]:
+        """Write the reports side by side, log where to find each one that has rows, and return them as written."""
         run = datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
-        run_together(self.spark, *(partial(self._write, name, df, run, level) for name, df in reports.items()))
+        writes = [partial(self._write, name, df, run, level) for name, df in reports.items()]
+        return dict(zip(reports, run_together(self.spark, *writes), strict=True))
 
     def latest(self, name: str) -> DataFrame:
         """A report as the last run left it."""
@@ -36,8 +38,9 @@ class Reports:
         """A report's rows from all runs, told apart by the column ``run``."""
         return self.spark.read.parquet(escape_glob(f"{self.path}/{name}"))
 
-    def _write(self, name: str, df: DataFrame, run: str, level: int) -> None:
+    def _write(self, name: str, df: DataFrame, run: str, level: int) -> DataFrame:
         path = f"{self.path}/{name}/run={run}"
-        df.write.parquet(path)
-        if rows := self.spark.read.schema(df.schema).parquet(escape_glob(path)).count():
+        written = write_and_read(df, path)
+        if rows := written.count():
             log.log(level, "%s: %d rows in %s", name, rows, path)
+        return written

@@ -40,6 +40,12 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/flightmart-{label}-{uuid4().hex}"
 
 
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write a DataFrame to a new Parquet folder, and return a scan of that folder."""
+    df.write.options(**PARQUET_OPTIONS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
+
+
 class Scratch:
     """A fresh folder for intermediate tables.
 
@@ -59,9 +65,7 @@ class Scratch:
         Unlike a cache, the result survives the loss of executors, has no lineage, and has a measured size,
         from which Spark decides whether it may be broadcast.
         """
-        path = f"{self.path}/{uuid4().hex}"
-        df.write.options(**PARQUET_OPTIONS).parquet(path)
-        return self.spark.read.schema(df.schema).parquet(escape_glob(path))
+        return write_and_read(df, f"{self.path}/{uuid4().hex}")
 
     def __enter__(self) -> Self:
         return self

@@ -11,6 +11,7 @@ made from. Nothing is deleted here; see :meth:`Table.superseded`. A table has on
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -69,7 +70,7 @@ class Commit:
 
 
 class Table:
-    """A committed table at ``path``. The object holds no state, so it always sees the latest version."""
+    """A committed table at ``path``. Every call works on the version that is the latest at that moment."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -77,13 +78,17 @@ class Table:
         self._commits = Folder(spark, f"{path}/_commits")
 
     def exists(self) -> bool:
-        return bool(self._commit_names())
+        return self._has_version(1)
 
     def current(self) -> Commit:
-        names = self._commit_names()
-        if not names:
+        """The latest commit. It is found by bisection, as a stream leaves too many to list each time."""
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return Commit(**json.loads(self._commits.read_text(names[-1])))
+        beyond = 2
+        while self._has_version(beyond):
+            beyond *= 2
+        first_absent = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda n: not self._has_version(n))
+        return Commit(**json.loads(self._commits.read_text(_commit_name(first_absent - 1))))
 
     def create(self, columns: Columns, partition_by: str | None = None, adopt: str | None = None) -> bool:
         """Create the table unless it exists, and say whether it was created.
@@ -92,7 +97,7 @@ class Table:
         """
         if self.exists():
             return False
-        self._commit(Commit(0, dict(columns), partition_by, adopted=adopt))
+        self._commit(Commit(0, dict(columns), partition_by, adopted=adopt and Folder(self.spark, adopt).resolve()))
         return True
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -163,14 +168,13 @@ class Table:
 
     def _write(self, df: DataFrame, commit: Commit, rebalance: bool) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
-        rows = conform(df, commit.columns)
-        if commit.partition_by is None:
-            rows.write.options(**PARQUET_OPTIONS).parquet(f"{self.path}/{folder}")
-            return {_WHOLE_TABLE: folder}
-        rows = rows.withColumn(_PART, F.expr(commit.partition_by))
+        partition = {_PART: F.expr(commit.partition_by)} if commit.partition_by else {}
+        rows = conform(df, commit.columns).withColumns(partition)
         if rebalance:
-            rows = rows.hint("rebalance", _PART)
-        rows.write.options(**PARQUET_OPTIONS).partitionBy(_PART).parquet(f"{self.path}/{folder}")
+            rows = rows.hint("rebalance", *partition)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*partition).parquet(f"{self.path}/{folder}")
+        if not partition:
+            return {_WHOLE_TABLE: folder}
         parts = self._children(folder, f"{_PART}=")
         return dict(sorted((unquote(part.partition("=")[2]), part) for part in parts))
 
@@ -178,10 +182,14 @@ class Table:
         names = Folder(self.spark, f"{self.path}/{folder}").names()
         return [f"{folder}/{name}" for name in names if name.startswith(prefix)]
 
-    def _commit_names(self) -> list[str]:
-        return [name for name in self._commits.names() if name.endswith(".json")]
+    def _has_version(self, version: int) -> bool:
+        return self._commits.contains(_commit_name(version))
 
     def _commit(self, changed: Commit) -> None:
         """Publish the version after the one that ``changed`` was derived from; fail if it exists."""
         commit = replace(changed, version=changed.version + 1)
-        self._commits.publish_text(f"{commit.version:010d}.json", json.dumps(asdict(commit), indent=1))
+        self._commits.publish_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

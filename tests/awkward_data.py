@@ -95,7 +95,8 @@ def _flight_records(rng: random.Random) -> list[dict]:
         *(flight("y.csv", n, op_unique_carrier=code) for n, code in enumerate(["ZZ", "BL", "LNG", "RE", "QA"])),
         flight("y.csv", 10, cancellation_code=" AB "),
         flight("y.csv", 11, crs_dep_time=1500),
-        flight("z_waiting.csv"),
+        flight("z_waiting.csv", 2, fl_date="0001-01-01"),
+        flight("z_waiting.csv", 3, fl_date="12/31/9999"),
     ]
     rng.shuffle(records)
     return records

@@ -42,10 +42,12 @@ def frame(spark: SparkSession, columns: schemas.Columns, rows: list[dict | tuple
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
-    """Write a whole set of input tables; those not given are empty."""
-    folder.mkdir(exist_ok=True)
+    """Write a whole set of input tables, each as a folder of two files. Those not given are empty."""
     for name, columns in TABLES.items():
-        pq.write_table(arrow_table(columns, tables.get(name, [])), table_path(str(folder), name))
+        path = Path(table_path(str(folder), name))
+        path.mkdir(parents=True)
+        for part in (0, 1):
+            pq.write_table(arrow_table(columns, tables.get(name, [])[part::2]), path / f"part-{part}.parquet")
     return str(folder)
 
 

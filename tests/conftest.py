@@ -14,8 +14,11 @@ pytest.register_assert_rewrite("tests.sql_check")
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving, so that any accidental conversion of a local time shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving, so that any accidental conversion of a local time shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -1,5 +1,8 @@
 """Every query that has a SQL definition returns what that definition returns."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from flightmart.catalog import all_queries
@@ -9,8 +12,23 @@ from tests.sql_check import assert_matches_sql
 QUERIES = {name: query for name, query in all_queries().items() if sql_for(query)}
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The selected cases, run a few at a time. On tables this small a query mostly waits for its jobs to start."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(QUERIES[name]), data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_data", "odd_data", "empty_data"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(QUERIES[name](spark, data_dir), sql_for(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()

@@ -41,6 +41,14 @@ def test_a_table_can_be_rewritten_from_itself_while_readers_keep_their_version(s
     assert (rows_of(before), rows_of(table.read())) == ([("a", 1)], [("a", 2)])
 
 
+def test_the_latest_of_any_number_of_commits_is_found(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.create(COLUMNS, "name", adopt=str(tmp_path))
+    for version in range(1, 19):
+        assert table.current().version == version
+        table.drop_partitions([f"name {version}"])
+
+
 def test_a_write_that_fails_changes_nothing(spark, table):
     table.replace(frame(spark, COLUMNS, [("a", 1)]))
     breaks_late = F.when(F.col("id") == 99, F.raise_error("out of luck")).otherwise(F.col("id"))
