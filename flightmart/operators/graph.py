@@ -30,19 +30,23 @@ def page_rank(edges: DataFrame, scratch: Scratch, damping: float = 0.85, toleran
     links = _Links(weighted.join(outgoing, "src").select("src", "dst", "is_loop", "outgoing", share), scratch)
 
     score, previous = F.col("score"), F.col("previous")
-    carried = [_own("score").alias("previous"), (_own("outgoing") > 0).alias("has_edges")]
-    # Scores start at 1 and are only scaled to add up to 1 at the end.
-    state, spread_evenly = links.nodes().withColumn("score", F.lit(1.0)), 1 - damping
+    step = [
+        (1 - damping + damping * F.sum(F.col("share") * score)).alias("score"),
+        _own("score").alias("previous"),
+        (_own("outgoing") > 0).alias("has_edges"),
+    ]
+    state = links.nodes().withColumn("score", F.lit(1.0))
     while True:
-        next_score = (spread_evenly + damping * F.sum(F.col("share") * score)).alias("score")
-        state = links.advance(state, RANK_STEPS_PER_SAVE, next_score, *carried)
+        state = links.advance(state, RANK_STEPS_PER_SAVE, *step)
         nodes, total, passed_on, change = state.agg(
             F.count("*"), F.sum(score), F.sum(F.when(F.col("has_edges"), score)), F.sum(F.abs(score - previous))
         ).first()
         # Each step shrinks the distance to the fixed point by the damping factor, which bounds what is left.
         if not nodes or 2 * change * damping / (1 - damping) <= tolerance * total:
             return state.select("node", (score / total).alias("score"))
-        spread_evenly = (total - damping * passed_on) / nodes
+        # The steps lose what dead ends hold, which changes only the scale of the fixed point. Jumping to the scale
+        # at which gains and losses balance saves many steps.
+        state = state.withColumn("score", score * ((1 - damping) * nodes / (total - damping * passed_on)))
 
 
 def shortest_paths(edges: DataFrame, source: str | None, scratch: Scratch) -> DataFrame:

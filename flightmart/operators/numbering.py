@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightmart.functions.numbers import all_present
+
 
 def chunk_sizes(df: DataFrame, chunks: Sequence[str]) -> DataFrame:
     """The number of ``rows`` in each chunk."""
@@ -32,7 +34,9 @@ def number_rows(
         sizes: the result of :func:`chunk_sizes`, if the caller has it cheaper than by reading ``df`` again.
     """
     keys = [*within, *chunks]
-    offsets = _rows_before(chunk_sizes(df, keys) if sizes is None else sizes, chunks, within)
+    # The sizes are used once per level. With equal filters on all uses, Spark computes them only once.
+    sizes = (chunk_sizes(df, keys) if sizes is None else sizes).where(all_present(*keys))
+    offsets = _rows_before(sizes, chunks, within)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))
     return (
         df.withColumn("_place", place)

@@ -35,6 +35,7 @@ class DimensionLoader:
     keep_stored: bool = True
 
     def load_airlines(self, directory: DataFrame) -> DataFrame:
+        """Write the airlines, and report the carriers that are left out."""
         candidates = self.scratch.keep(airline_candidates(self.census, directory))
         members = merge_airlines(self._stored(DIM_AIRLINE), build_dim_airline(candidates))
         return self._commit(DIM_AIRLINE, members, {"dropped_airlines": dropped_airlines(candidates)})
@@ -46,6 +47,7 @@ class DimensionLoader:
         countries: Sequence[str] = COUNTRIES,
         targets: Targets = DEFAULT_TARGETS,
     ) -> DataFrame:
+        """Write the airports; report those left out, missing zones, repeated codes, odd states and low coverage."""
         candidates = self.scratch.keep(airport_candidates(self.census, directory, countries))
         incoming = self.scratch.keep(build_dim_airport(candidates, zones))
         reports = {
@@ -55,8 +57,10 @@ class DimensionLoader:
         return self._commit(DIM_AIRPORT, merge_airports(self._stored(DIM_AIRPORT), incoming), reports)
 
     def load_dates(self, holidays: DataFrame | None = None) -> DataFrame:
-        members = extend_dates(self._stored(DIM_DATE), build_dim_date(dates_seen(self.census), holidays))
-        return self._commit(DIM_DATE, members, {"unreadable_dates": unreadable_dates(self.census)})
+        """Write the dates, and report the values that are none."""
+        census = self.census._replace(dates=self.scratch.keep(self.census.dates))
+        members = extend_dates(self._stored(DIM_DATE), build_dim_date(dates_seen(census), holidays))
+        return self._commit(DIM_DATE, members, {"unreadable_dates": unreadable_dates(census)})
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         table = self.warehouse.tables[spec.name]

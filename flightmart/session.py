@@ -17,10 +17,11 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# On one machine the whole session lives in one JVM, and data is small next to Spark's default memory pages.
+# On one machine the whole session lives in one JVM, and data is small next to Spark's default pages and splits.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
     "spark.sql.shuffle.partitions": "16",
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.buffer.pageSize": "2m",
 }
 
