@@ -50,6 +50,11 @@ AIRPORT_DIRECTORY = {
     "longitude_deg": "double",
     "airport_type": "string",
 }
+MATCHED_AIRPORTS = {
+    **{name: sql_type for name, sql_type in AIRPORT_DIRECTORY.items() if name not in ("line_no", "iso_country")},
+    "state": "string",
+    "timezone": "string",
+}
 ZONE_POLYGONS = {"timezone": "string", "rings": "array<array<struct<lon: double, lat: double>>>"}
 WEATHER_HOURLY = {
     "line_no": "bigint",

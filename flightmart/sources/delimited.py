@@ -1,7 +1,7 @@
 """Delimited text with a header: the two directories, the weather file, and exports."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 from flightmart.functions.text import normalize_code
 from flightmart.operators.numbering import number_rows
 from flightmart.operators.rows import without_nan
-from flightmart.schemas import AIRLINE_DIRECTORY, AIRPORT_DIRECTORY, WEATHER_HOURLY, Columns
+from flightmart.schemas import AIRLINE_DIRECTORY, AIRPORT_DIRECTORY, MATCHED_AIRPORTS, WEATHER_HOURLY, Columns
 from flightmart.sources.filesystem import Folder, escape_glob
 
 # The ways in which the sources spell a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 AIRLINE_SEPARATOR = "^"
+# The shorter header names under which the sources publish some columns. Either name is accepted.
+PUBLISHED_NAMES = {
+    "airline_name": "name",
+    "airport_name": "name",
+    "airport_type": "type",
+    "obs_date": "date",
+    "obs_hour": "hour",
+}
 
 # Quotes are doubled inside a quoted field, and padding is data.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -57,7 +65,6 @@ def read_delimited(
     columns: Columns,
     *,
     separator: str = ",",
-    aliases: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
     line_breaks: bool = True,
 ) -> DataFrame:
@@ -67,7 +74,6 @@ def read_delimited(
     header lacks is supplied from the order of the records.
 
     Args:
-        aliases: for a declared column, another name under which the header may list it.
         line_breaks: whether quoted fields may span lines, which stops Spark from splitting a large file.
             Exports come in task-sized files and may always have them.
     """
@@ -78,7 +84,7 @@ def read_delimited(
     if "line_no" in columns and "line_no" not in text.columns:
         text = _number_records(text)
     text = text.withColumnsRenamed(
-        {alias: name for name, alias in (aliases or {}).items() if name not in text.columns}
+        {PUBLISHED_NAMES[name]: name for name in columns if name in PUBLISHED_NAMES and name not in text.columns}
     )
     if absent := [name for name in columns if name not in text.columns]:
         raise ValueError(f"the header of {path} lacks {', '.join(absent)}")
@@ -87,20 +93,22 @@ def read_delimited(
 
 def read_airline_directory(spark: SparkSession, path: str) -> DataFrame:
     """The caret-separated list of airline codes and names."""
-    aliases = {"airline_name": "name"}
-    return read_delimited(spark, path, AIRLINE_DIRECTORY, separator=AIRLINE_SEPARATOR, aliases=aliases)
+    return read_delimited(spark, path, AIRLINE_DIRECTORY, separator=AIRLINE_SEPARATOR)
 
 
 def read_airport_directory(spark: SparkSession, path: str) -> DataFrame:
     """The list of the world's airports, with typed coordinates."""
-    aliases = {"airport_name": "name", "airport_type": "type"}
-    return read_delimited(spark, path, AIRPORT_DIRECTORY, aliases=aliases)
+    return read_delimited(spark, path, AIRPORT_DIRECTORY)
+
+
+def read_matched_airports(spark: SparkSession, path: str) -> DataFrame:
+    """The exported list of the airports in use, with their states and time zones."""
+    return read_delimited(spark, path, MATCHED_AIRPORTS)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
     """Hourly weather with normalised airport codes. Times are local and are never converted."""
-    aliases = {"obs_date": "date", "obs_hour": "hour"}
-    weather = read_delimited(spark, path, WEATHER_HOURLY, aliases=aliases, line_breaks=False)
+    weather = read_delimited(spark, path, WEATHER_HOURLY, line_breaks=False)
     return weather.withColumn("airport_iata", normalize_code("airport_iata"))
 
 

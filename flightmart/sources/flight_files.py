@@ -28,7 +28,7 @@ _NUMBER_FIELDS = [name for name in FLIGHT_FIELDS if name not in _TEXT_FIELDS]
 # fields from overflowing the JVM's stack.
 _FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
 _NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)

@@ -24,7 +24,7 @@ def start_record_load(
     every: str | None = None,
     options: LoadOptions = STREAM_OPTIONS,
 ) -> StreamingQuery:
-    """Load a stream of flight records in which each ``source_file`` arrives whole."""
+    """Load a stream of flight records in which each ``source_file`` arrives whole, within one micro-batch."""
     warehouse.create(trace_lines=True)
 
     def load(batch: DataFrame, _batch_id: int) -> None:

@@ -10,6 +10,7 @@ from flightmart.functions.dates import Period, parse_flight_date
 from flightmart.functions.text import strip_us_prefix
 from flightmart.operators.geo import assign_timezone
 from flightmart.operators.rows import keep_first, without_nan
+from flightmart.schemas import MATCHED_AIRPORTS
 from flightmart.sources.dataset import read_tables
 
 DEFAULT_TIMEZONE = "America/New_York"
@@ -27,8 +28,9 @@ def match_airports(
     in_use = directory.where(in_countries(countries) & (F.col("iata_code") != "")).join(
         airport_codes(flights), "iata_code", "left_semi"
     )
-    airports = without_nan(keep_first(in_use, ["iata_code"], "line_no")).drop("line_no", "iso_country")
-    return assign_timezone(airports.withColumn("state", strip_us_prefix("iso_region")), zones)
+    first_rows = without_nan(keep_first(in_use, ["iata_code"], "line_no"))
+    airports = assign_timezone(first_rows.withColumn("state", strip_us_prefix("iso_region")), zones)
+    return airports.select(*MATCHED_AIRPORTS)
 
 
 def matched_airports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def _flight_records(rng: random.Random) -> list[dict]:
             source_file,
             line_no,
             fl_date=rng.choice(spellings),
-            op_unique_carrier=rng.choice(["QA", " qa", "QB　", "NW", None]),
+            op_unique_carrier=rng.choice(["QA", " qa", "QB\u3000", "NW", None]),
             origin=rng.choice(AIRPORT_CODES),
             dest=rng.choice([*AIRPORT_CODES, "ARR"]),
             origin_city_name=rng.choice([" Alton/Bolton , XA", "Guam", ", XA", None]),
@@ -109,7 +109,7 @@ def _flight_lines() -> list[dict]:
     odd_values = [flight(crs_dep_time=text, arr_delay=text) for text in numbers]
     texts = {
         "a plain.csv": [header, line, line, "", "2022-07-05,QA,AAA,N/A,BBB", f"{line},more,fields"],
-        "b_é[1].csv": ("﻿" + flight_csv(odd_values, ["zeta", *reversed(names), "alpha"])).splitlines(),
+        "b_é[1].csv": ("\ufeff" + flight_csv(odd_values, ["zeta", *reversed(names), "alpha"])).splitlines(),
         "c_quotes.csv": flight_csv([flight(origin="CCC", origin_city_name='""Big"", Town ' * 3000)]).splitlines(),
         "d_header_only.csv": [header],
         "e_bad_number.csv": flight_csv([flight(distance="12 mi"), flight(air_time=" "), flight()]).splitlines(),

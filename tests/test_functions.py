@@ -14,7 +14,7 @@ from tests.builders import frame, rows_of
 JULY_4 = date(2022, 7, 4)
 
 CASES = [
-    (text.normalize_code, "string", {" jfk ": "JFK", "aa\t": "AA", " a b　": "A B", " ": "", None: None}),
+    (text.normalize_code, "string", {" jfk ": "JFK", "aa\t": "AA", " a b\u3000": "A B", " ": "", None: None}),
     (text.city_name, "string", {"Dallas/Fort Worth, TX": "Dallas/Fort Worth", " Guam ": "Guam", ",x": "", None: None}),
     (text.state_code, "string", {"US-CA": "CA", "PR-U-A": "PR", "US-U-A": "U", "US": None, "US-": "", None: None}),
     (text.strip_us_prefix, "string", {"US-CA": "CA", "PR-U-A": "PR-U-A", "US-US-X": "X", "US": "US", None: None}),

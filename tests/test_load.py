@@ -4,8 +4,11 @@ from datetime import date, datetime
 
 import pytest
 
+from flightmart.plans.dimensions import DimensionLoader
 from flightmart.plans.load import LoadOptions, LoadResult, decide_outcomes, load_records, load_text_files
 from flightmart.schemas import FLIGHT_FIELDS, FLIGHT_RECORDS
+from flightmart.sources.scratch import Scratch
+from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.store import Warehouse
 from tests.builders import DAY, flight, flight_csv, frame, lookups, rows_of, weather_hour
 
@@ -144,3 +147,12 @@ def test_which_text_files_are_unreadable(spark, warehouse, tmp_path):
 )
 def test_outcomes(faulty, stop, expected):
     assert decide_outcomes(list("abc"), set(faulty), stop) == LoadResult(*map(list, expected))
+
+
+@pytest.mark.parametrize(("keep_stored", "codes"), [(True, [("QA",), ("QB",)]), (False, [("QB",)])])
+def test_a_dimension_is_merged_or_replaced(spark, warehouse, keep_stored, codes):
+    for carrier in ("QA", "QB"):
+        census = lazy_census(frame(spark, FLIGHT_RECORDS, [flight(op_unique_carrier=carrier)]))
+        with Scratch(spark) as scratch:
+            DimensionLoader(warehouse, census, scratch, keep_stored).load_airlines(lookups(spark).airlines)
+    assert rows_of(warehouse.airlines.read(), "airline_code") == codes

@@ -57,7 +57,7 @@ def test_published_files_are_read_under_their_own_header_names_and_numbered(spar
         (number, "AAA", datetime(2022, 7, 5, 9), date(2022, 7, 5), 9, number, None, 0.1, 3.0)
         for number in range(1, 201)
     ]
-    (tmp_path / "airlines.csv").write_text("﻿name^alliance^iata_code\r\nQuill Air^^QA\r\n")
+    (tmp_path / "airlines.csv").write_text("\ufeffname^alliance^iata_code\r\nQuill Air^^QA\r\n")
     assert rows_of(delimited.read_airline_directory(spark, str(tmp_path / "airlines.csv"))) == [(1, "QA", "Quill Air")]
 
 
