@@ -22,6 +22,15 @@ WEEKEND_DELAYS = CubeRequest(
     where={"is_weekend": 1, "dest_type": ["large_airport", "medium_airport"]},
     levels=[["year", "origin_state", "weather_category"], ["year", "weather_category"], ["year"], []],
 )
+ADVERSE_DEPARTURES = CubeRequest(
+    by=["airline_name", "dest_state"],
+    where={
+        # A range of dates, unlike the year attribute, reaches the Parquet scan.
+        "flight_date": Between(date(2023, 1, 1), date(2023, 12, 31)),
+        "is_adverse": 1,
+        "origin_type": "large_airport",
+    },
+)
 
 
 def star_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,14 +59,8 @@ def cube_ad_hoc_query(spark: SparkSession, data_dir: str, request: CubeRequest =
     return answer(stored_star(spark, data_dir), request)
 
 
-def cube_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures from large airports in adverse weather in 2023, by airline and destination state."""
-    # A range of dates, unlike the year attribute, reaches the Parquet scan.
-    in_2023 = Between(date(2023, 1, 1), date(2023, 12, 31))
-    request = CubeRequest(
-        by=["airline_name", "dest_state"],
-        where={"flight_date": in_2023, "is_adverse": 1, "origin_type": "large_airport"},
-    )
+def cube_slice(spark: SparkSession, data_dir: str, request: CubeRequest = ADVERSE_DEPARTURES) -> DataFrame:
+    """A slice; by default, 2023's adverse-weather departures from large airports by airline and destination state."""
     return answer(stored_star(spark, data_dir), request)
 
 

@@ -18,9 +18,9 @@ def number_rows(
     name: str,
     chunks: Sequence[str],
     order_by: Column | str,
+    start: int = 1,
     *,
     within: Sequence[str] = (),
-    start: int = 1,
     sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number the rows without gaps, sorted by the ``chunks`` columns and then by ``order_by``.

@@ -16,6 +16,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +37,10 @@ from flightmart.sources.flight_files import file_table, list_flight_files, read_
 from flightmart.sources.scratch import Scratch
 from flightmart.warehouse.census import Census, take_census
 from flightmart.warehouse.dates import dates_seen
-from flightmart.warehouse.facts import build_fact_flights, departure_weather, line_block
+from flightmart.warehouse.facts import accepted_flights, assign_flight_ids, clean_flights, departure_weather, line_block
 from flightmart.warehouse.ledger import ERROR, SUCCESS, delivered_files, not_yet_loaded, record_outcomes
 from flightmart.warehouse.store import Warehouse
+from flightmart.weather.matching import busy_hours, join_weather
 
 log = logging.getLogger(__name__)
 
@@ -131,10 +133,11 @@ def decide_outcomes(pending: Sequence[str], faulty: Collection[str], stop_at_fai
 
 
 class _Weather(NamedTuple):
-    """The departure weather of a batch's days, and those of its hours that don't fit the fact table."""
+    """The departure weather of a batch's days, the hours that don't fit the fact table, and the hot ones."""
 
     hours: DataFrame
     overflowing: DataFrame
+    busy: list[int]
 
 
 class _Blocks(NamedTuple):
@@ -155,6 +158,10 @@ class _Load:
     options: LoadOptions
     scratch: Scratch
 
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        return clean_flights(self.flights)
+
     def run(self, unreadable: Collection[str] = ()) -> LoadResult:
         spark = self.warehouse.spark
         self.warehouse.facts.drop_partitions(self.pending)
@@ -200,11 +207,12 @@ class _Load:
         # The range reaches the scan and skips old weather unread; the join removes the days in between.
         in_range = self.lookups.weather.where(F.col("obs_date").between(first, last))
         hours = self.scratch.keep(departure_weather(in_range.join(days, "obs_date", "left_semi")))
-        return _Weather(hours, self.scratch.keep(overflowing_hours(hours)))
+        busy = busy_hours(_of_files(self.cleaned, self.pending))
+        return _Weather(hours, self.scratch.keep(overflowing_hours(hours)), busy)
 
     def _inspect(self, names: Sequence[str], weather: _Weather) -> DataFrame:
         airlines, airports = self.warehouse.airlines.read(), self.warehouse.airports.read()
-        return inspect_lines(_of_files(self.flights, names), airlines, airports, weather.overflowing)
+        return inspect_lines(_of_files(self.cleaned, names), airlines, airports, weather.overflowing)
 
     def _validate(self, weather: _Weather, block_lines: int) -> _Blocks:
         counts = (
@@ -221,14 +229,9 @@ class _Load:
     def _commit_facts(self, names: Sequence[str], weather: _Weather, blocks: _Blocks, first_id: int) -> None:
         if not names:
             return
-        facts = build_fact_flights(
-            _of_files(self.flights, names),
-            self.warehouse.airports.read(),
-            weather.hours,
-            first_id=first_id,
-            block_lines=blocks.size,
-            block_sizes=_of_files(blocks.counts, names),
-        )
+        accepted = accepted_flights(_of_files(self.cleaned, names), self.warehouse.airports.read())
+        enriched = join_weather(accepted, weather.hours, busy=weather.busy)
+        facts = assign_flight_ids(enriched, line_block(blocks.size), _of_files(blocks.counts, names), first_id)
         self.warehouse.facts.replace_partitions(facts, rebalance=False)
 
     def _outcomes(self, result: LoadResult, blocks: _Blocks) -> DataFrame:

@@ -65,7 +65,7 @@ def dim_weather_load(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("weather_category_id").alias("category_id")
     )
     usage = by_category.agg(F.count("*").alias("flights"))
-    return warehouse.weather.read().join(usage, "category_id", "left").fillna({"flights": 0})
+    return warehouse.weather.read().join(usage, "category_id", "left").fillna({"flights": 0}).orderBy("category_id")
 
 
 def dim_airline_merge(spark: SparkSession, data_dir: str) -> DataFrame:

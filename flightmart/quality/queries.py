@@ -49,7 +49,8 @@ def audit_airport_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_fact_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per flight file: rejected lines, weather coverage, delayed share and missing arrival delays."""
     flights, weather = read_tables(spark, data_dir, "flight_records", "weather_hourly")
-    enriched = facts.enrich_flights(flights, _usable_airports(spark, data_dir), facts.departure_weather(weather))
+    hours = facts.departure_weather(weather)
+    enriched = facts.enrich_flights(facts.clean_flights(flights), _usable_airports(spark, data_dir), hours)
     return batches.fact_warnings(delivered_files(flights), enriched)
 
 
@@ -61,8 +62,8 @@ def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     # Once written, the few overflowing hours are known to be small, and the flights need no shuffle.
     overflowing = Scratch(spark).keep(violations.overflowing_hours(facts.departure_weather(weather)))
     carriers = airlines.build_dim_airline(airlines.listed_airlines(directory))
-    inspected = violations.inspect_lines(flights, carriers, _usable_airports(spark, data_dir), overflowing)
-    return violations.list_violations(inspected)
+    cleaned, known = facts.clean_flights(flights), _usable_airports(spark, data_dir)
+    return violations.list_violations(violations.inspect_lines(cleaned, carriers, known, overflowing))
 
 
 def rejected_flights(spark: SparkSession, data_dir: str) -> DataFrame:

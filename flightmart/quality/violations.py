@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flightmart.operators.rows import flag_unmatched
 from flightmart.schemas import HOUR_KEY
-from flightmart.warehouse.facts import clean_flights, flag_unknown_airports
+from flightmart.warehouse.facts import flag_unknown_airports
 from flightmart.weather.matching import join_weather
 
 VIOLATIONS = ("bad_date", "unknown_airline", "long_cancellation_code", "weather_overflow")
@@ -16,14 +16,12 @@ def overflowing_hours(hours: DataFrame) -> DataFrame:
     return hours.where("overflows").select(*HOUR_KEY, "overflows")
 
 
-def inspect_lines(
-    flights: DataFrame, airlines: DataFrame, airports: DataFrame, overflowing: DataFrame
-) -> DataFrame:
-    """Each raw line with a flag for being ``rejected`` and one for each of the :data:`VIOLATIONS`.
+def inspect_lines(cleaned: DataFrame, airlines: DataFrame, airports: DataFrame, overflowing: DataFrame) -> DataFrame:
+    """Each line with a flag for being ``rejected`` and one for each of the :data:`VIOLATIONS`.
 
     A bad date counts on any line, the other faults only on lines that would be stored.
     """
-    lines = flag_unknown_airports(clean_flights(flights), airports)
+    lines = flag_unknown_airports(cleaned, airports)
     lines = flag_unmatched(lines, "airline_code", airlines, "airline_code", "airline_unknown")
     stored = ~F.col("rejected")
     return join_weather(lines, overflowing).select(

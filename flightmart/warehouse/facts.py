@@ -17,7 +17,7 @@ from flightmart.operators.numbering import chunk_sizes, number_rows
 from flightmart.operators.rows import flag_unmatched, named, without_nan
 from flightmart.schemas import DELAY_CAUSES, FACT_FLIGHTS, HOUR_KEY
 from flightmart.weather.hourly import classify_hours
-from flightmart.weather.matching import busy_hours, departures, join_weather
+from flightmart.weather.matching import busy_hours, join_weather
 
 # The fact's weather measures and the readings that they come from.
 WEATHER_MEASURES = {
@@ -67,9 +67,8 @@ def flag_unknown_airports(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
     return cleaned.withColumn("rejected", F.col("origin_unknown") | F.col("dest_unknown"))
 
 
-def accepted_flights(flights: DataFrame, airports: DataFrame) -> DataFrame:
+def accepted_flights(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
     """The cleaned flights whose origin and destination are both among the airports."""
-    cleaned = clean_flights(flights)
     return flag_unknown_airports(cleaned, airports).where("not rejected").select(*cleaned.columns)
 
 
@@ -86,35 +85,23 @@ def departure_weather(weather: DataFrame) -> DataFrame:
     )
 
 
-def enrich_flights(flights: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
+def enrich_flights(cleaned: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
     """Facts without ids: the accepted flights with their :func:`departure_weather`, null where there is none."""
-    busy = busy_hours(departures(flights))
-    return join_weather(accepted_flights(flights, airports), hours.drop("overflows"), busy=busy)
+    return join_weather(accepted_flights(cleaned, airports), hours, busy=busy_hours(cleaned))
 
 
-def line_block(block_lines: int) -> Column:
+def line_block(block_lines: int = BLOCK_LINES) -> Column:
     """The ``block`` of its file that a line belongs to."""
     return F.floor(F.col("line_no") / block_lines).alias("block")
 
 
-def build_fact_flights(
-    flights: DataFrame,
-    airports: DataFrame,
-    hours: DataFrame,
-    *,
-    first_id: int = 1,
-    block_lines: int = BLOCK_LINES,
-    block_sizes: DataFrame | None = None,
-) -> DataFrame:
-    """The facts of raw flights, with ``flight_id`` running without gaps by file name and then by line.
-
-    Args:
-        hours: the result of :func:`departure_weather`.
-        block_sizes: the accepted ``rows`` per :data:`BLOCK_KEY`, if they have been counted already.
-    """
-    block = line_block(block_lines)
-    if block_sizes is None:
-        block_sizes = chunk_sizes(accepted_flights(flights, airports).select("source_file", block), BLOCK_KEY)
-    facts = enrich_flights(flights, airports, hours).select("*", block)
-    numbered = number_rows(facts, "flight_id", BLOCK_KEY, "line_no", start=first_id, sizes=block_sizes)
+def assign_flight_ids(facts: DataFrame, block: Column, block_sizes: DataFrame, first_id: int = 1) -> DataFrame:
+    """Number facts without gaps by file name and then by line, given their ``rows`` per :data:`BLOCK_KEY`."""
+    numbered = number_rows(facts.select("*", block), "flight_id", BLOCK_KEY, "line_no", first_id, sizes=block_sizes)
     return numbered.select(*FACT_FLIGHTS.columns, "line_no")
+
+
+def build_fact_flights(cleaned: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
+    """The facts of cleaned flights, numbered from 1. Weather adds no row, so blocks are counted without it."""
+    block_sizes = chunk_sizes(accepted_flights(cleaned, airports).select("source_file", line_block()), BLOCK_KEY)
+    return assign_flight_ids(enrich_flights(cleaned, airports, hours), line_block(), block_sizes)

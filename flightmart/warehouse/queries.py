@@ -98,4 +98,4 @@ def _fact_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     flights, directory, weather = read_tables(
         spark, data_dir, "flight_records", "airport_directory", "weather_hourly"
     )
-    return flights, usable_airports(directory), facts.departure_weather(weather)
+    return facts.clean_flights(flights), usable_airports(directory), facts.departure_weather(weather)

@@ -14,7 +14,7 @@ from flightmart.schemas import HOUR_KEY, WEATHER_HOURLY
 from flightmart.sources.dataset import read_table, read_tables
 from flightmart.sql_definitions import sql_for
 from flightmart.warehouse.airports import usable_airports
-from flightmart.warehouse.facts import build_fact_flights, departure_weather
+from flightmart.warehouse.facts import build_fact_flights, clean_flights, departure_weather
 from flightmart.warehouse.star import Star
 from flightmart.weather.matching import busy_hours, join_weather
 from tests.builders import frame, weather_hour
@@ -55,7 +55,8 @@ def test_building_facts_splits_a_hot_airport_and_a_hot_hour(spark, settings, lar
     airports = usable_airports(directory)
     (hub,) = airports.first()
     skewed = with_hot_key(flights, "line_no", origin=hub, dest=hub, fl_date="2022-07-04", crs_dep_time=900)
-    assert final_plan_of(build_fact_flights(skewed, airports, hours)).count("SortMergeJoin(skew=true)") >= 3
+    plan = final_plan_of(build_fact_flights(clean_flights(skewed), airports, hours))
+    assert plan.count("SortMergeJoin(skew=true)") >= 3
 
 
 def test_the_star_join_splits_a_hub(spark, settings, larger_data):
@@ -68,7 +69,7 @@ def test_the_star_join_splits_a_hub(spark, settings, larger_data):
 def test_facts_are_numbered_block_by_block(spark, sample_data):
     flights, directory = read_tables(spark, sample_data, "flight_records", "airport_directory")
     hours = departure_weather(read_table(spark, sample_data, "weather_hourly"))
-    plan = plan_of(build_fact_flights(flights, usable_airports(directory), hours))
+    plan = plan_of(build_fact_flights(clean_flights(flights), usable_airports(directory), hours))
     assert re.findall(r"row_number\(\) windowspecdefinition\((\w+)#\d+, (\w+)#", plan) == [("source_file", "block")]
 
 
