@@ -1,13 +1,11 @@
 """Queries on the cube. Each takes the session and a folder that holds the stored warehouse tables."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightmart.cube.measures import MEASURES
 from flightmart.cube.members import list_members
-from flightmart.cube.requests import DATE_HIERARCHY, Between, CubeRequest, all_subsets, answer, drill_down
+from flightmart.cube.requests import DATE_HIERARCHY, CubeRequest, all_subsets, answer, drill_down
 from flightmart.cube.storage import process_cube
 from flightmart.functions.flights import TIME_BLOCKS
 from flightmart.functions.numbers import total
@@ -24,12 +22,7 @@ WEEKEND_DELAYS = CubeRequest(
 )
 ADVERSE_DEPARTURES = CubeRequest(
     by=["airline_name", "dest_state"],
-    where={
-        # A range of dates, unlike the year attribute, reaches the Parquet scan.
-        "flight_date": Between(date(2023, 1, 1), date(2023, 12, 31)),
-        "is_adverse": 1,
-        "origin_type": "large_airport",
-    },
+    where={"year": 2023, "is_adverse": 1, "origin_type": "large_airport"},
 )
 
 

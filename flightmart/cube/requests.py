@@ -73,7 +73,8 @@ def all_subsets(attributes: Sequence[str]) -> list[Sequence[str]]:
 def answer(star: Star, request: CubeRequest) -> DataFrame:
     """Evaluate a request with one scan of the star's facts, or of a processed cube in their place."""
     where = {name: partial(_matches, wanted=wanted) for name, wanted in request.where.items()}
-    rows = replace(star, facts=summable(star.facts)).view(request.by, request.measures, where)
+    facts = _within_years(star.facts, request.where.get("year"))
+    rows = replace(star, facts=summable(facts)).view(request.by, request.measures, where)
     if request.by and request.levels:
         return _with_subtotals(rows, request)
     return rows.groupBy(*request.by).agg(*final_sums(request.measures))
@@ -94,9 +95,23 @@ def _with_subtotals(rows: DataFrame, request: CubeRequest) -> DataFrame:
     )
 
 
+def _within_years(facts: DataFrame, wanted: Any) -> DataFrame:
+    """Repeat a filter on the year as a range of dates, which reaches the scan and skips the other years unread."""
+    years = [wanted.low, wanted.high] if isinstance(wanted, Between) else _as_list(wanted)
+    if not years or None in years:
+        return facts
+    first_day = F.make_date(F.lit(min(years)), F.lit(1), F.lit(1))
+    last_day = F.make_date(F.lit(max(years)), F.lit(12), F.lit(31))
+    return facts.where(F.col("flight_date").between(first_day, last_day))
+
+
 def _matches(attribute: Column, wanted: Any) -> Column:
     if isinstance(wanted, Between):
         return attribute.between(wanted.low, wanted.high)
-    values = list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]
+    values = _as_list(wanted)
     listed = attribute.isin([value for value in values if value is not None])
     return listed | attribute.isNull() if None in values else listed
+
+
+def _as_list(wanted: Any) -> list:
+    return list(wanted) if isinstance(wanted, list | tuple | set) else [wanted]

@@ -41,6 +41,9 @@ def test_a_subtotal_the_unknown_member_and_a_null_attribute_stay_apart(star):
         ({"origin_state": ["XA", None]}, 3),
         ({"origin_state": []}, 0),
         ({"flight_date": {"low": "2022-07-02", "high": "2022-07-04"}, "is_weekend": 0}, 1),
+        ({"year": [2021, 2023]}, 0),
+        ({"year": [2022, None]}, 7),
+        ({"year": {"low": 2020, "high": 2022}}, 7),
         ({"day_of_week": "Monday", "wmo_code_to": 3, "dep_hour": 9}, 1),
     ],
 )
