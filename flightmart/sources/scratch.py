@@ -40,9 +40,9 @@ def new_location(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/flightmart-{label}-{uuid4().hex}"
 
 
-def write_and_read(df: DataFrame, path: str) -> DataFrame:
+def write_and_read(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write a DataFrame to a new Parquet folder, and return a scan of that folder."""
-    df.write.options(**PARQUET_OPTIONS).parquet(path)
+    df.write.options(**PARQUET_OPTIONS, **options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(escape_glob(path))
 
 
