@@ -2,8 +2,8 @@
 
 No index spans the corpus. Texts are cut into overlapping segments whose windows share an anchor, so equal
 windows always meet in one block, and each block is transformed and searched on its own. Equal segments are
-counted instead of shipped, and a segment that has its anchor to itself needs no search. The segments of an
-anchor too common for one block are cut again, by longer anchors.
+counted instead of shipped, and a segment whose anchor occurs just once needs no search. The segments of an anchor
+too common for one block are cut again, by longer anchors.
 """
 
 from collections.abc import Iterator
@@ -72,16 +72,17 @@ def _repeated_windows(
     """The runs (``id``, ``start``, ``windows``) of windows that recur in strings (``id``, ``text``, ``copies``)."""
     occurrences = work.keep(_cut_segments(strings, window, anchor_sizes[0]))
     segments = work.keep(
-        occurrences.groupBy("segment", "anchor", "windows").agg(
+        occurrences.groupBy("segment", "anchor", "windows", "periodic").agg(
             F.sum("copies").alias("copies"), F.min("id").alias("id"), F.min_by("start", "id").alias("start")
         )
     )
     found = segments.where("copies > 1").select(F.col("segment").alias("id"), F.lit(0).alias("start"), "windows")
     length = F.col("windows") + window - 1
-    anchors = segments.groupBy("anchor").agg(F.count("*").alias("segments"), F.sum(length).alias("bytes"))
+    recurs = (F.count("*") > 1) | F.bool_or("periodic")
+    anchors = segments.groupBy("anchor").agg(recurs.alias("recurs"), F.sum(length).alias("bytes"))
     # An anchor as long as the window belongs to one segment, unless two hashes collide: those fit in a block.
     crowded = (F.col("bytes") > block_bytes) & F.lit(len(anchor_sizes) > 1)
-    shared = work.keep(anchors.where("segments > 1").select("anchor", crowded.alias("crowded")))
+    shared = work.keep(anchors.where("recurs").select("anchor", crowded.alias("crowded")))
     kinds = {row.crowded for row in shared.select("crowded").distinct().collect()}
     if kinds:
         fetched = work.keep(_fetch_segments(strings, segments.join(shared, "anchor").withColumn("length", length)))
@@ -96,24 +97,29 @@ def _repeated_windows(
 
 
 def _cut_segments(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
-    """Where each segment occurs. A ``segment`` is named by a 128-bit hash of its bytes."""
+    """Where each segment occurs. A ``segment`` is named by a 128-bit hash of its bytes.
+
+    Two windows of one segment can only be equal if it is ``periodic``: if the core that all its windows share
+    occurs in it again.
+    """
 
     def cut_segments(piece: pa.RecordBatch) -> Iterator[Columns]:
         data, bounds = unpack(piece["text"])
         found = anchored_segments(data, bounds, window, anchor_size)
-        begins, view = bounds[found.text] + found.start, memoryview(data)
-        ends = begins + found.windows + window - 1
+        begins, raw = bounds[found.text] + found.start, data.tobytes()
+        places = list(zip(begins.tolist(), (begins + found.windows + window - 1).tolist()))
         yield {
             "id": piece["id"].take(found.text),
             "copies": piece["copies"].take(found.text),
             "start": found.start,
             "windows": found.windows,
             "anchor": found.anchor,
-            "segment": [xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(begins.tolist(), ends.tolist())],
+            "segment": [xxhash.xxh3_128_digest(raw[a:b]) for a, b in places],
+            "periodic": [raw.find(raw[b - window : a + window], b - window + 1, b) >= 0 for a, b in places],
         }
 
     id_type = strings.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, copies long, start int, windows int, anchor long, segment binary"
+    schema = f"id {id_type}, copies long, start int, windows int, anchor long, segment binary, periodic boolean"
     return map_pieces(strings.select("id", "text", "copies"), cut_segments, schema, _CUTTING_PIECE_BYTES)
 
 
