@@ -67,18 +67,15 @@ def format_conversations(linked: DataFrame, part_turns: int = PART_TURNS) -> Dat
         ``conv_id``, ``part``, ``n_messages``, ``n_replies``, the ``messages`` (``turn``, ``role``, ``content``,
         ``reply_to``) and their ``text`` in the ChatML layout, where a null role reads "unknown".
     """
-
-    def block(name: str) -> Column:
-        return F.expr(f"coalesce({name}, {_NO_TURN}) div {part_turns}")
-
-    blocks = F.array(block("thread"), block("depth"), block("turn"))
+    levels = ("coalesce(thread, 0)", "depth", "coalesce(turn, reply_to, 0)")
+    blocks = F.array(*(F.expr(f"{level} div {part_turns}") for level in levels))
     placed = linked.withColumn("key", F.struct("conv_id", blocks.alias("blocks")))
     # Only messages that share their turn can overfill a block. Those blocks are cut by depth and then by a hash.
     overfull = placed.groupBy("key").count().where(F.col("count") > part_turns)
     cut = F.array("depth", F.pmod(F.xxhash64("turn", "role", "text"), F.ceil(F.col("count") / part_turns)))
     part = F.concat("key.blocks", F.when(F.col("count").isNotNull(), cut).otherwise(F.array(F.lit(0), F.lit(0))))
 
-    order = [F.coalesce("thread", F.lit(_NO_TURN)).alias("thread"), "depth"]
+    order = [F.coalesce(name, F.lit(_NO_TURN)).alias(name) for name in ("thread", "depth", "turn")]
     message = F.struct("turn", "role", F.col("text").alias("content"), "reply_to").alias("message")
     gathered = (
         placed.join(keep_result(overfull), "key", "left")
@@ -122,9 +119,9 @@ def _climb_to_roots(parents: DataFrame, work: Workspace) -> DataFrame:
     climbed = parents.withColumns({"ancestor": F.col("parent"), "depth": F.lit(1).cast("long"), "moved": F.lit(True)})
     while climbed.where("moved").count():
         above = climbed.select("conversation", "message", "ancestor", "depth")
-        joined = climbed.join(above.toDF("conversation", "ancestor", "next", "further"), ["conversation", "ancestor"], "left")
+        above = above.toDF("conversation", "ancestor", "next", "further")
         climbed = work.keep(
-            joined.select(
+            climbed.join(above, ["conversation", "ancestor"], "left").select(
                 *_MESSAGE,
                 "parent",
                 F.coalesce("next", "ancestor").alias("ancestor"),
