@@ -34,9 +34,9 @@ def exceedance(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 def fit_cumulative_link(
     rows: SparseRows, grades: np.ndarray, penalty: float, iterations: int = 400
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Maximise the likelihood less ``penalty`` times the sum of the weights, by accelerated proximal gradient.
+    """Maximise the likelihood under a ridge ``penalty``, by accelerated projected gradient descent.
 
-    Weights are never negative, so no feature can excuse another, and the penalty sets most of them to zero.
+    Weights are never negative, so no feature can excuse another.
 
     Args:
         grades: for each row a number from 0 up. Every number up to the greatest must occur.
@@ -51,13 +51,12 @@ def fit_cumulative_link(
     scale = np.concatenate((1 + rows._replace(value=rows.value**2).transposed_times(np.ones(len(grades))), at_most))
     ahead, momentum, step = current, 1.0, 1.0
     for _ in range(iterations if len(at_most) else 0):
-        loss, gradient = _loss_and_gradient(rows, grades, ahead)
-        pull = gradient + penalty * (np.arange(len(current)) < width)
+        loss, gradient = _loss_and_gradient(rows, grades, ahead, penalty)
         while True:
-            following = _feasible(ahead - step * pull / scale, width)
+            following = _feasible(ahead - step * gradient / scale, width)
             move = following - ahead
             bound = loss + gradient @ move + scale @ move**2 / (2 * step)
-            if _loss_and_gradient(rows, grades, following)[0] <= bound + 1e-9:
+            if _loss_and_gradient(rows, grades, following, penalty)[0] <= bound + 1e-9:
                 break
             step /= 2
         previous, momentum = momentum, (1 + np.sqrt(1 + 4 * momentum**2)) / 2
@@ -71,16 +70,19 @@ def _feasible(parameters: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate((np.maximum(parameters[:width], 0), np.maximum.accumulate(parameters[width:] - gaps) + gaps))
 
 
-def _loss_and_gradient(rows: SparseRows, grades: np.ndarray, parameters: np.ndarray) -> tuple[float, np.ndarray]:
-    scores = rows.times(parameters[: rows.shape[1]])
-    cuts = np.concatenate(([-np.inf], parameters[rows.shape[1] :], [np.inf]))
+def _loss_and_gradient(
+    rows: SparseRows, grades: np.ndarray, parameters: np.ndarray, penalty: float
+) -> tuple[float, np.ndarray]:
+    weights, thresholds = np.split(parameters, [rows.shape[1]])
+    scores, cuts = rows.times(weights), np.concatenate(([-np.inf], thresholds, [np.inf]))
     lower, upper = cuts[grades] - scores, cuts[grades + 1] - scores
     # sigmoid(upper) - sigmoid(lower) is written as a product, whose logarithm stays exact far in the tails.
     spread = -np.expm1(lower - upper)
     loss = np.sum(np.logaddexp(0, -upper) + np.logaddexp(0, lower) - np.log(spread))
     by_upper, by_lower = _sigmoid(upper) - 1 / spread, _sigmoid(lower) - 1 + 1 / spread
     by_cut = np.bincount(grades + 1, by_upper, len(cuts)) + np.bincount(grades, by_lower, len(cuts))
-    return loss, np.concatenate((rows.transposed_times(-by_upper - by_lower), by_cut[1:-1]))
+    by_weight = rows.transposed_times(-by_upper - by_lower) + penalty * weights
+    return loss + penalty * weights @ weights / 2, np.concatenate((by_weight, by_cut[1:-1]))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Grading how toxic documents are, by ordinal regression on their terms.
 
-Spark counts the terms of the graded documents and keeps those that go with higher grades. The small matrix that
-remains is fitted in one process, and the model then scores documents where they lie, with no shuffle.
+Spark counts the terms of the graded documents and keeps those that go with toxic ones. The small matrix that
+remains is fitted in one process, and the model then scores documents where they lie, with no shuffle. Each term's
+feature is scaled by how much it tells on its own, after Wang and Manning, "Baselines and bigrams" (2012), so that
+the penalty falls mostly on the terms that only happen to occur in a toxic text.
 """
 
 from collections.abc import Iterator
@@ -13,34 +15,43 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.arrays import owners, run_bounds
+from flightmart.llm.arrays import gram_hashes, owners, run_bounds
 from flightmart.llm.corpus import document_texts, text_or_empty
 from flightmart.llm.ordinal import SparseRows, exceedance, fit_cumulative_link
 from flightmart.llm.words import Tokens, terms
 from flightmart.llm.workers import PIECE_BYTES, Columns, map_pieces, pieces, supply_library
-from flightmart.llm.workspace import Workspace, shuffle_partitions
+from flightmart.llm.workspace import Workspace
 
 MAX_TRAINING_DOCUMENTS = 20_000
-MAX_TERMS = 2048
-REJECT_PROBABILITY = 0.5
-# Beyond this many terms a document's features are damped, as a rare term turns up in a long text by chance.
-_ORDINARY_LENGTH = 500
+MAX_TERMS = 4096
+# Keeping a toxic document is taken to cost three times as much as losing a harmless one.
+REJECT_PROBABILITY = 0.25
+# The toxic share of a term's documents must exceed that of all by so many standard errors. It is then estimated as
+# if the term also occurred in a few average documents.
+_STANDARD_ERRORS = 3.5
+_PRIOR_DOCUMENTS = 3
 
 
 @dataclass(frozen=True, eq=False)
 class SeverityModel:
-    """One weight per term hash, shared by the ``thresholds`` between the ascending ``grades``. Grade 0 is harmless."""
+    """One weight per term hash, shared by the ``thresholds`` between the ascending ``grades``. Grade 0 is harmless.
+
+    Counts in a text of more than ``usual_length`` terms are scaled to that length, as any term turns up in a
+    long enough text by chance.
+    """
 
     terms: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
     grades: np.ndarray
+    usual_length: float
 
     def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each text: the expected grade, and the probability of a grade above 0."""
         tokens = terms(texts)
         known = pc.is_in(tokens.hashes.view(np.int64), pa.array(self.terms, pa.int64()))
-        row, term, value = _features(tokens, np.flatnonzero(known.to_numpy(zero_copy_only=False)))
+        row, term, count = _count_terms(tokens, np.flatnonzero(known.to_numpy(zero_copy_only=False)))
+        value = _feature(count, tokens.counts[row], self.usual_length)
         scores = np.bincount(row, value * self.weights[np.searchsorted(self.terms, term)], len(texts))
         probabilities = -np.diff(exceedance(scores, self.thresholds), prepend=1, append=0)
         return probabilities @ self.grades, probabilities @ (self.grades > 0)
@@ -60,12 +71,12 @@ def fit_severity_model(
     grades: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_terms: int = MAX_TERMS,
-    penalty: float = 0.3,
+    penalty: float = 0.01,
 ) -> SeverityModel:
     """Learn from ``grades`` (``doc_id``, ``grade``): whole numbers from 0 for harmless up, with any gaps.
 
-    Null grades and grades of unknown documents are ignored; of several grades for one document or one text the
-    highest counts. With one grade only the model always predicts it, and with none it finds everything harmless.
+    Null grades and grades of unknown documents are ignored; of several grades for one document the highest
+    counts. With one grade only the model always predicts it, and with none it finds everything harmless.
 
     Args:
         max_documents: the size of the sample of graded documents that is fitted, chosen by a hash of their ids.
@@ -75,27 +86,16 @@ def fit_severity_model(
     texts = document_texts(docs)
     graded = grades.where("grade is not null").groupBy("doc_id").agg(F.max("grade").cast("long").alias("grade"))
     sample = graded.join(texts, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents)
-    # A text counts once, or the words of a much copied one would pass for evidence.
-    examples = (
-        texts.join(F.broadcast(sample), "doc_id")
-        .repartition(shuffle_partitions(docs.sparkSession), "text")
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.max("grade").alias("grade"))
-    )
     with Workspace(docs.sparkSession) as work:
-        examples = work.keep(_with_features(examples))
-        labels = examples.select("doc_id", "grade").toArrow().sort_by("doc_id")
-        features = examples.select("doc_id", "grade", F.inline(F.arrays_zip("term", "value")))
-        chosen = _telling_terms(features, pc.mean(labels["grade"]).as_py() or 0.0, max_terms)
-        entries = features.join(F.broadcast(chosen), "term").select("doc_id", "term", "value").toArrow()
-    doc_id, term, value = (column.to_numpy() for column in entries.sort_by("term").sort_by("doc_id").columns)
-    vocabulary, column = np.unique(term, return_inverse=True)
-    levels, rank = np.unique(labels["grade"].to_numpy(), return_inverse=True)
-    row = np.searchsorted(labels["doc_id"].to_numpy(), doc_id)
-    matrix = SparseRows(row, column, value, (len(rank), len(vocabulary)))
-    weights, thresholds = fit_cumulative_link(matrix, rank, penalty)
-    used = weights > 0
-    return SeverityModel(vocabulary[used], weights[used], thresholds, levels if len(levels) else np.zeros(1, np.int64))
+        sampled = work.keep(_with_term_counts(texts.join(F.broadcast(sample), "doc_id")))
+        # Copies and near copies count about once, or the words of a much copied text would pass for evidence.
+        distinct = sampled.groupBy("min_hash", "grade").agg(F.min("doc_id").alias("doc_id"))
+        examples = sampled.join(F.broadcast(work.keep(distinct)), "doc_id", "left_semi")
+        labels = examples.select("doc_id", "grade", "length").toArrow().sort_by("doc_id")
+        counts = examples.select("doc_id", "grade", F.inline(F.arrays_zip("term", "count")))
+        chosen = _telling_terms(counts, pc.mean(pc.greater(labels["grade"], 0)).as_py() or 0.0, max_terms)
+        entries = counts.join(F.broadcast(chosen), "term").select("doc_id", "term", "count", "lift").toArrow()
+    return _fit(labels, entries.sort_by("term").sort_by("doc_id"), penalty)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel, reject_from: float = REJECT_PROBABILITY) -> DataFrame:
@@ -127,32 +127,58 @@ def _severity(model: SeverityModel) -> Column:
     return severity(text_or_empty())
 
 
-def _features(tokens: Tokens, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text number, term hash and value of each feature that the chosen tokens make up."""
+def _fit(labels: pa.Table, entries: pa.Table, penalty: float) -> SeverityModel:
+    if not len(labels):
+        return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.zeros(0), np.zeros(1, np.int64), 1.0)
+    doc_ids, grade, length = (column.to_numpy() for column in labels.columns)
+    doc_id, term, count, lift = (column.to_numpy() for column in entries.columns)
+    vocabulary, first, column = np.unique(term, return_index=True, return_inverse=True)
+    levels, rank = np.unique(grade, return_inverse=True)
+    row, usual_length = np.searchsorted(doc_ids, doc_id), max(np.quantile(length, 0.25), 1)
+    matrix = SparseRows(row, column, lift * _feature(count, length[row], usual_length), (len(rank), len(vocabulary)))
+    weights, thresholds = fit_cumulative_link(matrix, rank, penalty)
+    used = weights > 0
+    return SeverityModel(vocabulary[used], (weights * lift[first])[used], thresholds, levels, usual_length)
+
+
+def _feature(count: np.ndarray, length: np.ndarray, usual_length: float) -> np.ndarray:
+    """In proportion to the scaled count up to one occurrence, and growing as its root from there."""
+    scaled = count / np.maximum(length / usual_length, 1)
+    return np.minimum(scaled, np.sqrt(scaled))
+
+
+def _count_terms(tokens: Tokens, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text number and term hash among the chosen tokens, and how often it occurs."""
     row, term = owners(tokens.counts)[chosen], tokens.hashes[chosen].view(np.int64)
     order = np.lexsort((term, row))
     runs = run_bounds(row[order], term[order])
-    row, term = row[order[runs[:-1]]], term[order[runs[:-1]]]
-    return row, term, np.sqrt(np.diff(runs) / np.maximum(tokens.counts[row] / _ORDINARY_LENGTH, 1))
+    return row[order[runs[:-1]]], term[order[runs[:-1]]], np.diff(runs)
 
 
-def _with_features(examples: DataFrame) -> DataFrame:
+def _with_term_counts(examples: DataFrame) -> DataFrame:
     def count_terms(piece: pa.RecordBatch) -> Iterator[Columns]:
         tokens = terms(piece["text"].to_pylist())
-        row, term, value = _features(tokens, np.arange(len(tokens.hashes)))
+        row, term, count = _count_terms(tokens, np.arange(len(tokens.hashes)))
         bounds = np.searchsorted(row, np.arange(len(piece) + 1))
+        own_terms = np.split(tokens.hashes, tokens.bounds[1:-1])
         yield {
             "doc_id": piece["doc_id"],
             "grade": piece["grade"],
+            "length": tokens.counts,
+            "min_hash": np.array([gram_hashes(own, min(len(own), 5) or 1).min(initial=2**64 - 1) for own in own_terms]),
             "term": pa.ListArray.from_arrays(bounds, term),
-            "value": pa.ListArray.from_arrays(bounds, value),
+            "count": pa.ListArray.from_arrays(bounds, count),
         }
 
-    return map_pieces(examples, count_terms, "doc_id long, grade long, term array<long>, value array<double>")
+    schema = "doc_id long, grade long, length long, min_hash long, term array<long>, count array<int>"
+    return map_pieces(examples, count_terms, schema)
 
 
-def _telling_terms(features: DataFrame, mean_grade: float, limit: int) -> DataFrame:
-    """The terms of at least two documents whose grades lie furthest above the mean, in standard errors."""
-    excess = (F.sum("grade") - F.count("*") * mean_grade) / F.sqrt(F.count("*"))
-    ranked = features.groupBy("term").agg(excess.alias("excess"), F.count("*").alias("documents"))
-    return ranked.where("documents > 1 and excess > 0").orderBy(F.desc("excess"), "term").limit(limit).select("term")
+def _telling_terms(counts: DataFrame, toxic_share: float, limit: int) -> DataFrame:
+    """The terms with the greatest ``lift``: how far the toxic share of their documents exceeds that of all."""
+    documents = F.count("*")
+    excess = F.count_if(F.col("grade") > 0) - documents * toxic_share
+    stands_out = (documents > 1) & (excess > _STANDARD_ERRORS * F.sqrt(documents * toxic_share * (1 - toxic_share)))
+    lift = excess / (documents + _PRIOR_DOCUMENTS)
+    ranked = counts.groupBy("term").agg(lift.alias("lift"), stands_out.alias("stands_out")).where("stands_out")
+    return ranked.orderBy(F.desc("lift"), "term").limit(limit)
