@@ -20,7 +20,8 @@ SECRET_PHRASES = (
     *("key={}", "secret: {}", "Bearer {}"),
 )
 HARMLESS_PHRASES = (
-    *("in {word}", "the {word} {word}", "{word} {word} {word}", "Subject: {word}", "{word}, {word}", "{WORD} {WORD}"),
+    *("{word}", "{word} {word}", "{word}-{word}", "{WORD}") * 5,
+    *("in {word}", "as {word}", "and {word}", "it is {word}", "by {word}", "a {word} {word} {word}", "Subject: {word}"),
     *("version {number}", "page {number}", "size = {number}", "commit {code}", "checksum: {code}", "the {code}"),
     *("model {word}{number}", "room {number}b", "Thanks. {word}", "it was said. {word}", "the key. {word}"),
     *("{WORD}!! {WORD}!!", "- {word}", "| {word} |", "({word})", "the name. {word}", "to contact. {word}"),
@@ -32,7 +33,11 @@ _Insert = list[tuple[str, str | None]]
 def planted_examples(passages: list[str], seed: int = 0) -> tuple[list[str], list[list[Entity]]]:
     """The passages with mentions inserted between their words, and where the mentions are."""
     rng = random.Random(seed)
-    examples = [_plant(passage, _inserts(rng), rng) for passage in passages]
+    # Some passages are shouted or set like a headline, to show that capitals alone make no name.
+    styles = rng.choices([str, str.upper, str.title], [94, 4, 2], k=len(passages))
+    examples = [
+        _plant(style(text), _inserts(rng) if style is str else [], rng) for style, text in zip(styles, passages)
+    ]
     return [text for text, _ in examples], [entities for _, entities in examples]
 
 
@@ -44,12 +49,13 @@ def filler_passage(seed: int) -> str:
 
 
 def _inserts(rng: random.Random) -> list[_Insert]:
-    inserts = [_harmless(rng) for _ in range(3)] * rng.randint(1, 2)
+    inserts = [insert for _ in range(10) for insert in [_harmless(rng)] * rng.choice([1, 1, 2, 4])]
     for _ in range(rng.randint(0, 3)):
         given, family = _word(rng), _word(rng)
         name = rng.choice([family, f"{given} {family}", f"{given} {family}", f"{given} {family}-{_word(rng)}"])
         inserts.append(_within(rng.choice(PERSON_PHRASES), name, "person"))
-        inserts += [[(form, "person")] for form in rng.choices([name, family, family, family.upper()], k=rng.randint(0, 3))]
+        bare = rng.choices([name, family, family, family.upper()], k=rng.randint(0, 3))
+        inserts += [[(form, "person")] for form in bare]
     if rng.random() < 0.6:
         secret = _code(rng)
         inserts += [_within(rng.choice(SECRET_PHRASES), secret, "secret")] + [[(secret, "secret")]] * rng.randint(0, 2)

@@ -72,9 +72,9 @@ class SkipChainModel:
 
 
 def fit_skip_chain(
-    texts: list[str], entities: Sequence[Sequence[Entity]], iterations: int = 80, penalty: float = 0.3
+    texts: list[str], entities: Sequence[Sequence[Entity]], iterations: int = 70, penalty: float = 0.2
 ) -> SkipChainModel:
-    """Maximise the likelihood of annotated texts, less a squared ``penalty``, by Adagrad on the loopy marginals.
+    """Maximise the likelihood of annotated texts, less a squared ``penalty``, by RMSprop on the loopy marginals.
 
     The annotated texts must fit in memory. A term becomes a cue if it stands near an entity at least five times,
     and in at least a tenth of its occurrences.
@@ -93,7 +93,7 @@ def fit_skip_chain(
     observed = np.eye(labels, dtype=np.float32)[:, truth[graph.token]]
     parameters = np.zeros((labels, graph.n_features), np.float32), np.zeros((2, labels, labels), np.float32)
     model, squares = SkipChainModel(kinds, cues, *parameters), [np.ones_like(values) for values in parameters]
-    for _ in range(iterations):
+    for rate in np.linspace(0.3, 0.02, iterations):
         beliefs, pair_counts = _marginals(model, graph)
         errors = np.tile(observed - beliefs, len(graph.features))
         by_weight = np.array([np.bincount(graph.features.ravel(), error, graph.n_features) for error in errors])
@@ -101,8 +101,8 @@ def fit_skip_chain(
         by_pair[1] = (by_pair[1] + by_pair[1].T) / 2
         for values, square, gradient in zip(parameters, squares, (by_weight, by_pair)):
             gradient = gradient - penalty * values
-            square += gradient**2
-            values += 0.5 * gradient / np.sqrt(square)
+            square += 0.3 * (gradient**2 - square)
+            values += rate * gradient / np.sqrt(square + 0.1)
     return model
 
 
@@ -166,7 +166,8 @@ def _build_graph(tokens: Tokens, cues: np.ndarray) -> _Graph:
         exists = (token + distance >= tokens.bounds[text]) & (token + distance < tokens.bounds[text + 1])
         other = np.where(exists, token + distance, token)
         cue = pc.index_in(tokens.hashes[other], pa.array(cues)).fill_null(-1).to_numpy() + 1
-        return shapes[other] * exists, cue * exists, _gaps_before(tokens, other) * (other > tokens.bounds[text]) * exists
+        gap = _gaps_before(tokens, other) * (other > tokens.bounds[text])
+        return shapes[other] * exists, cue * exists, gap * exists
 
     (_, cue_far, _), (shape_before, cue_before, _), (shape, cue, gap), (shape_after, cue_after, gap_after) = map(
         neighbour, (-2, -1, 0, 1)
@@ -184,7 +185,9 @@ def _build_graph(tokens: Tokens, cues: np.ndarray) -> _Graph:
     first = bounds_of([n_shapes * np.prod(sizes) for _, sizes in templates])
     features = [np.ravel_multi_index((shape, *values), (n_shapes, *sizes)) for values, sizes in templates]
 
-    chained = np.flatnonzero((np.diff(token) == 1) & np.isin(gap[1:], (_Gap.SPACE, _Gap.HYPHEN)))
+    # A term that follows itself gets a skip edge, and a second edge would only count the same evidence twice.
+    adjoins = (np.diff(token) == 1) & (np.diff(tokens.hashes[token]) != 0)
+    chained = np.flatnonzero(adjoins & np.isin(gap[1:], (_Gap.SPACE, _Gap.HYPHEN)))
     named = np.flatnonzero((shape != _Shape.NUMBER) & (shape != _Shape.INITIAL))
     named = named[np.argsort(tokens.hashes[token[named]], kind="stable")]
     again = np.flatnonzero((np.diff(tokens.hashes[token[named]]) == 0) & (np.diff(text[named]) == 0))
