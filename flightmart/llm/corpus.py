@@ -35,7 +35,15 @@ def document_texts(docs: DataFrame, *more: str) -> DataFrame:
     return one_row_per_document(docs.select(F.col("doc_id").cast("long"), text_or_empty(), *more))
 
 
+def join_to_texts(texts: DataFrame, findings: DataFrame, how: str = "inner", key: str = "doc_id") -> DataFrame:
+    """Join at most one narrow row per text to the texts.
+
+    Findings grow with the corpus, so they are never broadcast. Each task hashes its share of them instead, which
+    spares it sorting the texts.
+    """
+    return texts.join(findings.hint("shuffle_hash"), key, how)
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, one row each, with all their columns in order."""
-    gone = unwanted.select("doc_id").alias("gone")
-    return one_row_per_document(docs).alias("docs").join(gone, F.expr("docs.doc_id = gone.doc_id"), "left_anti")
+    return join_to_texts(one_row_per_document(docs), unwanted.select("doc_id"), "left_anti").to(docs.schema)

@@ -76,7 +76,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Ti
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, tiling: Tiling = Tiling()) -> DataFrame:
     """The documents in which :func:`find_leaks` finds nothing, with all their columns."""
-    return without_documents(docs, find_leaks(docs, benchmark, tiling))
+    return without_documents(docs, find_leaks(docs, benchmark, tiling).select("doc_id").distinct())
 
 
 def _leaks(texts: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:

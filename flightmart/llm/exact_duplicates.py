@@ -8,7 +8,7 @@ hashed in full. Groups are counted by aggregates and joined back, so no task eve
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.llm.corpus import document_texts, text_or_empty, without_documents
+from flightmart.llm.corpus import document_texts, join_to_texts, text_or_empty, without_documents
 from flightmart.llm.workspace import Workspace, keep_result
 
 PREFIX_CHARACTERS = 256
@@ -36,7 +36,7 @@ def find_exact_duplicates(docs: DataFrame, prefix_characters: int = PREFIX_CHARA
         keys = work.keep(texts.select("doc_id", F.octet_length(text).alias("length"), prefix.alias("prefix")))
         same_length = keys.join(work.keep(_groups(keys, "length")), "length", "left_semi")
         same_prefix = keys.join(work.keep(_groups(same_length, "length", "prefix")), ["length", "prefix"], "left_semi")
-        survivors = texts.join(work.keep(same_prefix.select("doc_id")), "doc_id", "left_semi")
+        survivors = join_to_texts(texts, same_prefix.select("doc_id"), "left_semi")
         hashed = work.keep(survivors.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest")))
         copies = hashed.join(work.keep(_groups(hashed, "digest")), "digest")
         keep_id = F.coalesce("keep_id", "doc_id")
