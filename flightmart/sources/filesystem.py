@@ -1,6 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
 import re
+from contextlib import closing
 from typing import Any
 from uuid import uuid4
 
@@ -16,9 +17,11 @@ class Folder:
     """A folder on HDFS, an object store or a local disk, reached with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._to_path = self._java_class("org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = self._path.getFileSystem(self._settings)
         self._created = False
 
     def exists(self) -> bool:
@@ -39,11 +42,25 @@ class Folder:
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
+        with closing(self._fs.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first ``size`` bytes of a file, after decompression if its suffix asks for that."""
+        codecs = self._java_class("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._settings)
+        codec = codecs.getCodec(self._child(name))
+        with closing(self._fs.open(self._child(name))) as file:
+            with closing(codec.createInputStream(file) if codec else file) as stream:
+                return bytes(stream.readNBytes(size))
+
+    def parquet_rows(self) -> int:
+        """The number of rows in the folder's Parquet files, from their footers and without a Spark job."""
+        reader, rows = self._java_class("org.apache.parquet.hadoop.ParquetFileReader"), 0
+        for name in self.names():
+            if name.endswith(".parquet"):
+                with closing(reader.open(self._settings, self._child(name))) as file:
+                    rows += file.getRecordCount()
+        return rows
 
     def publish_text(self, name: str, text: str) -> None:
         self.publish_bytes(name, text.encode())
@@ -51,18 +68,21 @@ class Folder:
     def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create(self._child(draft), False)
-        try:
+        with closing(self._fs.create(self._child(draft), False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         self.rename(draft, name)
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that isn't taken."""
-        if self.contains(new) or not self._fs.rename(self._child(old), self._child(new)):
+        if self.contains(new) or not self._system_for(new).rename(self._child(old), self._child(new)):
             raise FileExistsError(f"{self._path}/{new} was written by another job")
 
+    def copy(self, name: str, target: "Folder", new: str) -> None:
+        """Copy a file into another folder, under a name that isn't taken."""
+        with closing(self._system_for(name).open(self._child(name))) as source:
+            with closing(target._fs.create(target._child(new), False)) as sink:
+                source.transferTo(sink)
+
     def create_new(self) -> None:
         """Create the folder, which must not exist yet."""
         if self.exists() or not self._fs.mkdirs(self._path):
@@ -76,3 +96,10 @@ class Folder:
 
     def _child(self, name: str) -> Any:
         return self._to_path(self._path, f"./{name}")
+
+    def _system_for(self, name: str) -> Any:
+        """Hadoop's checksum layer over local disks cannot handle a name with a colon, so such files go around it."""
+        return self._fs.getRawFileSystem() if ":" in name and self._fs.getUri().getScheme() == "file" else self._fs
+
+    def _java_class(self, name: str) -> Any:
+        return getattr(self._jvm, name)

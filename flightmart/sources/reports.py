@@ -41,6 +41,6 @@ class Reports:
     def _write(self, name: str, df: DataFrame, run: str, level: int) -> DataFrame:
         path = f"{self.path}/{name}/run={run}"
         written = write_and_read(df, path)
-        if rows := written.count():
+        if log.isEnabledFor(level) and (rows := Folder(self.spark, path).parquet_rows()):
             log.log(level, "%s: %d rows in %s", name, rows, path)
         return written

@@ -12,7 +12,7 @@ made from. Nothing is deleted here; see :meth:`Table.superseded`. A table has on
 
 import json
 from bisect import bisect_left
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
@@ -26,18 +26,24 @@ from flightmart.schemas import Columns, ddl
 from flightmart.sources.filesystem import Folder, escape_glob
 from flightmart.sources.scratch import PARQUET_OPTIONS, Scratch
 
+UNDATED = "undated"
 _PART = "part"
 _WHOLE_TABLE = ""
 
 
 def by_month(column: str) -> str:
     """A partitioning by the month of a date column."""
-    return f"coalesce(left(cast({column} as string), 7), 'undated')"
+    return f"coalesce(left(cast({column} as string), 7), '{UNDATED}')"
 
 
 def by_day(column: str) -> str:
     """A partitioning by a date column, for feeds so dense that a month is too much to rewrite."""
-    return f"coalesce(cast({column} as string), 'undated')"
+    return f"coalesce(cast({column} as string), '{UNDATED}')"
+
+
+def with_buckets(partition_by: str, column: str, buckets: int) -> str:
+    """Split each partition further by a hash of a column."""
+    return f"concat({partition_by}, '_', pmod(hash({column}), {buckets}))" if buckets > 1 else partition_by
 
 
 @dataclass(frozen=True)
@@ -46,7 +52,8 @@ class Commit:
 
     Attributes:
         partition_by: a SQL expression that gives each row the non-empty name of its partition.
-        folders: where each partition lies, relative to the table; those written last come last.
+        folders: where each partition lies, relative to the table.
+        appended: the further folders of partitions that rows were added to.
         adopted: Parquet data elsewhere that the table started from.
         withdrawn: partitions whose rows in the adopted data no longer count.
         notes: what writers record together with their data, such as the last batch applied.
@@ -56,6 +63,7 @@ class Commit:
     columns: Columns
     partition_by: str | None = None
     folders: Mapping[str, str] = field(default_factory=dict)
+    appended: Mapping[str, Sequence[str]] = field(default_factory=dict)
     adopted: str | None = None
     withdrawn: Collection[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -65,9 +73,15 @@ class Commit:
         return replace(
             self,
             folders={name: folder for name, folder in self.folders.items() if name not in gone},
+            appended={name: folders for name, folders in self.appended.items() if name not in gone},
             withdrawn=sorted(gone.union(self.withdrawn)) if self.adopted else (),
         )
 
+    def written(self) -> dict[str, list[str]]:
+        """All folders of each partition that has any."""
+        first = {name: [folder] for name, folder in self.folders.items()}
+        return first | {name: [*first.get(name, ()), *folders] for name, folders in self.appended.items()}
+
 
 class Table:
     """A committed table at ``path``. Every call works on the version that is the latest at that moment."""
@@ -100,11 +114,12 @@ class Table:
         self._commit(Commit(0, dict(columns), partition_by, adopted=adopt and Folder(self.spark, adopt).resolve()))
         return True
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The committed rows, of all partitions or of the named ones."""
-        commit = self.current()
-        wanted = set(commit.folders if partitions is None else partitions)
-        folders = [f"{self.path}/{folder}" for name, folder in commit.folders.items() if name in wanted]
+    def read(self, partitions: Collection[str] | None = None, commit: Commit | None = None) -> DataFrame:
+        """The rows of the latest commit or a given one, of all partitions or of the named ones."""
+        commit = commit or self.current()
+        written = commit.written()
+        wanted = written if partitions is None else sorted(written.keys() & partitions)
+        folders = [f"{self.path}/{folder}" for name in wanted for folder in written[name]]
         scans = [self._scan(commit, folders)] if folders else []
         if commit.adopted:
             adopted = self._scan(commit, [commit.adopted])
@@ -119,7 +134,7 @@ class Table:
         """Replace all rows in one commit."""
         commit = self.current()
         folders = self._write(df, commit, rebalance=True)
-        self._commit(replace(commit, folders=folders, adopted=None, withdrawn=(), notes=notes))
+        self._commit(replace(commit, folders=folders, appended={}, adopted=None, withdrawn=(), notes=notes))
 
     def replace_partitions(self, df: DataFrame, *, rebalance: bool = True, **notes: Any) -> None:
         """Add or replace, in one commit, the partitions for which ``df`` has rows.
@@ -132,10 +147,22 @@ class Table:
         rest = commit.without(written)
         self._commit(replace(rest, folders={**rest.folders, **written}, notes={**commit.notes, **notes}))
 
+    def append(self, df: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
+        """Add rows without rewriting any, and in the same commit take out the partitions that they are replacing."""
+        commit = self.current().without(replacing)
+        written = self._write(df, commit, rebalance=True)
+        appended = {name: [*commit.appended.get(name, ()), folder] for name, folder in written.items()}
+        self._commit(replace(commit, appended={**commit.appended, **appended}, notes={**commit.notes, **notes}))
+
+    def note(self, **notes: Any) -> None:
+        """Commit notes alone."""
+        commit = self.current()
+        self._commit(replace(commit, notes={**commit.notes, **notes}))
+
     def drop_partitions(self, partitions: Collection[str]) -> None:
         """Take partitions out of the table in one commit."""
         commit = self.current()
-        if commit.adopted or not commit.folders.keys().isdisjoint(partitions):
+        if commit.adopted or not commit.written().keys().isdisjoint(partitions):
             self._commit(commit.without(partitions))
 
     def partitions_of(self, df: DataFrame) -> list[str]:
@@ -155,7 +182,7 @@ class Table:
 
         A retention job may remove them while no writer is active, once older readers have finished.
         """
-        live = set(self.current().folders.values())
+        live = {folder for folders in self.current().written().values() for folder in folders}
         partly_live = {folder.rpartition("/")[0] for folder in live}
         unused = []
         for write in self._children("data"):
