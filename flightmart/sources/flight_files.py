@@ -6,11 +6,18 @@ number of layouts is read in one scan and a large file is still split over many
 one line.
 """
 
-from collections.abc import Iterable, Sequence
+import logging
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from math import nan
+from math import inf, nan
+from urllib.parse import unquote
+from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,13 +28,21 @@ from flightmart.sources.delimited import MISSING_TOKENS, missing_to_null
 from flightmart.sources.filesystem import Folder, escape_glob
 from flightmart.sources.scratch import Scratch
 
+log = logging.getLogger(__name__)
+
+MAX_HEADER_BYTES = 1 << 16
+_HEADER_READERS = 16
+# Spark's readers pass over a name that starts with an underscore or a dot, and fail on one with a colon.
+_UNSCANNABLE_NAME = re.compile(r"\A[_.]|:")
+_FAILED_FILE = re.compile(r"\[FAILED_READ_FILE[^\]]*\] Encountered error while reading file \S*/(\S+)\.\s")
+
 _TEXT_FIELDS = [name for name, sql_type in FLIGHT_FIELDS.items() if sql_type == "string"]
 _NUMBER_FIELDS = [name for name in FLIGHT_FIELDS if name not in _TEXT_FIELDS]
 
 # A field's content, without the quotes around it, and the comma after it. Possessive quantifiers keep long
 # fields from overflowing the JVM's stack.
 _FIELD = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?+,'
-_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++) *+\z"
+_NUMBER = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -74,11 +89,11 @@ def parse_flight_lines(lines: DataFrame, scratch: Scratch) -> FlightFiles:
 
 
 def list_flight_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list[str]:
-    """The matching names in a landing folder. Names that start with ``_`` or ``.`` are unfinished uploads."""
+    """The matching names in a landing folder. An upload must not match the pattern until it is complete."""
     landing = Folder(spark, folder)
     if not landing.exists():
         raise FileNotFoundError(f"there is no landing folder {folder}")
-    return [name for name in landing.names() if fnmatchcase(name, pattern) and name[0] not in "_."]
+    return [name for name in landing.names() if fnmatchcase(name, pattern)]
 
 
 def file_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
@@ -87,31 +102,78 @@ def file_table(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 
 def read_flight_files(folder: str, names: Sequence[str], scratch: Scratch) -> FlightFiles:
-    """Parse the named files of a folder once, into ``scratch``. Lines are numbered from 1 in each file."""
-    spark = scratch.spark
-    lines = spark.read.text([escape_glob(f"{folder}/{name}") for name in names]).select(
-        scanned_file_name().alias("file_name"),
+    """Parse the named files of a folder in one scan, into ``scratch``. Lines are numbered from 1 in each file.
+
+    Headers come from the first bytes of each file. A file that cannot be opened, or that breaks off while it is
+    read, is logged and treated like one without a header: it gives no records and is not ``readable``.
+    """
+    paths = {name: _scannable_path(folder, name, scratch) for name in names}
+    with ThreadPoolExecutor(_HEADER_READERS) as pool:
+        first_lines = dict(zip(paths, pool.map(lambda path: _first_line(scratch.spark, path), paths.values())))
+    while True:
+        scanned = {path: name for name, path in paths.items() if first_lines[name] is not None}
+        try:
+            return _parse_files(scanned, first_lines, scratch)
+        except (Py4JJavaError, PySparkException) as error:
+            failed = _FAILED_FILE.search(str(error))
+            broken = [name for path, name in scanned.items() if failed and _base_name(path) == unquote(failed[1])]
+            if not broken:
+                raise
+            log.error("%s cannot be read to its end", broken[0])
+            first_lines[broken[0]] = None
+
+
+def scanned_file_name() -> Column:
+    """The name of the file that a row is read from, without the URL escapes that Spark puts into it."""
+    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+
+
+def _scannable_path(folder: str, name: str, scratch: Scratch) -> str:
+    """A path under which Spark can read the file. For the rare name that it cannot, that of a copy."""
+    if not _UNSCANNABLE_NAME.search(name):
+        return f"{folder}/{name}"
+    copy = f"{uuid4().hex}.{name.rpartition('.')[2].replace(':', '')}"
+    try:
+        Folder(scratch.spark, folder).copy(name, Folder(scratch.spark, scratch.path), copy)
+    except Py4JJavaError as error:
+        log.error("%s cannot be copied: %s", name, error.java_exception)
+        return f"{scratch.path}/absent-{copy}"
+    return f"{scratch.path}/{copy}"
+
+
+def _base_name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _first_line(spark: SparkSession, path: str) -> str | None:
+    """A file's header line, or None if the file cannot be opened."""
+    try:
+        start = Folder(spark, path.rpartition("/")[0]).read_start(_base_name(path), MAX_HEADER_BYTES)
+    except Py4JJavaError as error:
+        log.error("%s cannot be opened: %s", path, error.java_exception)
+        return None
+    return re.match(rb"[^\r\n]*", start)[0].decode(errors="replace")
+
+
+def _parse_files(names: Mapping[str, str], first_lines: Mapping[str, str | None], scratch: Scratch) -> FlightFiles:
+    """Parse the files that ``names`` names by path. ``first_lines`` also lists those that aren't scanned."""
+    spark, scanned_as = scratch.spark, {name: _base_name(path) for path, name in names.items()}
+    columns = {"file_name": "string", "scanned_as": "string", "line_no": "bigint", "line_text": "string"}
+    rows = [(name, scanned_as.get(name, ""), 1, line or "") for name, line in first_lines.items()]
+    headers = scratch.keep(_describe_headers(literal_table(spark, rows, columns), carry=["scanned_as"]))
+    lines = spark.read.text(list(map(escape_glob, names))).select(
+        scanned_file_name().alias("scanned_as"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line_text"),
     )
-    first_lines = keep_first(lines.where("split = 0"), ["file_name"], "place")
-    # A file of no bytes has no line at all, and gets an empty header.
-    first_lines = file_table(spark, names).join(first_lines, "file_name", "left").fillna("")
-    headers = scratch.keep(_describe_headers(first_lines.withColumn("line_no", F.lit(1))))
-
-    body = lines.join(headers, "file_name").withColumn("is_empty", F.col("line_text") == "")
+    body = lines.join(headers, "scanned_as").withColumn("is_empty", F.col("line_text") == "")
     parsed = scratch.keep(_parse_records(body, carry=["split", "place", "is_empty"]))
     numbered = parsed.join(scratch.keep(_line_shifts(parsed)), ["file_name", "split"])
     records = numbered.withColumn("line_no", F.col("place") + F.col("shift"))
     return FlightFiles(headers, records.where("line_no > 1 and not is_empty"))
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row is read from, without the URL escapes that Spark puts into it."""
-    return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-
-
 def _line_shifts(lines: DataFrame) -> DataFrame:
     """What to add to a ``place`` to get the line number. Places are consecutive within a split."""
     splits = lines.groupBy("file_name", "split").agg(F.count("*").alias("lines"), F.max("place").alias("last"))
@@ -119,7 +181,7 @@ def _line_shifts(lines: DataFrame) -> DataFrame:
     return splits.select("file_name", "split", (last_line_no - F.col("last")).alias("shift"))
 
 
-def _describe_headers(first_lines: DataFrame) -> DataFrame:
+def _describe_headers(first_lines: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     def indexes_of(fields: Sequence[str]) -> Column:
         return F.transform(_header_names(fields), lambda name: F.array_position("names", name).cast("int") - 1)
 
@@ -127,6 +189,7 @@ def _describe_headers(first_lines: DataFrame) -> DataFrame:
     text = F.regexp_replace("line_text", rf"\A{_BYTE_ORDER_MARK}", "")
     return first_lines.withColumn("names", F.transform(_split_fields(text), _undouble_quotes)).select(
         "file_name",
+        *carry,
         F.col("line_no").alias("header_line_no"),
         F.size("names").alias("width"),
         indexes_of(_TEXT_FIELDS).alias("text_indexes"),
@@ -161,9 +224,10 @@ def _parse_records(lines: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 
 def _to_number(field: Column) -> Column:
-    """Null for a missing value, and NaN, which ranks above every number, for any other text."""
+    """Null for a missing value or an overflow, and NaN, which ranks above every number, for any other text."""
     is_missing = field.isNull() | field.isin(*MISSING_TOKENS)
-    return F.when(is_missing, None).when(field.rlike(_NUMBER), field.cast("double")).otherwise(nan)
+    number = field.cast("double")
+    return F.when(is_missing, None).when(~field.rlike(_NUMBER), nan).when(F.abs(number) < inf, number)
 
 
 def _header_names(fields: Iterable[str]) -> Column:

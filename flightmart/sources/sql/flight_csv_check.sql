@@ -4,7 +4,7 @@ WITH lines AS (
            list_sort([name FOR name IN header IF NOT list_contains(number_names || text_names, name)]) AS extra_columns,
            len([field FOR field IN [fields[list_position(header, name)] FOR name IN number_names]
                 IF field NOT IN ${missing_tokens}
-                   AND NOT regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+) *')]) > 0 AS has_bad_number
+                   AND NOT regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')]) > 0 AS has_bad_number
     FROM (${flight_csv_fields})
 )
 SELECT file_name, missing_columns, extra_columns,

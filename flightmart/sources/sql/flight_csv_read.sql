@@ -5,7 +5,8 @@ WITH complete AS (
 ), picked AS (
     SELECT file_name, line_no,
            [fields[list_position(header, name)] FOR name IN text_names] AS t,
-           [if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+) *'), try_cast(field AS DOUBLE), NULL)
+           [if(regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
+               AND isfinite(try_cast(field AS DOUBLE)), try_cast(field AS DOUBLE), NULL)
             FOR field IN [fields[list_position(header, name)] FOR name IN number_names]] AS n
     FROM complete
 )

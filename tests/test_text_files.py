@@ -78,6 +78,15 @@ def test_fields_are_picked_by_each_files_own_header(spark, tmp_path):
         assert rows_of(files.flights(), *columns) == [(2, '"Big" Town, XA', 605, -5.0, None, 12.0)] * 3
 
 
+def test_numbers_may_have_exponents_and_are_null_when_they_overflow(spark, tmp_path):
+    sent = flight(distance="1e3", taxi_in="2.5E-1", taxi_out="-1e999", crs_dep_time="1e10")
+    (tmp_path / "a.csv").write_text(flight_csv([sent]))
+    with Scratch(spark) as scratch:
+        files = read_flight_files(str(tmp_path), ["a.csv"], scratch)
+        assert rows_of(files.flights(), "distance", "taxi_in", "taxi_out", "crs_dep_time") == [(1000, 0.25, None, None)]
+        assert rows_of(files.checks(), "readable") == [(True,)]
+
+
 def test_split_files_read_like_their_lines(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
     texts = {"long+1 100%.csv": flight_csv([flight(distance=miles) for miles in range(100)]).splitlines()}
@@ -93,10 +102,10 @@ def test_split_files_read_like_their_lines(spark, settings, tmp_path):
         assert rows_of(from_files.checks()) == rows_of(from_lines.checks())
 
 
-def test_listing_skips_other_and_unfinished_files(spark, tmp_path):
-    for name in ("b.csv", "B.csv", "a.txt", "_upload.csv", ".a.csv"):
+def test_listing_takes_every_name_that_matches(spark, tmp_path):
+    for name in ("b.csv", "B.csv", "a.csv.part", "_late.csv", ".a.csv"):
         (tmp_path / name).touch()
-    assert list_flight_files(spark, str(tmp_path)) == ["B.csv", "b.csv"]
+    assert list_flight_files(spark, str(tmp_path)) == [".a.csv", "B.csv", "_late.csv", "b.csv"]
     with pytest.raises(FileNotFoundError):
         list_flight_files(spark, str(tmp_path / "mistyped"))
 
