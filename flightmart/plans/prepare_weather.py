@@ -11,7 +11,7 @@ from flightmart.sources.delimited import export_csv, read_delimited
 from flightmart.sources.reports import Reports
 from flightmart.sources.scratch import Scratch
 from flightmart.weather.requests import matched_airports, span_of_flights, weather_requests
-from flightmart.weather.responses import flatten_weather, newest_first, response_failures
+from flightmart.weather.responses import flatten_weather, newest_first, parse_responses, response_failures
 
 WEATHER_FILE = {name: sql_type for name, sql_type in WEATHER_HOURLY.items() if name != "line_no"}
 
@@ -25,22 +25,26 @@ def prepare_weather(spark: SparkSession, source_dir: str, output_dir: str) -> Da
     flights, responses = read_tables(spark, source_dir, "flight_records", "weather_responses")
     weather_path = f"{output_dir}/weather_hourly"
     with Scratch(spark) as scratch:
-        airports = scratch.keep(matched_airports(spark, source_dir))
-        hours = requested_hours(responses, weather_requests(airports, span_of_flights(flights)))
+        airports, parsed = run_together(
+            spark,
+            lambda: scratch.keep(matched_airports(spark, source_dir)),
+            lambda: scratch.keep(parse_responses(responses)),
+        )
+        hours = requested_hours(parsed, weather_requests(airports, span_of_flights(flights)))
         run_together(
             spark,
             lambda: export_airports(airports, output_dir),
             lambda: export_csv(hours, weather_path),
-            lambda: _reports(spark, output_dir).publish({"failed_responses": response_failures(responses)}),
+            lambda: _reports(spark, output_dir).publish({"failed_responses": response_failures(parsed)}),
         )
     return read_delimited(spark, weather_path, WEATHER_FILE, missing=[""])
 
 
-def requested_hours(responses: DataFrame, requests: DataFrame) -> DataFrame:
+def requested_hours(parsed: DataFrame, requests: DataFrame) -> DataFrame:
     """The latest version of each downloaded hour that some request asks for."""
     asked = requests.select(F.col("airport_iata").alias("asked_for"), "start_date", "end_date")
     covers = F.expr("airport_iata = asked_for and obs_date between start_date and end_date")
-    hours = flatten_weather(responses).join(asked, covers, "left_semi")
+    hours = flatten_weather(parsed).join(asked, covers, "left_semi")
     return conform(keep_first(hours, ["airport_iata", "observation_datetime"], newest_first()), WEATHER_FILE)
 
 

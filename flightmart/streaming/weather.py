@@ -1,4 +1,8 @@
-"""Streams of weather. An hour can be revised at any time, so state lives in tables partitioned by date."""
+"""Streams of weather. An hour can be revised at any time, so state lives in tables.
+
+These are partitioned by day and by a bucket of airports, and a micro-batch rewrites only the partitions in which it
+changes an hour. Choose more buckets as a day's data grows.
+"""
 
 from collections.abc import Callable
 
@@ -7,29 +11,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.concurrency import run_together
-from flightmart.operators.rows import keep_first
+from flightmart.operators.rows import distinct_values, keep_first
 from flightmart.schemas import HOUR_KEY
 from flightmart.sources.reports import Reports
 from flightmart.sources.scratch import Scratch
-from flightmart.sources.table import Table, by_month
+from flightmart.sources.table import Table, by_day, with_buckets
 from flightmart.streaming.runner import start_stream
-from flightmart.weather.hourly import clean_hours, create_weather_table, upsert_responses
+from flightmart.weather.hourly import clean_hours, create_weather_table, upsert_hours
 from flightmart.weather.matching import busy_hours, departures, join_weather
-from flightmart.weather.responses import response_failures
+from flightmart.weather.responses import flatten_weather, parse_responses, response_failures
+
+AIRPORT_BUCKETS = 4
 
 
 def start_weather_upsert(
-    responses: DataFrame, table: Table, reports: Reports, every: str | None = None
+    responses: DataFrame,
+    table: Table,
+    reports: Reports,
+    every: str | None = None,
+    partitioning: Callable[[str], str] = by_day,
+    airport_buckets: int = AIRPORT_BUCKETS,
 ) -> StreamingQuery:
     """Upsert the hours of arriving responses into the weather table, and report the responses that fail."""
-    create_weather_table(table)
+    create_weather_table(table, partitioning=partitioning, airport_buckets=airport_buckets)
 
     def absorb(batch: DataFrame, _batch_id: int) -> None:
-        run_together(
-            table.spark,
-            lambda: upsert_responses(table, batch),
-            lambda: reports.publish({"failed_responses": response_failures(batch)}),
-        )
+        with Scratch(table.spark) as scratch:
+            parsed = scratch.keep(parse_responses(batch))
+            run_together(
+                table.spark,
+                lambda: upsert_hours(table, flatten_weather(parsed)),
+                lambda: reports.publish({"failed_responses": response_failures(parsed)}),
+            )
 
     return start_stream(responses, absorb, f"{table.path}/_checkpoint", every)
 
@@ -39,36 +52,49 @@ def start_weather_matching(
     weather: DataFrame,
     matches: Table,
     every: str | None = None,
-    partitioning: Callable[[str], str] = by_month,
+    partitioning: Callable[[str], str] = by_day,
+    airport_buckets: int = AIRPORT_BUCKETS,
 ) -> StreamingQuery:
     """Keep every flight matched with the first weather row of its origin and hour, whichever comes first.
 
     A stream-stream join would have to hold both inputs in its state for ever, and could not take a match
-    back when an earlier line of the same hour turns up. Instead, a micro-batch matches again the months,
-    or other partitions, that it touches.
+    back when an earlier line of the same hour turns up. Instead, new flights are appended with the weather known
+    so far, and stored ones are matched again only in the partitions where the winning row of an hour has changed.
     """
     slots = departures(flights)
     readings = clean_hours(weather).withColumnRenamed("line_no", "weather_line_no")
     hours = Table(matches.spark, f"{matches.path}/_hours")
-    hours.create(dict(readings.dtypes), partitioning("obs_date"))
+    hour_columns = {**dict(readings.dtypes), "batch_id": "bigint"}
+    hours.create(hour_columns, with_buckets(partitioning("obs_date"), "airport_iata", airport_buckets))
     match_columns = {name: kind for name, kind in slots.dtypes + readings.dtypes if name not in HOUR_KEY}
-    matches.create(match_columns, partitioning("flight_date"))
+    matches.create(match_columns, with_buckets(partitioning("flight_date"), "origin_airport_code", airport_buckets))
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         if matches.current().notes.get("batch_id") == batch_id:
             return
         with Scratch(matches.spark) as scratch:
             arrived = scratch.keep(batch)
-            touched = matches.partitions_of(arrived)
-            all_hours = hours.read(touched).unionByName(arrived.where("is_weather").select(*readings.columns))
-            hours.replace_partitions(keep_first(all_hours, HOUR_KEY, "weather_line_no"))
-            earlier = matches.read(touched).select(*slots.columns)
-            all_slots = earlier.unionByName(arrived.where("not is_weather").select(*slots.columns))
-            matched = join_weather(all_slots, hours.read(touched), busy=busy_hours(all_slots))
-            matches.replace_partitions(matched, batch_id=batch_id)
+            revised = _store_first_hours(hours, arrived.where("is_weather").select(*readings.columns), batch_id)
+            new_slots = arrived.where("not is_weather").select(*slots.columns)
+            all_slots = matches.read(revised).select(*slots.columns).unionByName(new_slots)
+            known = hours.read({*revised, *matches.partitions_of(new_slots)})
+            matches.append(join_weather(all_slots, known, busy=busy_hours(all_slots)), revised, batch_id=batch_id)
 
     arrivals = slots.withColumn("is_weather", F.lit(False)).unionByName(
-        readings.withColumns({"is_weather": F.lit(True), "flight_date": F.col("obs_date")}),
-        allowMissingColumns=True,
+        readings.withColumn("is_weather", F.lit(True)), allowMissingColumns=True
     )
     return start_stream(arrivals, absorb, f"{matches.path}/_checkpoint", every)
+
+
+def _store_first_hours(hours: Table, readings: DataFrame, batch_id: int) -> list[str]:
+    """Keep the lowest line of each hour, and return the partitions in which a line of this batch wins.
+
+    Each row remembers its batch, so a batch that is replayed after this write gets the same answer again.
+    """
+    stored = hours.read(hours.partitions_of(readings))
+    offered = stored.unionByName(readings.withColumn("batch_id", F.lit(batch_id)))
+    winners = keep_first(offered, HOUR_KEY, F.struct("weather_line_no", "batch_id"))
+    partition = F.expr(hours.current().partition_by)
+    if revised := distinct_values(winners.where(F.col("batch_id") == batch_id), partition):
+        hours.replace_partitions(winners.where(partition.isin(revised)))
+    return revised

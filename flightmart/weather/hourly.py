@@ -10,8 +10,8 @@ from flightmart.functions.text import normalize_code
 from flightmart.functions.weather import weather_category_id
 from flightmart.operators.rows import conform, duplicate_keys, keep_first, without_nan
 from flightmart.schemas import HOUR_KEY, READINGS, WEATHER_HOURLY
-from flightmart.sources.table import Table, by_month
-from flightmart.weather.responses import flatten_weather
+from flightmart.sources.table import Table, by_month, with_buckets
+from flightmart.weather.responses import flatten_weather, parse_responses
 
 # An hour with its provenance: the line of the weather file that first held it, and the response and
 # position that its readings now come from. Either may be null.
@@ -69,10 +69,13 @@ def extent(weather: DataFrame) -> DataFrame:
 
 
 def create_weather_table(
-    table: Table, weather: DataFrame | None = None, partitioning: Callable[[str], str] = by_month
+    table: Table,
+    weather: DataFrame | None = None,
+    partitioning: Callable[[str], str] = by_month,
+    airport_buckets: int = 1,
 ) -> None:
     """Create a table of :data:`REVISED_HOURS` if it is absent, and fill it from a weather file if one is given."""
-    table.create(REVISED_HOURS, partitioning("obs_date"))
+    table.create(REVISED_HOURS, with_buckets(partitioning("obs_date"), "airport_iata", airport_buckets))
     if weather is not None:
         table.replace(first_hours(weather).withColumns({"response_id": F.lit(None), "position": F.lit(None)}))
 
@@ -82,9 +85,12 @@ def upsert_responses(table: Table, responses: DataFrame) -> None:
 
     The latest response wins whenever it arrives, so repeating or reordering upserts changes nothing.
     """
-    hours = flatten_weather(responses).withColumns(
-        {"airport_iata": normalize_code("airport_iata"), "line_no": F.lit(None)}
-    )
+    upsert_hours(table, flatten_weather(parse_responses(responses)))
+
+
+def upsert_hours(table: Table, flattened: DataFrame) -> None:
+    """:func:`upsert_responses` for responses that are unpacked already."""
+    hours = flattened.withColumns({"airport_iata": normalize_code("airport_iata"), "line_no": F.lit(None)})
     table.merge(conform(hours, REVISED_HOURS), _latest_revisions)
 
 

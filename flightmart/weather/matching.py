@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.dates import clock_hour, parse_flight_date
@@ -29,12 +29,19 @@ def departures(flights: DataFrame) -> DataFrame:
     )
 
 
+def hour_fingerprint() -> Column:
+    """A hash of a flight's :data:`DEPARTURE_KEY`."""
+    return F.xxhash64(*DEPARTURE_KEY)
+
+
 def busy_hours(flights: DataFrame) -> list[int]:
     """Fingerprints of the few values of :data:`DEPARTURE_KEY` that hold a large share of the flights."""
-    return hot_keys(flights, F.xxhash64(*DEPARTURE_KEY))
+    return hot_keys(flights, hour_fingerprint())
 
 
-def join_weather(flights: DataFrame, hours: DataFrame, how: str = "left", busy: Sequence[int] = ()) -> DataFrame:
+def join_weather(
+    flights: DataFrame, hours: DataFrame, how: str = "left", busy: Sequence[int] = (), salt_by: str = "line_no"
+) -> DataFrame:
     """Join flights that have a :data:`DEPARTURE_KEY` to weather hours, adding the hours' other columns.
 
     The flights of the :func:`busy_hours` are salted. Lesser skew is left to adaptive execution, which can only
@@ -46,7 +53,7 @@ def join_weather(flights: DataFrame, hours: DataFrame, how: str = "left", busy:
     if not busy:
         return flights.join(hours, on, how).drop(*HOUR_KEY)
     left_is_hot, right_is_hot = (F.xxhash64(*key).isin(*busy) for key in (DEPARTURE_KEY, HOUR_KEY))
-    joined = salted_join(flights, hours, on, how, left_is_hot=left_is_hot, right_is_hot=right_is_hot, by="line_no")
+    joined = salted_join(flights, hours, on, how, left_is_hot=left_is_hot, right_is_hot=right_is_hot, by=salt_by)
     return joined.drop(*HOUR_KEY)
 
 

@@ -24,12 +24,12 @@ def weather_request_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved responses as one row per response and hour."""
     saved = read_table(spark, data_dir, "weather_responses")
-    return responses.flatten_weather(responses.distinct_responses(saved))
+    return responses.flatten_weather(responses.parse_responses(responses.distinct_responses(saved)))
 
 
 def weather_response_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved responses that have to be requested again, and why."""
-    return responses.response_failures(read_table(spark, data_dir, "weather_responses"))
+    return responses.response_failures(responses.parse_responses(read_table(spark, data_dir, "weather_responses")))
 
 
 def weather_classify(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from flightmart.schemas import READINGS
 
-_ARRAYS = ", ".join(["time: array<timestamp_ntz>", *(f"{name}: array<double>" for name in READINGS)])
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm",
-    "columnNameOfCorruptRecord": "unfit",
-}
+_ARRAYS = ", ".join(["time: array<string>", *(f"{name}: array<double>" for name in READINGS)])
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unfit"}
+_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}\z"
+_REQUEST = ("response_id", "airport_iata", "start_date", "end_date")
 
 
 def distinct_responses(responses: DataFrame) -> DataFrame:
@@ -19,60 +16,65 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def flatten_weather(responses: DataFrame) -> DataFrame:
-    """One row per usable response and ``position`` in its arrays, counted from 1. Times stay local.
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Each response with either its ``hours`` or, if it cannot be used, its ``failed_body``.
 
     A response is used whole or not at all. Its times must all be valid, and each reading must be either
-    absent or an array of numbers and nulls that is as long as the times.
+    absent or an array of numbers and nulls that is as long as the times. Store the result to get both the
+    hours and the failures from one parse.
     """
-    hourly = F.col("parsed.body.hourly")
+    hourly, times = _body_in("parsed")["hourly"], F.col("times")
+    usable = _is_complete("parsed") & F.forall(times, F.isnotnull)
+    for name in READINGS:
+        usable &= hourly[name].isNull() | (F.size(hourly[name]) == F.size(times))
     no_values = F.array().cast("array<double>")
-    hours = F.arrays_zip(
-        hourly["time"].alias("time"), *(F.coalesce(hourly[name], no_values).alias(name) for name in READINGS)
-    )
+    hours = F.arrays_zip(times.alias("time"), *(F.coalesce(hourly[name], no_values).alias(name) for name in READINGS))
     return (
-        _with_parsed_body(responses)
-        .select("response_id", "airport_iata", F.posexplode(F.when(_is_usable(), hours)).alias("index", "hour"))
+        responses.withColumn("parsed", _parse_body(f"hourly: struct<{_ARRAYS}>"))
+        .withColumn("times", F.transform(hourly["time"], _parse_time))
+        .withColumn("usable", usable.eqNullSafe(True))
         .select(
-            "response_id",
-            (F.col("index") + 1).alias("position"),
-            "airport_iata",
-            F.col("hour.time").alias("observation_datetime"),
-            F.col("hour.time").cast("date").alias("obs_date"),
-            F.hour("hour.time").alias("obs_hour"),
-            *(f"hour.{name}" for name in READINGS),
+            *_REQUEST,
+            F.when(F.col("usable"), hours).alias("hours"),
+            F.when(~F.col("usable"), F.coalesce("body", F.lit(""))).alias("failed_body"),
         )
     )
 
 
-def response_failures(responses: DataFrame) -> DataFrame:
-    """The responses that :func:`flatten_weather` cannot use, with what was asked for and the ``failure``.
+def flatten_weather(parsed: DataFrame) -> DataFrame:
+    """From :func:`parse_responses`, one row per response and ``position``, counted from 1. Times stay local."""
+    # For a bare column Spark would add a filter on its size, push that below the parse, and so repeat the parse.
+    hours = F.posexplode(F.coalesce("hours", F.array())).alias("index", "hour")
+    return parsed.select("response_id", "airport_iata", hours).select(
+        "response_id",
+        (F.col("index") + 1).alias("position"),
+        "airport_iata",
+        F.col("hour.time").alias("observation_datetime"),
+        F.col("hour.time").cast("date").alias("obs_date"),
+        F.hour("hour.time").alias("obs_hour"),
+        *(f"hour.{name}" for name in READINGS),
+    )
+
+
+def response_failures(parsed: DataFrame) -> DataFrame:
+    """The responses that :func:`parse_responses` could not use, with what was asked for and the ``failure``.
 
     That is ``bad_json`` for anything but a complete JSON object, ``no_hourly`` for an object without data
     (with the archive's own ``reason``, or ``?``), and ``bad_hourly`` for data that is malformed.
     """
-    outline = F.col("outline")
+    outline = _body_in("outline")
     failure = (
-        F.when(outline["complete"].isNull() | outline["body"].isNull(), "bad_json")
-        .when(outline["body"]["hourly"].isNull(), "no_hourly")
+        F.when(~_is_complete("outline").eqNullSafe(True), "bad_json")
+        .when(outline["hourly"].isNull(), "no_hourly")
         .otherwise("bad_hourly")
     )
-    stated = outline["body"]["reason"]
+    stated = outline["reason"]
     reason = F.when(F.schema_of_variant(stated) == "STRING", stated.cast("string")).otherwise("?")
     # A filter would be pushed below the parse and repeat it for each of its conditions; a generator isn't.
-    body_if_failed = F.explode(F.when(~_is_usable(), F.array("body")))
     failures = (
-        _with_parsed_body(responses)
-        .withColumn("body", body_if_failed)
+        parsed.withColumn("body", F.explode(F.array_compact(F.array("failed_body"))))
         .withColumn("outline", _parse_body("hourly: string, reason: variant"))
-        .select(
-            "response_id",
-            "airport_iata",
-            "start_date",
-            "end_date",
-            failure.alias("failure"),
-            F.when(failure == "no_hourly", reason).alias("reason"),
-        )
+        .select(*_REQUEST, failure.alias("failure"), F.when(failure == "no_hourly", reason).alias("reason"))
     )
     return distinct_responses(failures)
 
@@ -82,23 +84,29 @@ def newest_first() -> Column:
     return F.struct(F.bitwise_not("response_id"), "position")
 
 
-def _with_parsed_body(responses: DataFrame) -> DataFrame:
-    return responses.withColumn("parsed", _parse_body(f"hourly: struct<{_ARRAYS}>"))
-
-
 def _parse_body(fields: str) -> Column:
-    """Parse the body inside an envelope whose last field shows that nothing followed the body's end.
+    """Parse the body as the first item of a list, whose second item is a seal: a hash of the body.
 
-    On its own, Spark's parser ignores whatever comes after the first complete value.
+    On its own, Spark's parser ignores whatever comes after the first complete value. Here such text breaks the
+    list or lengthens it, and it cannot close the list early because it cannot contain its own hash.
     """
-    envelope = F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}'))
-    return F.from_json(envelope, f"body struct<{fields}>, complete boolean, unfit string", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"items":['), "body", F.lit(',{"seal":'), _seal(), F.lit("}]}"))
+    return F.from_json(envelope, f"items array<struct<{fields}, seal: string>>, unfit string", _STRICT_JSON)
 
 
-def _is_usable() -> Column:
-    parsed = F.col("parsed")
-    hourly = parsed["body"]["hourly"]
-    usable = parsed["complete"] & parsed["unfit"].isNull() & F.forall(hourly["time"], F.isnotnull)
-    for name in READINGS:
-        usable &= hourly[name].isNull() | (F.size(hourly[name]) == F.size(hourly["time"]))
-    return usable.eqNullSafe(True)
+def _seal() -> Column:
+    return F.xxhash64("body").cast("string")
+
+
+def _body_in(envelope: str) -> Column:
+    return F.get(f"{envelope}.items", 0)
+
+
+def _is_complete(envelope: str) -> Column:
+    items = F.col(f"{envelope}.items")
+    is_sealed = (F.size(items) == 2) & (F.get(items, 1)["seal"] == _seal())
+    return is_sealed & _body_in(envelope).isNotNull() & F.isnull(f"{envelope}.unfit")
+
+
+def _parse_time(text: Column) -> Column:
+    return F.when(text.rlike(_TIME), text.try_cast("timestamp_ntz"))

@@ -1,5 +1,6 @@
 """What the weather and profiling jobs write besides the table that they return."""
 
+import json
 from datetime import date
 
 from flightmart.plans import queries as jobs
@@ -13,6 +14,7 @@ from flightmart.sources.table import Table
 from flightmart.sql_definitions import sql_for
 from flightmart.weather import queries as weather
 from flightmart.weather.hourly import changes_since_file, create_weather_table, upsert_responses
+from flightmart.weather.responses import flatten_weather, parse_responses, response_failures
 from tests.builders import DAY, frame, hourly_body, response, rows_of, weather_hour
 from tests.sql_check import assert_matches_sql
 
@@ -59,3 +61,21 @@ def test_the_latest_response_wins_whole_in_any_order_and_other_months_stay_untou
         (august, 9, 21.5, "kept"),
     ]
     assert table.current().folders["2022-08"] == august_folder
+
+
+def test_only_one_complete_object_with_strict_times_is_used(spark):
+    # The malformed bodies are made up for the test.
+    good = json.dumps(hourly_body(["2022-07-05T09:00"]))
+    trailers = [',"x":1', ',"complete":true} junk', ",{}", ',{"seal":1}]} junk', "]", "}", good]
+    not_objects = [*(good + text for text in trailers), '{"error":true},"x":1', f"[{good}]", "null", "5", '""', "", None]
+    times = ["2022-07-05t09:00", "+12022-07-05T09:00", "2022-07-05T24:00", "2022-02-30T09:00", "2022-07-05T09:00\n"]
+    cases = [
+        *((body, None) for body in (good, f" {good}\n", good[:-1] + ',"seal":[],"unfit":1,"items":2}')),
+        *((body, "bad_json") for body in not_objects),
+        *((hourly_body([time]), "bad_hourly") for time in times),
+        ("{}", "no_hourly"),
+    ]
+    parsed = parse_responses(frame(spark, WEATHER_RESPONSES, [response(n, body) for n, (body, _) in enumerate(cases)]))
+    assert rows_of(flatten_weather(parsed), "response_id") == [(0,), (1,), (2,)]
+    failures = [(number, failure) for number, (_, failure) in enumerate(cases) if failure]
+    assert rows_of(response_failures(parsed), "response_id", "failure") == failures
