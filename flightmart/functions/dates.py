@@ -30,6 +30,8 @@ def parse_flight_date(text: Column | str, formats: Sequence[str] = DATE_FORMATS)
     One regular expression rewrites every format as year-month-day. Trying Spark's date parsers in turn
     would cost a JVM exception for each row that is written in a later format.
     """
+    if not formats or any(sorted(part[0] for part in _DATE_FIELD.findall(layout)) != [*"Mdy"] for layout in formats):
+        raise ValueError(f"each date format needs yyyy, M or MM, and d or dd, once each: {list(formats)}")
     fields = [field[0] for layout in formats for field in _DATE_FIELD.findall(layout)]
     any_format = _DATE_FIELD.sub(lambda field: f"({_DIGITS[field[0]]})", "|".join(map(re.escape, formats)))
     # The groups of the formats that didn't match are empty, so text in no format becomes "--".

@@ -22,6 +22,7 @@ def number_rows(
     *,
     within: Sequence[str] = (),
     sizes: DataFrame | None = None,
+    region: Column | None = None,
 ) -> DataFrame:
     """Number the rows without gaps, sorted by the ``chunks`` columns and then by ``order_by``.
 
@@ -32,11 +33,17 @@ def number_rows(
         chunks: non-null columns, coarsest first, that cut the sort order into pieces a task can sort.
         within: non-null columns for each value of which the numbering starts again.
         sizes: the result of :func:`chunk_sizes`, if the caller has it cheaper than by reading ``df`` again.
+        region: an expression over the chunks that rises with them and gathers a bounded number of them. Sizes
+            are then summed by region instead of by the leading columns, which may have any number of chunks.
     """
     keys = [*within, *chunks]
     # The sizes are used once per level. With equal filters on all uses, Spark computes them only once.
     sizes = (chunk_sizes(df, keys) if sizes is None else sizes).where(all_present(*keys))
-    offsets = _rows_before(sizes, chunks, within)
+    if region is None:
+        offsets = _rows_before(sizes, chunks, within)
+    else:
+        placed = sizes.withColumns({"_region": region, "_chunk": F.struct(*chunks)})
+        offsets = _rows_before(placed, ["_region", "_chunk"], within).select(*within, "_chunk.*", "_before")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(order_by))
     return (
         df.withColumn("_place", place)

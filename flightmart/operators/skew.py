@@ -7,6 +7,7 @@ SAMPLE_FRACTION = 0.01
 # A key is hot when it holds at least one part in this many of the rows, so no more keys than this can be.
 MAX_HOT_KEYS = 50
 MIN_HOT_ROWS = 10_000
+DRAWS_PER_GROUP = 8
 
 
 def hot_keys(df: DataFrame, key: Column) -> list:
@@ -14,10 +15,18 @@ def hot_keys(df: DataFrame, key: Column) -> list:
 
     They only steer how a join is spread over tasks. Its result is the same whichever keys are named.
     """
-    counts = df.sample(SAMPLE_FRACTION, seed=0).select(key.alias("key")).rollup("key").count()
-    largest = dict(counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-    threshold = max(largest.pop(None, 0) / MAX_HOT_KEYS, MIN_HOT_ROWS * SAMPLE_FRACTION)
-    return sorted(value for value, rows in largest.items() if rows >= threshold)
+    sample = df.sample(SAMPLE_FRACTION, seed=0)
+    return _heaviest(sample.select(key.alias("key"), F.lit(1 / SAMPLE_FRACTION).alias("rows")))
+
+
+def draw_keys(key: Column | str, row_id: str) -> Column:
+    """Aggregate: the keys of a few random rows of the group, so that a pass that counts groups can sample too."""
+    return F.array(*(F.min_by(key, F.hash(row_id, F.lit(draw))) for draw in range(DRAWS_PER_GROUP)))
+
+
+def hot_keys_among(groups: DataFrame, draws: str, size: str) -> list:
+    """:func:`hot_keys` from the :func:`draw_keys` and the size of many small groups, with no scan of the rows."""
+    return _heaviest(groups.select(F.explode(draws).alias("key"), (F.col(size) / DRAWS_PER_GROUP).alias("rows")))
 
 
 def salted_join(
@@ -35,3 +44,11 @@ def salted_join(
         .join(right.withColumn("_copy", F.explode(every_salt)), on & F.expr("_salt = _copy"), how)
         .drop("_salt", "_copy")
     )
+
+
+def _heaviest(sample: DataFrame) -> list:
+    """The hot keys of a sample in which each ``key`` stands for so many ``rows``."""
+    totals = sample.rollup("key").agg(F.sum("rows").alias("rows"))
+    largest = dict(totals.orderBy(F.desc("rows")).take(MAX_HOT_KEYS + 1))
+    threshold = max(largest.pop(None, 0) / MAX_HOT_KEYS, MIN_HOT_ROWS)
+    return sorted(value for value, rows in largest.items() if rows >= threshold)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from flightmart.concurrency import run_together
 from flightmart.functions.airports import COUNTRIES
+from flightmart.functions.dates import DATE_FORMATS
 from flightmart.quality.batches import airport_warnings
+from flightmart.quality.constraints import replace_if_valid
 from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_DATE, DIM_WEATHER, TableSpec
 from flightmart.sources.scratch import Scratch
@@ -21,18 +23,23 @@ from flightmart.warehouse.store import Warehouse
 _WORRYING_AIRPORTS = "without_zone > 0 or duplicate_rows > 0 or bad_state > 0 or not coverage_ok"
 
 
+class DimensionRefusedError(ValueError):
+    """A dimension would break its constraints, and was left as it is."""
+
+
 @dataclass(frozen=True)
 class DimensionLoader:
     """Each method commits one dimension all at once, and returns its rows with what happened to each.
 
     With ``keep_stored`` the batch's members are merged into the stored ones, which older facts still need.
-    Without it they replace them.
+    Without it they replace them. With ``check_constraints`` a dimension that breaks one is reported and refused.
     """
 
     warehouse: Warehouse
     census: Census
     scratch: Scratch
     keep_stored: bool = True
+    check_constraints: bool = False
 
     def load_airlines(self, directory: DataFrame) -> DataFrame:
         """Write the airlines, and report the carriers that are left out."""
@@ -56,11 +63,11 @@ class DimensionLoader:
         }
         return self._commit(DIM_AIRPORT, merge_airports(self._stored(DIM_AIRPORT), incoming), reports)
 
-    def load_dates(self, holidays: DataFrame | None = None) -> DataFrame:
+    def load_dates(self, holidays: DataFrame | None = None, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
         """Write the dates, and report the values that are none."""
         census = self.census._replace(dates=self.scratch.keep(self.census.dates))
-        members = extend_dates(self._stored(DIM_DATE), build_dim_date(dates_seen(census), holidays))
-        return self._commit(DIM_DATE, members, {"unreadable_dates": unreadable_dates(census)})
+        members = extend_dates(self._stored(DIM_DATE), build_dim_date(dates_seen(census, formats), holidays))
+        return self._commit(DIM_DATE, members, {"unreadable_dates": unreadable_dates(census, formats)})
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         table = self.warehouse.tables[spec.name]
@@ -70,11 +77,21 @@ class DimensionLoader:
     def _commit(self, spec: TableSpec, members: DataFrame, reports: Mapping[str, DataFrame]) -> DataFrame:
         run_together(
             self.warehouse.spark,
-            lambda: self.warehouse.tables[spec.name].replace(members),
+            lambda: self._replace(spec, members),
             lambda: self.warehouse.reports.publish(reports),
         )
         return members
 
+    def _replace(self, spec: TableSpec, members: DataFrame) -> None:
+        table = self.warehouse.tables[spec.name]
+        if not self.check_constraints:
+            table.replace(members)
+            return
+        broken = replace_if_valid(table, members, spec).where("violations > 0")
+        if names := [row.constraint_name for row in broken.collect()]:
+            self.warehouse.reports.publish({f"refused_{spec.name}": broken})
+            raise DimensionRefusedError(f"{spec.name} breaks {', '.join(names)}")
+
 
 def load_dim_weather(warehouse: Warehouse) -> None:
     """Write the fixed weather categories."""

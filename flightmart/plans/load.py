@@ -2,14 +2,17 @@
 
 A load takes the delivered files that the ledger doesn't list as loaded, and
 
-1. withdraws the facts that a stopped load left behind for these files;
+1. withdraws the facts that a stopped load left behind;
 2. merges their airlines, airports and dates into the dimensions;
 3. validates every line, and decides for each file whether it loads;
 4. commits the facts of the good files, one partition per file, with ids that continue the stored ones;
 5. records the outcomes in the ledger.
 
-The ledger comes last, so a load that dies at any point is repaired by running it again. All files go through each
-step together; only their names are ever collected.
+The ledger comes last, and readers don't see a file's facts before it, so a load that dies at any point is repaired
+by running it again. All files go through each step together; only their names and counts are ever collected.
+
+Flights are scanned four times, each time for other columns: to list the files, to feed the dimensions, to validate
+and count the lines, and to build the facts.
 """
 
 import logging
@@ -17,6 +20,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +28,13 @@ from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
 from flightmart.functions.airports import COUNTRIES
+from flightmart.functions.dates import DATE_FORMATS
 from flightmart.functions.numbers import total
 from flightmart.operators.rows import distinct_values, literal_table
+from flightmart.operators.skew import draw_keys, hot_keys_among
 from flightmart.plans.dimensions import DimensionLoader, load_dim_weather
 from flightmart.plans.inputs import Lookups, SourceFiles, read_lookups
+from flightmart.plans.quarantine import quarantine_rejected
 from flightmart.quality.batches import fact_warnings, unknown_airport_codes
 from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.quality.violations import VIOLATIONS, inspect_lines, list_violations, overflowing_hours
@@ -40,7 +47,7 @@ from flightmart.warehouse.dates import dates_seen
 from flightmart.warehouse.facts import accepted_flights, assign_flight_ids, clean_flights, departure_weather, line_block
 from flightmart.warehouse.ledger import ERROR, SUCCESS, delivered_files, not_yet_loaded, record_outcomes
 from flightmart.warehouse.store import Warehouse
-from flightmart.weather.matching import busy_hours, join_weather
+from flightmart.weather.matching import join_weather
 
 log = logging.getLogger(__name__)
 
@@ -60,12 +67,18 @@ class LoadOptions:
         now: the time to record in the ledger; by default the time at which it is written.
         countries: the countries whose airports belong in the warehouse.
         targets: the thresholds for warnings.
+        date_formats: the numeric formats of flight dates, such as ``dd.MM.yyyy``; the first that fits is used.
+        check_dimensions: whether a dimension that breaks its constraints stops the load before any fact is written.
+        quarantine: whether flights with an unknown airport are kept for a later replay.
     """
 
     stop_at_failure: bool = True
     now: datetime | None = None
     countries: Sequence[str] = COUNTRIES
     targets: Targets = DEFAULT_TARGETS
+    date_formats: Sequence[str] = DATE_FORMATS
+    check_dimensions: bool = False
+    quarantine: bool = False
 
 
 DEFAULT_OPTIONS = LoadOptions()
@@ -111,7 +124,7 @@ def load_records(
 def load_text_files(
     warehouse: Warehouse, folder: str, names: Sequence[str], lookups: Lookups, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadResult:
-    """Load the named CSV files; loaded ones aren't opened. A missing column or a bad number fails a file."""
+    """Load the named CSV files; loaded ones aren't opened. Damage, a missing column or a bad number fails a file."""
     pending = _open_and_find_pending(warehouse, file_table(warehouse.spark, names))
     if not pending:
         return LoadResult()
@@ -133,18 +146,30 @@ def decide_outcomes(pending: Sequence[str], faulty: Collection[str], stop_at_fai
 
 
 class _Weather(NamedTuple):
-    """The departure weather of a batch's days, the hours that don't fit the fact table, and the hot ones."""
+    """The departure weather of a batch's days, and the hours that don't fit the fact table."""
 
     hours: DataFrame
     overflowing: DataFrame
-    busy: list[int]
 
 
-class _Blocks(NamedTuple):
-    """Per block of ``size`` lines: its ``lines``, its ``faulty_lines``, and the ``rows`` that become facts."""
+class _FileCounts(NamedTuple):
+    lines: int = 0
+    faulty_lines: int = 0
+    facts: int = 0
+
+
+class _Validation(NamedTuple):
+    """What the validating scan found.
+
+    Attributes:
+        counts: per block of ``block_lines``, its sound ``lines``, the ``rows`` that become facts and some of
+            their ``hours``; and a row of its own for each line that has a ``fault``.
+    """
 
-    size: int
+    block_lines: int
     counts: DataFrame
+    files: dict[str, _FileCounts]
+    busy_hours: list[int]
 
 
 @dataclass(frozen=True)
@@ -160,11 +185,11 @@ class _Load:
 
     @cached_property
     def cleaned(self) -> DataFrame:
-        return clean_flights(self.flights)
+        return clean_flights(self.flights, self.options.date_formats)
 
     def run(self, unreadable: Collection[str] = ()) -> LoadResult:
         spark = self.warehouse.spark
-        self.warehouse.facts.drop_partitions(self.pending)
+        self.warehouse.facts.drop_partitions([*self.pending, *self.warehouse.unlogged_files()])
 
         census = take_census(_of_files(self.flights, self.pending), self.scratch)
         _, weather, block_lines, last_id = run_together(
@@ -175,82 +200,92 @@ class _Load:
             self.warehouse.last_flight_id,
         )
 
-        blocks = self._validate(weather, block_lines)
-        faulty = {*unreadable, *distinct_values(blocks.counts.where("faulty_lines > 0"), "source_file")}
+        checked = self._validate(weather, block_lines)
+        faulty = {*unreadable, *(name for name, counts in checked.files.items() if counts.faulty_lines)}
         result = decide_outcomes(self.pending, faulty, self.options.stop_at_failure)
 
         run_together(
             spark,
-            lambda: self._commit_facts(result.loaded, weather, blocks, first_id=last_id + 1),
-            lambda: self._report_faults(result.failed, census, weather),
+            lambda: self._commit_facts(result.loaded, weather, checked, last_id),
+            lambda: self._quarantine(result.loaded),
+            lambda: self._report_faults(result.failed, census, checked),
         )
 
-        outcomes = self._outcomes(result, blocks)
+        outcomes = self._outcomes(result, checked)
         run_together(spark, lambda: self._record(outcomes), lambda: self._report_warnings(result.loaded, outcomes))
         log.info("loaded %d of %d pending files", len(result.loaded), len(self.pending))
         return result
 
     def _refresh_dimensions(self, census: Census) -> None:
-        loader = DimensionLoader(self.warehouse, census, self.scratch)
         lookups, options = self.lookups, self.options
+        loader = DimensionLoader(self.warehouse, census, self.scratch, check_constraints=options.check_dimensions)
         run_together(
             self.warehouse.spark,
             lambda: loader.load_airlines(lookups.airlines),
             lambda: loader.load_airports(lookups.airports, lookups.zones, options.countries, options.targets),
-            lambda: loader.load_dates(lookups.holidays),
+            lambda: loader.load_dates(lookups.holidays, options.date_formats),
             lambda: load_dim_weather(self.warehouse),
         )
 
     def _prepare_weather(self, census: Census) -> _Weather:
-        days = dates_seen(census).select(F.col("flight_date").alias("obs_date"))
+        days = dates_seen(census, self.options.date_formats).select(F.col("flight_date").alias("obs_date"))
         first, last = days.agg(F.min("obs_date").cast("string"), F.max("obs_date").cast("string")).first()
         # The range reaches the scan and skips old weather unread; the join removes the days in between.
         in_range = self.lookups.weather.where(F.col("obs_date").between(first, last))
         hours = self.scratch.keep(departure_weather(in_range.join(days, "obs_date", "left_semi")))
-        busy = busy_hours(_of_files(self.cleaned, self.pending))
-        return _Weather(hours, self.scratch.keep(overflowing_hours(hours)), busy)
+        return _Weather(hours, self.scratch.keep(overflowing_hours(hours)))
 
-    def _inspect(self, names: Sequence[str], weather: _Weather) -> DataFrame:
+    def _validate(self, weather: _Weather, block_lines: int) -> _Validation:
         airlines, airports = self.warehouse.airlines.read(), self.warehouse.airports.read()
-        return inspect_lines(_of_files(self.cleaned, names), airlines, airports, weather.overflowing)
-
-    def _validate(self, weather: _Weather, block_lines: int) -> _Blocks:
-        counts = (
-            self._inspect(self.pending, weather)
-            .groupBy("source_file", line_block(block_lines))
+        fault = F.when(F.greatest(*VIOLATIONS), F.col("line_no")).alias("fault")
+        counts = self.scratch.keep(
+            inspect_lines(_of_files(self.cleaned, self.pending), airlines, airports, weather.overflowing)
+            .groupBy("source_file", line_block(block_lines), fault, *VIOLATIONS)
             .agg(
                 F.count("*").alias("lines"),
-                F.count_if(F.greatest(*VIOLATIONS)).alias("faulty_lines"),
                 F.count_if(~F.col("rejected")).alias("rows"),
+                draw_keys("hour", "line_no").alias("hours"),
             )
         )
-        return _Blocks(block_lines, self.scratch.keep(counts))
+        totals, busy = run_together(
+            self.warehouse.spark,
+            counts.groupBy("source_file").agg(F.sum("lines"), F.count("fault"), F.sum("rows")).collect,
+            lambda: hot_keys_among(counts, "hours", "rows"),
+        )
+        files = dict.fromkeys(self.pending, _FileCounts()) | {name: _FileCounts(*own) for name, *own in totals}
+        return _Validation(block_lines, counts, files, busy)
 
-    def _commit_facts(self, names: Sequence[str], weather: _Weather, blocks: _Blocks, first_id: int) -> None:
-        if not names:
+    def _commit_facts(self, loaded: Sequence[str], weather: _Weather, checked: _Validation, last_id: int) -> None:
+        sizes = {name: checked.files[name].facts for name in loaded if checked.files[name].facts}
+        if not (names := list(sizes)):
             return
         accepted = accepted_flights(_of_files(self.cleaned, names), self.warehouse.airports.read())
-        enriched = join_weather(accepted, weather.hours, busy=weather.busy)
-        facts = assign_flight_ids(enriched, line_block(blocks.size), _of_files(blocks.counts, names), first_id)
-        self.warehouse.facts.replace_partitions(facts, rebalance=False)
-
-    def _outcomes(self, result: LoadResult, blocks: _Blocks) -> DataFrame:
-        counts = blocks.counts.groupBy(F.col("source_file").alias("file_name")).agg(
-            F.sum("lines").alias("line_count"), F.sum("rows").alias("records_loaded")
-        )
-        statuses = [(name, SUCCESS) for name in result.loaded] + [(name, ERROR) for name in result.failed]
-        tried = literal_table(self.warehouse.spark, statuses, {"file_name": "string", "status": "string"})
-        return tried.join(counts, "file_name", "left").fillna(0)
+        enriched = join_weather(accepted, weather.hours, busy=checked.busy_hours)
+        blocks = _of_files(checked.counts, names)
+        facts = assign_flight_ids(enriched, line_block(checked.block_lines), blocks, last_id + 1)
+        self.warehouse.commit_load(facts, {name: last_id + end for name, end in zip(names, accumulate(sizes.values()))})
+
+    def _quarantine(self, loaded: Sequence[str]) -> None:
+        if self.options.quarantine:
+            flights = _of_files(self.flights, loaded)
+            quarantine_rejected(self.warehouse, flights, self.pending, self.options.date_formats)
+
+    def _outcomes(self, result: LoadResult, checked: _Validation) -> DataFrame:
+        statuses = dict.fromkeys(result.loaded, SUCCESS) | dict.fromkeys(result.failed, ERROR)
+        rows = [(name, statuses[name], own.lines, own.facts) for name, own in checked.files.items() if name in statuses]
+        columns = {"file_name": "string", "status": "string", "line_count": "bigint", "records_loaded": "bigint"}
+        return literal_table(self.warehouse.spark, rows, columns)
 
     def _record(self, outcomes: DataFrame) -> None:
         ledger = self.warehouse.ledger
         ledger.replace(record_outcomes(ledger.read(), outcomes, self.options.now or datetime.now()))
 
-    def _report_faults(self, failed: Sequence[str], census: Census, weather: _Weather) -> None:
+    def _report_faults(self, failed: Sequence[str], census: Census, checked: _Validation) -> None:
+        faulty_lines = _of_files(checked.counts, failed).withColumnRenamed("fault", "line_no")
         self.warehouse.reports.publish(
             {
                 "unknown_airport_codes": unknown_airport_codes(census.routes, self.warehouse.airports.read()),
-                "violations": list_violations(self._inspect(failed, weather)),
+                "violations": list_violations(faulty_lines),
             }
         )
         for name in failed:

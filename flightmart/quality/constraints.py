@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import total
 from flightmart.functions.text import stored_length
-from flightmart.operators.rows import flag_unmatched, literal_table, without_nan
+from flightmart.operators.rows import duplicate_keys, flag_unmatched, literal_table, without_nan
 from flightmart.schemas import TableSpec
 from flightmart.sources.table import Table
 
@@ -23,7 +23,9 @@ _REPORT_COLUMNS = {
 def count_violations(
     df: DataFrame, spec: TableSpec, dimensions: Mapping[str, DataFrame] | None = None
 ) -> dict[str, int]:
-    """For each constraint on the columns that ``df`` has, the number of rows that break it, from one scan.
+    """For each constraint on the columns that ``df`` has, the number of rows that break it.
+
+    Only the key is shuffled, in a scan of its own.
 
     Args:
         dimensions: the tables, by name, against which foreign keys are checked. A null key is allowed.
@@ -35,11 +37,9 @@ def count_violations(
             flag = f"{column}_unmatched"
             rows = flag_unmatched(rows, column, dimensions[dimension.name], dimension.key, flag)
             offends[f"{column}_foreign_key"] = F.isnotnull(column) & F.col(flag)
-    per_key = rows.groupBy(spec.key).agg(
-        F.when(F.count(spec.key) > 1, F.count(spec.key)).alias("key_unique"),
-        *(F.count_if(condition).alias(name) for name, condition in offends.items()),
-    )
-    return per_key.agg(*(total(name).alias(name) for name in ("key_unique", *offends))).first().asDict()
+    repeated = duplicate_keys(df.where(F.isnotnull(spec.key)), [spec.key]).agg(total("copies")).scalar()
+    counts = rows.agg(*(F.count_if(condition).alias(name) for name, condition in offends.items()))
+    return counts.select(repeated.alias("key_unique"), "*").first().asDict()
 
 
 def check_constraints(

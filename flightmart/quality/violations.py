@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.operators.rows import flag_unmatched
 from flightmart.schemas import HOUR_KEY
 from flightmart.warehouse.facts import flag_unknown_airports
-from flightmart.weather.matching import join_weather
+from flightmart.weather.matching import hour_fingerprint, join_weather
 
 VIOLATIONS = ("bad_date", "unknown_airline", "long_cancellation_code", "weather_overflow")
 
@@ -17,7 +17,7 @@ def overflowing_hours(hours: DataFrame) -> DataFrame:
 
 
 def inspect_lines(cleaned: DataFrame, airlines: DataFrame, airports: DataFrame, overflowing: DataFrame) -> DataFrame:
-    """Each line with a flag for being ``rejected`` and one for each of the :data:`VIOLATIONS`.
+    """Each line with its ``hour``, a flag for being ``rejected`` and one for each of the :data:`VIOLATIONS`.
 
     A bad date counts on any line, the other faults only on lines that would be stored.
     """
@@ -27,6 +27,7 @@ def inspect_lines(cleaned: DataFrame, airlines: DataFrame, airports: DataFrame,
     return join_weather(lines, overflowing).select(
         "source_file",
         "line_no",
+        hour_fingerprint().alias("hour"),
         "rejected",
         F.isnull("flight_date").alias("bad_date"),
         (stored & F.isnotnull("airline_code") & F.col("airline_unknown")).alias("unknown_airline"),

@@ -1,9 +1,11 @@
 """The date dimension: the days that have flights, with calendar attributes and holidays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import CALENDAR_ATTRIBUTES, parse_flight_date
+from flightmart.functions.dates import CALENDAR_ATTRIBUTES, DATE_FORMATS, parse_flight_date
 from flightmart.functions.holidays import day_signature, occurrences
 from flightmart.operators.rows import flag_unmatched, literal_table
 from flightmart.warehouse.census import Census
@@ -11,14 +13,14 @@ from flightmart.warehouse.census import Census
 _OCCURRENCE_COLUMNS = {"signature": "int", "holiday_name": "string", "observed": "boolean", "since": "int"}
 
 
-def dates_seen(census: Census) -> DataFrame:
+def dates_seen(census: Census, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """The census of dates with each one's ``flight_date``, which is null where it is unreadable."""
-    return census.dates.withColumn("flight_date", parse_flight_date("fl_date"))
+    return census.dates.withColumn("flight_date", parse_flight_date("fl_date", formats))
 
 
-def unreadable_dates(census: Census) -> DataFrame:
+def unreadable_dates(census: Census, formats: Sequence[str] = DATE_FORMATS) -> DataFrame:
     """Per file, each value that is missing or no date, with its number of lines and the first of them."""
-    return dates_seen(census).where("flight_date is null").drop("flight_date")
+    return dates_seen(census, formats).where("flight_date is null").drop("flight_date")
 
 
 def build_dim_date(dates: DataFrame, holidays: DataFrame | None = None) -> DataFrame:

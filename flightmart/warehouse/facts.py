@@ -1,9 +1,11 @@
 """The fact table: one row per flight between two known airports, with the weather at its departure."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.functions.dates import parse_flight_date
+from flightmart.functions.dates import DATE_FORMATS, parse_flight_date
 from flightmart.functions.flights import (
     as_flag,
     cancellation_reason,
@@ -13,11 +15,14 @@ from flightmart.functions.flights import (
     time_block,
 )
 from flightmart.functions.text import normalize_code, strip
-from flightmart.operators.numbering import chunk_sizes, number_rows
+from flightmart.functions.weather import weather_category_id
+from flightmart.operators.numbering import number_rows
 from flightmart.operators.rows import flag_unmatched, named, without_nan
+from flightmart.operators.skew import draw_keys, hot_keys_among
 from flightmart.schemas import DELAY_CAUSES, FACT_FLIGHTS, HOUR_KEY
-from flightmart.weather.hourly import classify_hours
-from flightmart.weather.matching import busy_hours, join_weather
+from flightmart.sources.scratch import Scratch
+from flightmart.weather.hourly import first_hours
+from flightmart.weather.matching import busy_hours, hour_fingerprint, join_weather
 
 # The fact's weather measures and the readings that they come from.
 WEATHER_MEASURES = {
@@ -28,10 +33,14 @@ WEATHER_MEASURES = {
 # Facts are numbered, and written, in blocks of consecutive lines, so that no task handles a whole file.
 BLOCK_KEY = ("source_file", "block")
 BLOCK_LINES = 2**16
+# Line numbers with wide gaps make as many blocks as lines, so block sizes are summed in regions of this many.
+REGION_BLOCKS = 2**18
 
 
-def clean_flights(flights: DataFrame) -> DataFrame:
-    """Normalise raw flight records and derive the fact's own columns. No row is dropped."""
+def clean_flights(
+    flights: DataFrame, date_formats: Sequence[str] = DATE_FORMATS, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Normalise raw flight records, derive the fact's own columns and ``carry`` raw ones. No row is dropped."""
     hour = departure_hour("crs_dep_time")
     cancelled = as_flag(F.col("cancelled"))
     return without_nan(flights).select(
@@ -40,7 +49,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         normalize_code("op_unique_carrier").alias("airline_code"),
         normalize_code("origin").alias("origin_airport_code"),
         normalize_code("dest").alias("dest_airport_code"),
-        parse_flight_date("fl_date").alias("flight_date"),
+        parse_flight_date("fl_date", date_formats).alias("flight_date"),
         "arr_delay",
         "dep_delay",
         *(F.coalesce(cause, F.lit(0.0)).alias(cause) for cause in DELAY_CAUSES),
@@ -57,6 +66,7 @@ def clean_flights(flights: DataFrame) -> DataFrame:
         cancellation_reason(F.col("cancellation_code")).alias("cancellation_reason"),
         as_flag(F.col("diverted")).alias("diverted"),
         is_delayed(cancelled, F.col("arr_delay")).alias("is_delayed"),
+        *carry,
     )
 
 
@@ -73,16 +83,20 @@ def accepted_flights(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def departure_weather(weather: DataFrame) -> DataFrame:
-    """One row per airport and hour with the fact's weather columns.
+    """The first row per airport and hour of a weather file, as :func:`fact_weather`."""
+    return fact_weather(first_hours(weather))
+
+
+def fact_weather(hours: DataFrame) -> DataFrame:
+    """Hours with the fact's weather columns in place of their readings.
 
     A reading that is too large for its column is null, and ``overflows`` marks the hour.
     """
     types = FACT_FLIGHTS.columns
     measures = {name: F.col(reading).try_cast(types[name]) for name, reading in WEATHER_MEASURES.items()}
     lost = [F.isnotnull(reading) & measures[name].isNull() for name, reading in WEATHER_MEASURES.items()]
-    return classify_hours(weather).select(
-        *HOUR_KEY, "weather_category_id", *named(measures), F.greatest(*lost).alias("overflows")
-    )
+    category_id = weather_category_id(F.col("weathercode")).alias("weather_category_id")
+    return hours.select(*HOUR_KEY, category_id, *named(measures), F.greatest(*lost).alias("overflows"))
 
 
 def enrich_flights(cleaned: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
@@ -97,11 +111,19 @@ def line_block(block_lines: int = BLOCK_LINES) -> Column:
 
 def assign_flight_ids(facts: DataFrame, block: Column, block_sizes: DataFrame, first_id: int = 1) -> DataFrame:
     """Number facts without gaps by file name and then by line, given their ``rows`` per :data:`BLOCK_KEY`."""
-    numbered = number_rows(facts.select("*", block), "flight_id", BLOCK_KEY, "line_no", first_id, sizes=block_sizes)
+    region = F.struct("source_file", F.floor(F.col("block") / REGION_BLOCKS))
+    numbered = number_rows(
+        facts.select("*", block), "flight_id", BLOCK_KEY, "line_no", first_id, sizes=block_sizes, region=region
+    )
     return numbered.select(*FACT_FLIGHTS.columns, "line_no")
 
 
-def build_fact_flights(cleaned: DataFrame, airports: DataFrame, hours: DataFrame) -> DataFrame:
-    """The facts of cleaned flights, numbered from 1. Weather adds no row, so blocks are counted without it."""
-    block_sizes = chunk_sizes(accepted_flights(cleaned, airports).select("source_file", line_block()), BLOCK_KEY)
-    return assign_flight_ids(enrich_flights(cleaned, airports, hours), line_block(), block_sizes)
+def build_fact_flights(
+    cleaned: DataFrame, airports: DataFrame, hours: DataFrame, scratch: Scratch, first_id: int = 1
+) -> DataFrame:
+    """The numbered facts of cleaned flights. One narrow pass beforehand counts the blocks and finds hot hours."""
+    accepted = accepted_flights(cleaned, airports)
+    figures = F.count("*").alias("rows"), draw_keys(hour_fingerprint(), "line_no").alias("hours")
+    blocks = scratch.keep(accepted.groupBy("source_file", line_block()).agg(*figures))
+    enriched = join_weather(accepted, hours, busy=hot_keys_among(blocks, "hours", "rows"))
+    return assign_flight_ids(enriched, line_block(), blocks, first_id)

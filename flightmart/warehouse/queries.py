@@ -9,6 +9,7 @@ from flightmart.functions.flights import delayed_pct
 from flightmart.operators.geo import assign_timezone
 from flightmart.schemas import FACT_FLIGHTS
 from flightmart.sources.dataset import read_table, read_tables
+from flightmart.sources.scratch import Scratch
 from flightmart.warehouse import facts, ledger
 from flightmart.warehouse.airlines import build_dim_airline, listed_airlines
 from flightmart.warehouse.airports import airports_seen, usable_airports
@@ -27,7 +28,8 @@ def fact_flights_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the facts of all raw flights between known airports, unvalidated, and read them back."""
     table = Warehouse(spark).facts
     table.create(FACT_FLIGHTS.columns, FACT_FLIGHTS.partition_by)
-    table.replace_partitions(facts.build_fact_flights(*_fact_inputs(spark, data_dir)), rebalance=False)
+    with Scratch(spark) as scratch:
+        table.replace_partitions(facts.build_fact_flights(*_fact_inputs(spark, data_dir), scratch), rebalance=False)
     return table.read()
 
 

@@ -50,7 +50,8 @@ ROLES = (
     _single_role("weather", "weather_category_id"),
 )
 # The time of day has no dimension table; the fact carries it.
-ATTRIBUTES = (*(name for role in ROLES for name in role.attributes), "dep_hour", "time_block")
+TIME_OF_DAY = ("dep_hour", "time_block")
+ATTRIBUTES = (*(name for role in ROLES for name in role.attributes), *TIME_OF_DAY)
 
 
 def build_dim_weather(spark: SparkSession) -> DataFrame:
@@ -117,6 +118,8 @@ class Star:
         in_use = {*attributes, *where}
         if strangers := in_use.difference(ATTRIBUTES):
             raise ValueError(f"unknown attributes {sorted(strangers)}; choose from {', '.join(ATTRIBUTES)}")
+        if absent := in_use.intersection(TIME_OF_DAY).difference(self.facts.columns):
+            raise ValueError(f"this cube was processed without {sorted(absent)}")
         rows, found = self.facts, {name: _Attribute(F.col(name)) for name in in_use}
         for role in ROLES:
             if wanted := [name for name in role.attributes if name in in_use]:

@@ -1,9 +1,15 @@
-"""A warehouse on storage: six committed tables, aggregates made from them, and the jobs' reports."""
+"""A warehouse on storage: six committed tables, aggregates made from them, and the jobs' reports.
+
+The fact table's commits carry two notes. ``last_ids`` holds each file's highest id, so that a load need not look
+for it. ``last_load`` names the files of the latest load, which stay hidden until the ledger lists them as loaded.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.rows import union_all
+from flightmart.operators.rows import distinct_values, union_all
 from flightmart.schemas import (
     DIM_AIRLINE,
     DIM_AIRPORT,
@@ -15,9 +21,10 @@ from flightmart.schemas import (
 )
 from flightmart.sources.dataset import table_path
 from flightmart.sources.reports import Reports
-from flightmart.sources.scratch import new_location
-from flightmart.sources.table import Table
+from flightmart.sources.scratch import Scratch, new_location
+from flightmart.sources.table import Commit, Table
 from flightmart.warehouse.dates import build_dim_date
+from flightmart.warehouse.ledger import SUCCESS
 from flightmart.warehouse.star import Star
 
 STORED_TABLES = {
@@ -41,6 +48,7 @@ class Warehouse:
         self.weather = self.tables[DIM_WEATHER.name]
         self.facts = self.tables[FACT_FLIGHTS.name]
         self.ledger = self.tables[LOAD_LOG.name]
+        self.quarantine = Table(spark, f"{self.path}/quarantine")
         self.cube = Table(spark, f"{self.path}/cube")
         self.daily_summary = Table(spark, f"{self.path}/daily_summary")
         self.reports = Reports(spark, f"{self.path}/reports")
@@ -64,28 +72,59 @@ class Warehouse:
         return self
 
     def restore_dates(self) -> None:
-        """Rebuild the date dimension from the facts, as an adopted warehouse comes without one."""
+        """Rebuild the date dimension, which an adopted warehouse lacks, and note the files' ids in the same scan."""
         self.dates.create(DIM_DATE.columns)
-        self.dates.replace(build_dim_date(self.facts.read()))
+        with Scratch(self.spark) as scratch:
+            per_day = self.facts.read().groupBy("source_file", "flight_date")
+            days = scratch.keep(per_day.agg(F.max("flight_id").alias("flight_id")))
+            self.dates.replace(build_dim_date(days))
+            self.facts.note(last_ids=last_ids_of(days), adopted_files_noted=True)
+
+    def commit_load(self, facts: DataFrame, last_ids: Mapping[str, int]) -> None:
+        """Store the facts of some files, given each file's highest id. The ledger must list them next."""
+        self.facts.replace_partitions(
+            facts, rebalance=False, last_ids={**self.last_ids(), **last_ids}, last_load=sorted(last_ids)
+        )
+
+    def unlogged_files(self, commit: Commit | None = None) -> list[str]:
+        """The files whose facts a load has stored without, or without yet, logging them as loaded."""
+        commit = commit or self.facts.current()
+        if not (names := sorted(commit.written().keys() & commit.notes.get("last_load", ()))):
+            return []
+        logged = self.ledger.read().where(F.col("file_name").isin(names) & (F.col("status") == SUCCESS))
+        return sorted(set(names).difference(distinct_values(logged, "file_name")))
+
+    def visible_commit(self) -> Commit:
+        """The fact table as readers see it: without the :meth:`unlogged_files`. Adopted facts always count."""
+        commit = self.facts.current()
+        return commit.without(self.unlogged_files(commit))
 
     def star(self) -> Star:
-        """The facts and dimensions as they are now committed."""
-        tables = (self.facts, self.airlines, self.airports, self.dates, self.weather)
-        return Star(*(table.read() for table in tables))
+        """The facts of the :meth:`visible_commit`, and the dimensions."""
+        facts = self.facts.read(commit=self.visible_commit())
+        return Star(facts, *(table.read() for table in (self.airlines, self.airports, self.dates, self.weather)))
 
-    def last_flight_id(self) -> int:
-        """The highest id in use, or 0.
+    def file_versions(self, commit: Commit) -> dict[str, str]:
+        """For each file with facts in a commit, a short text that changes whenever those facts do."""
+        last_writes = {name: folders[-1].rpartition("/")[0] for name, folders in commit.written().items()}
+        return {name: last_writes.get(name, "adopted") for name in self.last_ids(commit)}
 
-        Ids rise with every file loaded, so only the newest file is read. Adopted facts are scanned until
-        the first file has been added to them.
-        """
-        newest = list(self.facts.current().folders)[-1:]
-        (highest,) = self.facts.read(newest or None).agg(F.max("flight_id")).first()
-        return highest or 0
+    def last_ids(self, commit: Commit | None = None) -> dict[str, int]:
+        """The highest id of each file that has facts. Facts are scanned only if the notes don't cover them."""
+        commit = commit or self.facts.current()
+        noted, written = commit.notes.get("last_ids", {}), commit.written()
+        if written.keys() - noted.keys() or (commit.adopted and not commit.notes.get("adopted_files_noted")):
+            return last_ids_of(self.facts.read(commit=commit))
+        gone = set(commit.withdrawn if commit.adopted else noted) - written.keys()
+        return {name: last for name, last in noted.items() if name not in gone}
+
+    def last_flight_id(self) -> int:
+        """The highest id in use, or 0."""
+        return max(self.last_ids().values(), default=0)
 
     def superseded(self) -> list[str]:
         """The data folders that no table uses any more; see :meth:`Table.superseded`."""
-        tables = (*self.tables.values(), self.cube, self.daily_summary)
+        tables = (*self.tables.values(), self.quarantine, self.cube, self.daily_summary)
         return [folder for table in tables if table.exists() for folder in table.superseded()]
 
     def inventory(self) -> DataFrame:
@@ -99,3 +138,8 @@ class Warehouse:
             )
             for name, rows in contents.items()
         )
+
+
+def last_ids_of(facts: DataFrame) -> dict[str, int]:
+    """The highest ``flight_id`` per ``source_file``."""
+    return dict(facts.groupBy("source_file").agg(F.max("flight_id")).collect())

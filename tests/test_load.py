@@ -1,16 +1,18 @@
 """Loads: what they commit, what they report, and how they recover."""
 
+import gzip
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
-from flightmart.plans.dimensions import DimensionLoader
+from flightmart.plans.dimensions import DimensionLoader, DimensionRefusedError
 from flightmart.plans.load import LoadOptions, LoadResult, decide_outcomes, load_records, load_text_files
-from flightmart.schemas import FLIGHT_FIELDS, FLIGHT_RECORDS
+from flightmart.schemas import AIRLINE_DIRECTORY, FLIGHT_FIELDS, FLIGHT_RECORDS
 from flightmart.sources.scratch import Scratch
 from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.store import Warehouse
-from tests.builders import DAY, flight, flight_csv, frame, lookups, rows_of, weather_hour
+from tests.builders import DAY, airline, flight, flight_csv, frame, lookups, rows_of, weather_hour
 
 LEDGER = ("file_name", "status", "records_loaded")
 DELIVERY = [
@@ -33,7 +35,7 @@ def load(warehouse: Warehouse, flights: list[dict], weather: list[dict] | None =
 
 
 def assert_delivery_is_loaded(warehouse: Warehouse) -> None:
-    assert rows_of(warehouse.facts.read(), "flight_id", "source_file", "distance") == [
+    assert rows_of(warehouse.star().facts, "flight_id", "source_file", "distance") == [
         (1, "a.csv", 1.0),
         (2, "a.csv", 2.0),
         (3, "b.csv", 3.0),
@@ -80,6 +82,7 @@ def test_a_load_that_dies_is_repaired_by_running_it_again(spark, warehouse, monk
         load(warehouse, DELIVERY)
     assert warehouse.ledger.read().isEmpty()
     assert warehouse.facts.read().count() == (4 if table == "load_log" else 0)
+    assert warehouse.star().facts.isEmpty() and warehouse.file_versions(warehouse.visible_commit()) == {}
 
     restarted = Warehouse(spark, warehouse.path)
     load(restarted, DELIVERY)
@@ -136,6 +139,36 @@ def test_which_text_files_are_unreadable(spark, warehouse, tmp_path):
     assert rows_of(warehouse.ledger.read().where("status = 'SUCCESS'"), "records_loaded") == [(0,), (1,)]
 
 
+def test_awkward_names_load_and_a_damaged_file_fails_alone(spark, warehouse, tmp_path):
+    # The damage is made up for the test.
+    plain, long = flight_csv([flight()]).encode(), flight_csv([flight(distance=n) for n in range(9000)]).encode()
+    sound = {".x.csv": plain, "_late.csv": plain, "_packed.csv.gz": gzip.compress(plain), "a 10:30.csv": plain}
+    damaged = {"b.csv.gz": b"not packed at all", "cut off.csv.gz": gzip.compress(long)[:-2000]}
+    for name, content in (sound | damaged).items():
+        (tmp_path / name).write_bytes(content)
+    names, options = [*sound, *damaged, "gone.csv"], LoadOptions(stop_at_failure=False)
+    load_text_files(warehouse, str(tmp_path), names, lookups(spark), options)
+    outcomes = [(name, "SUCCESS", 1) if name in sound else (name, "ERROR", 0) for name in names]
+    assert rows_of(warehouse.ledger.read(), *LEDGER) == outcomes
+    assert load_text_files(warehouse, str(tmp_path), ["b.csv.gz"], lookups(spark), options).failed == ["b.csv.gz"]
+
+
+def test_other_date_formats(warehouse):
+    flights = [flight(fl_date="05.07.2022"), flight("b.csv")]
+    assert load(warehouse, flights, date_formats=["dd.MM.yyyy"]) == LoadResult(["a.csv"], ["b.csv"], [])
+    assert rows_of(warehouse.facts.read(), "flight_date", "weather_category_id") == [(DAY, 1)]
+    assert rows_of(warehouse.dates.read(), "flight_date") == [(DAY,)]
+
+
+def test_a_dimension_that_breaks_a_constraint_is_refused_only_on_request(spark, warehouse):
+    wordy = replace(lookups(spark), airlines=frame(spark, AIRLINE_DIRECTORY, [airline(1, "QA", "x" * 101)]))
+    flights = frame(spark, FLIGHT_RECORDS, [flight()])
+    with pytest.raises(DimensionRefusedError, match="dim_airline breaks name_length"):
+        load_records(warehouse, flights, wordy, LoadOptions(check_dimensions=True))
+    assert warehouse.airlines.read().isEmpty() and warehouse.facts.read().isEmpty()
+    assert load_records(warehouse, flights, wordy).loaded == ["a.csv"]
+
+
 @pytest.mark.parametrize(
     ("faulty", "stop", "expected"),
     [

@@ -6,18 +6,20 @@ import re
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from flightmart.catalog import all_queries
-from flightmart.schemas import HOUR_KEY, WEATHER_HOURLY
+from flightmart.schemas import FLIGHT_RECORDS, HOUR_KEY, WEATHER_HOURLY
 from flightmart.sources.dataset import read_table, read_tables
+from flightmart.sources.flight_files import read_flight_files
+from flightmart.sources.scratch import Scratch
 from flightmart.sql_definitions import sql_for
 from flightmart.warehouse.airports import usable_airports
 from flightmart.warehouse.facts import build_fact_flights, clean_flights, departure_weather
 from flightmart.warehouse.star import Star
 from flightmart.weather.matching import busy_hours, join_weather
-from tests.builders import frame, weather_hour
+from tests.builders import flight, flight_csv, frame, lookups, rows_of, weather_hour
 from tests.sql_check import assert_matches_sql, assert_same_table
 
 QUERIES = all_queries()
@@ -41,6 +43,29 @@ def final_plan_of(df: DataFrame) -> str:
     return plan_of(df).partition("== Initial Plan ==")[0]
 
 
+@pytest.fixture
+def scans(spark, settings, monkeypatch) -> list[str]:
+    """The file scans in the plans of all writes and collects made during the test."""
+    settings({"spark.sql.maxMetadataStringLength": "2000"})
+    found = []
+
+    def record(owner: type, action: str, frame_of) -> None:
+        real = getattr(owner, action)
+
+        def recording(self, *args, **kwargs):
+            plan = frame_of(self)._jdf.queryExecution().sparkPlan().toString()
+            found.extend(re.findall(r"Format: \w+, Location: [^\]]*", plan))
+            return real(self, *args, **kwargs)
+
+        monkeypatch.setattr(owner, action, recording)
+
+    for action in ("parquet", "csv"):
+        record(DataFrameWriter, action, lambda writer: writer._df)
+    for action in ("collect", "count"):
+        record(type(spark.range(0)), action, lambda df: df)
+    return found
+
+
 def with_hot_key(df: DataFrame, row_id: str, **hot_values) -> DataFrame:
     """Give most rows the same values, in enough tasks that their share of a shuffle can be divided."""
     is_hot = F.col(row_id) % 4 > 0
@@ -55,8 +80,9 @@ def test_building_facts_splits_a_hot_airport_and_a_hot_hour(spark, settings, lar
     airports = usable_airports(directory)
     (hub,) = airports.first()
     skewed = with_hot_key(flights, "line_no", origin=hub, dest=hub, fl_date="2022-07-04", crs_dep_time=900)
-    plan = final_plan_of(build_fact_flights(clean_flights(skewed), airports, hours))
-    assert plan.count("SortMergeJoin(skew=true)") >= 3
+    plan = final_plan_of(build_fact_flights(clean_flights(skewed), airports, hours, Scratch(spark)))
+    assert re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)_airport_code#\d+\]", plan) == ["dest", "origin"]
+    assert re.search(r"SortMergeJoin.* _salt#", plan)
 
 
 def test_the_star_join_splits_a_hub(spark, settings, larger_data):
@@ -69,10 +95,45 @@ def test_the_star_join_splits_a_hub(spark, settings, larger_data):
 def test_facts_are_numbered_block_by_block(spark, sample_data):
     flights, directory = read_tables(spark, sample_data, "flight_records", "airport_directory")
     hours = departure_weather(read_table(spark, sample_data, "weather_hourly"))
-    plan = plan_of(build_fact_flights(clean_flights(flights), usable_airports(directory), hours))
+    plan = plan_of(build_fact_flights(clean_flights(flights), usable_airports(directory), hours, Scratch(spark)))
     assert re.findall(r"row_number\(\) windowspecdefinition\((\w+)#\d+, (\w+)#", plan) == [("source_file", "block")]
 
 
+def test_sparse_line_numbers_are_summed_region_by_region(spark):
+    line_numbers = [-5, *range(0, 10**7, 10**5), *range(10**12, 10**14, 10**12)]
+    flights, known = frame(spark, FLIGHT_RECORDS, [flight(line_no=n) for n in line_numbers]), lookups(spark)
+    inputs = clean_flights(flights), usable_airports(known.airports), departure_weather(known.weather)
+    facts = build_fact_flights(*inputs, Scratch(spark))
+    assert rows_of(facts, "flight_id", "line_no") == list(enumerate(line_numbers, start=1))
+    assert set(re.findall(r"sum\(rows#\w+\) windowspecdefinition\((\w+)#", plan_of(facts))) == {"_region"}
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "most"),
+    [
+        ("initial_load", "flight_records", 4),
+        ("incremental_load", "stored_flights", 2),
+        ("fact_flights_build", "flight_records", 2),
+        ("weather_prepare", "weather_responses", 1),
+    ],
+)
+def test_a_job_scans_its_large_input_no_more_often_than_it_must(spark, sample_data, scans, name, table, most):
+    QUERIES[name](spark, sample_data)
+    assert 0 < sum(f"{table}.parquet" in scan for scan in scans) <= most
+
+
+def test_flight_text_is_scanned_once(spark, tmp_path, scans):
+    (tmp_path / "a.csv").write_text(flight_csv([flight()]))
+    with Scratch(spark) as scratch:
+        assert read_flight_files(str(tmp_path), ["a.csv"], scratch).flights().count() == 1
+    assert sum(scan.startswith("Format: Text") for scan in scans) == 1
+
+
+@pytest.mark.parametrize(("name", "parses"), [("weather_flatten", 1), ("weather_response_failures", 2)])
+def test_a_body_is_parsed_once_and_only_a_failed_one_again(spark, sample_data, name, parses):
+    assert len(re.findall("from_json|JsonToStructsEvaluator", plan_of(QUERIES[name](spark, sample_data)))) == parses
+
+
 @pytest.mark.parametrize("name", ["incremental_load", "flight_csv_read", "airport_time_zones", "weather_prepare"])
 def test_results_do_not_depend_on_broadcasts_or_on_ansi_mode(spark, settings, odd_data, name):
     settings({**NOTHING_IS_SMALL, "spark.sql.ansi.enabled": "false", "spark.sql.shuffle.partitions": "5"})
