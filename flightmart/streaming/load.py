@@ -11,26 +11,31 @@ from pyspark.sql.streaming import StreamingQuery
 from flightmart.operators.rows import distinct_values
 from flightmart.plans.inputs import Lookups, SourceFiles
 from flightmart.plans.load import LoadOptions, load_records, load_text_files
-from flightmart.streaming.runner import file_name_stream, start_stream
+from flightmart.sources.flight_files import file_table, list_flight_files
+from flightmart.streaming.deliveries import Deliveries
+from flightmart.streaming.runner import poll_stream, start_stream
+from flightmart.warehouse.ledger import not_yet_loaded
 from flightmart.warehouse.store import Warehouse
 
 STREAM_OPTIONS = LoadOptions(stop_at_failure=False)
 
 
 def start_record_load(
-    arrivals: DataFrame,
+    deliveries: Deliveries,
     lookups: Lookups,
     warehouse: Warehouse,
     every: str | None = None,
     options: LoadOptions = STREAM_OPTIONS,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load a stream of flight records in which each ``source_file`` arrives whole, within one micro-batch."""
+    """Load each delivered file of flight records, with all its parts, once it is marked complete."""
     warehouse.create(trace_lines=True)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        load_records(warehouse, batch, lookups, options)
+        for flights in deliveries.read(distinct_values(batch, "file_name")):
+            load_records(warehouse, flights, lookups, options)
 
-    return start_stream(arrivals, load, f"{warehouse.path}/_checkpoints/records", every)
+    return start_stream(deliveries.markers(files_per_batch), load, f"{warehouse.path}/_checkpoints/deliveries", every)
 
 
 def start_file_load(
@@ -40,16 +45,22 @@ def start_file_load(
     options: LoadOptions = STREAM_OPTIONS,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Load the CSV files that appear in the landing folder, with the directories and weather of that moment.
+    """Poll the landing folder, and load its pending CSV files with the directories and weather of that moment.
+
+    Each poll compares the folder with the ledger, so a file that failed is tried again until it is corrected.
+    Spark's own file source would offer each name only once, and some names never.
 
-    The stream sees each name once. To retry a file that was corrected in place, run a batch load.
+    Args:
+        files_per_batch: how many files are committed together. A poll goes on until it has tried them all.
     """
     spark = warehouse.spark
     warehouse.create(trace_lines=True)
 
-    def load(batch: DataFrame, _batch_id: int) -> None:
-        names = distinct_values(batch, "file_name")
-        load_text_files(warehouse, sources.flights, names, sources.read_lookups(spark), options)
+    def load(_tick: DataFrame, _batch_id: int) -> None:
+        delivered = file_table(spark, list_flight_files(spark, sources.flights, sources.pattern))
+        pending = distinct_values(not_yet_loaded(delivered, warehouse.ledger.read()), "file_name")
+        while names := pending[:files_per_batch]:
+            load_text_files(warehouse, sources.flights, names, sources.read_lookups(spark), options)
+            pending = pending[len(names) :]
 
-    arrivals = file_name_stream(spark, sources.flights, sources.pattern, files_per_batch)
-    return start_stream(arrivals, load, f"{warehouse.path}/_checkpoints/files", every)
+    return start_stream(poll_stream(spark), load, f"{warehouse.path}/_checkpoints/polls", every)

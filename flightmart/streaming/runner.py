@@ -42,6 +42,11 @@ def file_name_stream(
     return source.option("pathGlobFilter", pattern).load(folder).select(scanned_file_name().alias("file_name"))
 
 
+def poll_stream(spark: SparkSession) -> DataFrame:
+    """One row at every trigger, for jobs that look for work themselves."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
 def start_stream(
     stream: DataFrame,
     process: Callable[[DataFrame, int], object],

@@ -3,8 +3,8 @@
 import random
 from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,10 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flightmart.schemas import FLIGHT_RECORDS, HOUR_KEY, READINGS
 from flightmart.sources.dataset import TABLES, read_table, table_path
+from flightmart.sources.filesystem import Folder
 from flightmart.sources.reports import Reports
 from flightmart.sources.table import Table, by_day, by_month
 from flightmart.sql_definitions import sql_for
 from flightmart.streaming import queries
+from flightmart.streaming.deliveries import Deliveries
 from flightmart.streaming.load import start_record_load
 from flightmart.streaming.monitors import start_airport_watch, start_daily_delays
 from flightmart.streaming.runner import parquet_stream
@@ -24,7 +26,7 @@ from flightmart.streaming.weather import start_weather_matching, start_weather_u
 from flightmart.warehouse.store import Warehouse
 from flightmart.weather.matching import MATCH_COLUMNS
 from flightmart.weather.queries import weather_response_failures
-from tests.builders import arrow_table, flight, lookups, rows_of
+from tests.builders import arrow_table, flight, frame, hourly_body, lookups, response, rows_of, weather_hour
 from tests.sql_check import assert_matches_sql
 
 
@@ -57,11 +59,13 @@ def run_and_die_after(start: Callable[[], StreamingQuery], table: Table, write:
         start().awaitTermination()
 
 
-def run_with_interruptions(start: Callable[[], StreamingQuery], feed: Feed, table: Table) -> None:
+def run_with_interruptions(
+    start: Callable[[], StreamingQuery], feed: Feed, table: Table, write: str = "replace_partitions"
+) -> None:
     feed.deliver(1)
     start().awaitTermination()
     feed.deliver(2)
-    run_and_die_after(start, table)
+    run_and_die_after(start, table, write)
     start().awaitTermination()
 
 
@@ -100,29 +104,85 @@ def test_weather_reaches_flights_that_came_before_it_and_after_it(spark, odd_dat
         return start_weather_matching(flights.stream, weather.stream, table, partitioning=partitioning)
 
     weather.deliver(1)
-    run_with_interruptions(start, flights, table)
+    run_with_interruptions(start, flights, table, "append")
     weather.deliver(2)
     start().awaitTermination()
     assert_matches_sql(table.read().select(*MATCH_COLUMNS), sql_for(queries.stream_flight_weather), odd_data)
 
 
-def test_files_load_once_in_the_order_of_their_arrival(spark, tmp_path):
-    landing, warehouse = tmp_path / "landing", Warehouse(spark, str(tmp_path / "warehouse"))
+def test_a_batch_rewrites_only_the_bucket_in_which_an_hour_has_a_new_winner(spark, tmp_path, table, monkeypatch):
+    def arrive(name: str, *rows: dict) -> None:
+        (tmp_path / name).mkdir(exist_ok=True)
+        pq.write_table(arrow_table(TABLES[name], list(rows)), tmp_path / name / uuid4().hex)
+
+    def run() -> set[str]:
+        streams = (parquet_stream(spark, str(tmp_path / n), TABLES[n]) for n in ("flight_records", "weather_hourly"))
+        start_weather_matching(*streams, table, airport_buckets=64).awaitTermination()
+        return set(table.read().inputFiles())
+
+    arrive("flight_records", flight(), flight(line_no=3, origin="BBB"), flight(line_no=4, fl_date="2022-07-06"))
+    arrive("weather_hourly", weather_hour(5), weather_hour(6, "BBB"))
+    first = run()
+    arrive("flight_records", flight(line_no=5))
+    arrive("weather_hourly", weather_hour(9))
+    assert len(first) == 3 and first < run()
+
+    arrive("weather_hourly", weather_hour(1))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Table, "append")
+        run()
+    assert len(first & run()) == 2
+    assert rows_of(table.read(), "line_no", "weather_line_no") == [(2, 1), (3, 6), (4, None), (5, 1)]
+
+
+def test_a_response_rewrites_only_its_own_day_and_bucket(spark, tmp_path, table):
+    landing, reports = tmp_path / "responses", Reports(spark, str(tmp_path / "reports"))
     landing.mkdir()
-    records = arrow_table(
-        FLIGHT_RECORDS, [flight("c", 9), flight("c", 3), flight("a", fl_date="never"), flight("b", origin="CCC")]
-    )
 
-    def deliver(name: str, as_file: str) -> None:
-        pq.write_table(records.filter(pc.field("source_file") == name), landing / as_file)
+    def absorb(*rows: dict) -> set[str]:
+        pq.write_table(arrow_table(TABLES["weather_responses"], list(rows)), landing / uuid4().hex)
+        responses = parquet_stream(spark, str(landing), TABLES["weather_responses"])
+        start_weather_upsert(responses, table, reports, airport_buckets=64).awaitTermination()
+        return set(table.read().inputFiles())
+
+    two_days = hourly_body(["2022-07-05T09:00", "2022-07-06T09:00"])
+    first = absorb(response(1, two_days), response(2, two_days, "BBB"))
+    assert len(first) == 4 and len(first & absorb(response(3, hourly_body(["2022-07-05T10:00"])))) == 3
+
+
+def test_a_file_of_many_parts_loads_whole_in_the_smallest_batches_and_never_before_its_marker(
+    spark, tmp_path, monkeypatch
+):
+    deliveries, warehouse = Deliveries(spark, str(tmp_path / "landing")), Warehouse(spark, str(tmp_path / "warehouse"))
+    records = frame(spark, FLIGHT_RECORDS, [flight("a.csv", line_no) for line_no in range(100)]).repartition(4)
+
+    def run() -> None:
+        start_record_load(deliveries, lookups(spark), warehouse, files_per_batch=1).awaitTermination()
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "publish_text", lambda *_: None)
+        deliveries.deliver(records.where("line_no < 50"))
+    run()
+    assert warehouse.ledger.read().isEmpty()
+    deliveries.deliver(records)
+    run()
+    assert rows_of(warehouse.ledger.read(), "status", "records_loaded") == [("SUCCESS", 100)]
+    assert rows_of(warehouse.facts.read(), "line_no") == [(line_no,) for line_no in range(100)]
+
+
+def test_files_load_once_in_the_order_of_their_arrival(spark, tmp_path):
+    deliveries, warehouse = Deliveries(spark, str(tmp_path / "landing")), Warehouse(spark, str(tmp_path / "warehouse"))
+    records = frame(
+        spark, FLIGHT_RECORDS, [flight("c", 9), flight("c", 3), flight("a", fl_date="never"), flight("b", origin="CCC")]
+    )
 
     def start() -> StreamingQuery:
-        return start_record_load(parquet_stream(spark, str(landing), FLIGHT_RECORDS), lookups(spark), warehouse)
+        return start_record_load(deliveries, lookups(spark), warehouse)
 
-    deliver("c", "first")
+    deliveries.deliver(records.where("source_file = 'c'"))
     run_and_die_after(start, warehouse.facts)
-    for name in "abc":
-        deliver(name, name)
+    deliveries.deliver(records)
+    deliveries.deliver(records.where("source_file = 'b'"))
     start().awaitTermination()
     facts, ledger = warehouse.facts.read(), warehouse.ledger.read()
     assert rows_of(facts, "flight_id", "source_file", "line_no") == [(1, "c", 3), (2, "c", 9), (3, "b", 2)]
