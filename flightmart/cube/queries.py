@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flightmart.cube.measures import MEASURES
 from flightmart.cube.members import list_members
 from flightmart.cube.requests import DATE_HIERARCHY, CubeRequest, all_subsets, answer, drill_down
-from flightmart.cube.storage import process_cube
+from flightmart.cube.storage import ROLE_KEY, process_cube
 from flightmart.functions.flights import TIME_BLOCKS
 from flightmart.functions.numbers import total
 from flightmart.schemas import DIM_DATE
@@ -102,7 +102,7 @@ def cube_time_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cube_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the measures for every combination of the five roles' members, and read them back."""
-    return process_cube(stored_star(spark, data_dir), Table(spark, new_location(spark, "cube"))).facts
+    return process_cube(stored_star(spark, data_dir), Table(spark, new_location(spark, "cube")), ROLE_KEY).facts
 
 
 def cube_processed_query(spark: SparkSession, data_dir: str, request: CubeRequest = WEEKEND_DELAYS) -> DataFrame:

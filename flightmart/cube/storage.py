@@ -1,5 +1,6 @@
 """Stored aggregates: the processed cube, and a daily summary that is kept current file by file."""
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,25 +9,57 @@ from pyspark.sql import functions as F
 from flightmart.cube.measures import MEASURE_TYPES, MEASURES, final_sums, summable
 from flightmart.cube.requests import CubeRequest, answer
 from flightmart.operators.rows import distinct_values
-from flightmart.schemas import FACT_FLIGHTS
-from flightmart.sources.table import Table, by_month
-from flightmart.warehouse.star import Star
+from flightmart.schemas import FACT_FLIGHTS, Columns
+from flightmart.sources.table import UNDATED, Table, by_month
+from flightmart.warehouse.star import TIME_OF_DAY, UNKNOWN, Star
+from flightmart.warehouse.store import Warehouse
 
-CUBE_KEY = {name: FACT_FLIGHTS.columns[name] for name in FACT_FLIGHTS.foreign_keys}
+ROLE_KEY = {name: FACT_FLIGHTS.columns[name] for name in FACT_FLIGHTS.foreign_keys}
+CUBE_KEY = ROLE_KEY | {name: FACT_FLIGHTS.columns[name] for name in TIME_OF_DAY}
 SUMMARY_KEY = {name: FACT_FLIGHTS.columns[name] for name in ("origin_airport_code", "flight_date")}
+_MONTH = by_month("flight_date")
 
 
-def process_cube(star: Star, table: Table) -> Star:
-    """Replace the table with the measures of every combination of members that has facts.
+def process_cube(star: Star, table: Table, key: Columns = CUBE_KEY) -> Star:
+    """Replace the table with the measures of every combination of members and time of day that has facts.
 
-    The star that is returned has these cells in place of the facts. It gives the same answer to every
-    request that doesn't involve the time of day.
+    The star that is returned has these cells in place of the facts, and gives the same answer to every request.
+    With :data:`ROLE_KEY` the cube is smaller, and refuses requests that involve the time of day.
     """
-    table.create({**CUBE_KEY, **MEASURE_TYPES}, by_month("flight_date"))
-    table.replace(answer(star, CubeRequest(by=list(CUBE_KEY))))
+    table.create({**key, **MEASURE_TYPES}, _MONTH)
+    table.replace(answer(star, CubeRequest(by=list(key))))
     return replace(star, facts=table.read())
 
 
+def refresh_cube(warehouse: Warehouse, table: Table) -> list[str]:
+    """Bring a processed cube up to date in one commit, or make it, and return the months that were processed.
+
+    The cube notes which version of each file it covers, and in which months. A month is processed again if a file
+    in it has come, changed or gone, or if it has Unknown cells while the airlines or airports have changed.
+    """
+    table.create({**CUBE_KEY, **MEASURE_TYPES}, _MONTH)
+    cube, commit = table.current(), warehouse.visible_commit()
+    covered, versions = cube.notes.get("files", {}), warehouse.file_versions(commit)
+    files = {name: entry for name, entry in covered.items() if entry["version"] == versions.get(name)}
+    per_file = warehouse.facts.read(versions.keys() - files.keys(), commit).groupBy("source_file")
+    found = per_file.agg(F.sort_array(F.collect_set(F.expr(_MONTH)))).collect()
+    arrived = {name: {"version": versions[name], "months": months} for name, months in found}
+    outdated = [entry for name, entry in covered.items() if name not in files]
+    months = {month for entry in (*outdated, *arrived.values()) for month in entry["months"]}
+
+    members = [dimension.current().version for dimension in (warehouse.airlines, warehouse.airports)]
+    if "files" not in cube.notes:
+        months.update(cube.written())
+    elif members != cube.notes["members"]:
+        codes = (F.col(name) for name, sql_type in ROLE_KEY.items() if sql_type == "string")
+        months.update(table.partitions_of(table.read().where(F.lit(UNKNOWN).isin(*codes))))
+    if months:
+        facts = _of_months(warehouse.facts.read(commit=commit), months)
+        star = Star(facts, warehouse.airlines.read(), warehouse.airports.read())
+        table.append(answer(star, CubeRequest(by=list(CUBE_KEY))), months, files=files | arrived, members=members)
+    return sorted(months)
+
+
 def refresh_daily_summary(table: Table, facts: DataFrame) -> list[str]:
     """Add facts to the measures per origin and date, and return the names of the files that were new.
 
@@ -34,7 +67,7 @@ def refresh_daily_summary(table: Table, facts: DataFrame) -> list[str]:
     so offering one again changes nothing. Only the months that new facts fall in are rewritten, and a row's
     ``refresh_no`` tells which refresh last changed it.
     """
-    table.create({**SUMMARY_KEY, **MEASURE_TYPES, "refresh_no": "int"}, by_month("flight_date"))
+    table.create({**SUMMARY_KEY, **MEASURE_TYPES, "refresh_no": "int"}, _MONTH)
     notes = table.current().notes
     covered, refresh_no = notes.get("files", []), notes.get("refreshes", 0) + 1
     new_files = sorted(set(distinct_values(facts, "source_file")).difference(covered))
@@ -49,5 +82,14 @@ def refresh_daily_summary(table: Table, facts: DataFrame) -> list[str]:
     return new_files
 
 
+def _of_months(facts: DataFrame, months: Collection[str]) -> DataFrame:
+    """The months are given as ranges of dates, which reach the scan and skip the other months unread."""
+    day, first_days = F.col("flight_date"), [F.lit(f"{month}-01").cast("date") for month in months if month != UNDATED]
+    wanted = day.isNull() if UNDATED in months else F.lit(False)
+    for first_day in first_days:
+        wanted |= day.between(first_day, F.last_day(first_day))
+    return facts.where(wanted)
+
+
 def _summarize(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*SUMMARY_KEY).agg(*final_sums(MEASURES), F.max("refresh_no").alias("refresh_no"))

@@ -6,7 +6,7 @@ import pytest
 
 from flightmart.cube.measures import MEASURES
 from flightmart.cube.requests import CubeRequest, all_subsets, answer, drill_down
-from flightmart.cube.storage import SUMMARY_KEY, process_cube, refresh_daily_summary
+from flightmart.cube.storage import ROLE_KEY, SUMMARY_KEY, process_cube, refresh_daily_summary
 from flightmart.schemas import DIM_AIRPORT, FACT_FLIGHTS
 from flightmart.sources.table import Table
 from flightmart.warehouse.dates import build_dim_date
@@ -80,13 +80,19 @@ def test_every_level_adds_up_to_the_same_total(spark, odd_data):
 
 def test_facts_the_processed_cube_and_a_stored_date_dimension_give_the_same_answer(spark, odd_data, tmp_path):
     star = stored_star(spark, odd_data)
-    request = CubeRequest(by=[name for name in ATTRIBUTES if name not in ("dep_hour", "time_block")])
+    request = CubeRequest(by=ATTRIBUTES)
     expected = answer(star, request).toArrow()
     with_dates = Star(star.facts, star.airlines, star.airports, build_dim_date(star.facts))
     for other in (with_dates, process_cube(star, Table(spark, str(tmp_path)))):
         assert_same_table(answer(other, request).toArrow(), expected)
 
 
+def test_a_cube_without_the_time_of_day_says_so(spark, odd_data, tmp_path):
+    coarse = process_cube(stored_star(spark, odd_data), Table(spark, str(tmp_path)), ROLE_KEY)
+    with pytest.raises(ValueError, match="processed without"):
+        answer(coarse, CubeRequest(by=["time_block"]))
+
+
 def test_a_summary_refreshed_with_overlapping_batches_equals_one_made_at_once(spark, odd_data, tmp_path):
     facts = stored_star(spark, odd_data).facts
     at_once, stepwise = Table(spark, str(tmp_path / "at_once")), Table(spark, str(tmp_path / "stepwise"))
