@@ -11,19 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flightmart.catalog import all_queries
 from flightmart.cube.requests import CubeRequest, answer
-from flightmart.cube.storage import process_cube, refresh_daily_summary
-from flightmart.plans.inputs import SourceFiles, convert_sources
+from flightmart.cube.storage import refresh_cube, refresh_daily_summary
+from flightmart.functions.dates import DATE_FORMATS
+from flightmart.plans.daily import refresh_warehouse
+from flightmart.plans.inputs import SourceFiles, convert_sources, read_lookups
 from flightmart.plans.load import LoadOptions, load_from_files, load_from_tables
 from flightmart.plans.prepare_weather import prepare_weather
 from flightmart.plans.profile_inputs import profile_inputs
 from flightmart.plans.publish import publish_warehouse
+from flightmart.plans.quarantine import admit_airports, replay_quarantine
+from flightmart.plans.restate import restate_weather
 from flightmart.quality.audit import audit_warehouse
 from flightmart.quality.targets import Targets
 from flightmart.session import build_session
 from flightmart.sources.database import Database
+from flightmart.sources.delimited import read_weather
 from flightmart.streaming.load import start_file_load
 from flightmart.warehouse.ledger import flights_already_loaded
 from flightmart.warehouse.store import Warehouse
+from flightmart.weather.hourly import first_hours
 
 SHOWN_ROWS = 50
 
@@ -55,7 +61,26 @@ def _load_files(spark: SparkSession, args: Namespace) -> int:
 
 def _stream_files(spark: SparkSession, args: Namespace) -> None:
     """Load CSV files as they appear in a landing folder."""
-    start_file_load(_sources(args), Warehouse(spark, args.warehouse), args.every).awaitTermination()
+    warehouse = Warehouse(spark, args.warehouse)
+    start_file_load(_sources(args), warehouse, args.every, _load_options(args)).awaitTermination()
+
+
+def _daily(spark: SparkSession, args: Namespace) -> int:
+    """Load the pending files from a folder of Parquet tables, audit the warehouse and refresh the cube."""
+    result = refresh_warehouse(spark, args.data_dir, args.warehouse, args.cube, _load_options(args))
+    return int(bool(result.load.failed))
+
+
+def _replay_rejected(spark: SparkSession, args: Namespace) -> None:
+    """Add the airports that quarantined flights wait for, from a folder of Parquet tables, and load those flights."""
+    warehouse, lookups = Warehouse(spark, args.warehouse), read_lookups(spark, args.data_dir)
+    admit_airports(warehouse, lookups.airports, lookups.zones)
+    replay_quarantine(warehouse, lookups.weather)
+
+
+def _restate_weather(spark: SparkSession, args: Namespace) -> None:
+    """Carry the hours of a newer weather CSV into the stored facts."""
+    restate_weather(Warehouse(spark, args.warehouse), first_hours(read_weather(spark, args.weather)))
 
 
 def _convert(spark: SparkSession, args: Namespace) -> None:
@@ -81,9 +106,9 @@ def _audit(spark: SparkSession, args: Namespace) -> int:
 
 
 def _process_cube(spark: SparkSession, args: Namespace) -> None:
-    """Store the cube's measures for every combination of members."""
+    """Store the cube's measures for every combination of members, or bring them up to date."""
     warehouse = Warehouse(spark, args.warehouse)
-    process_cube(warehouse.star(), warehouse.cube)
+    refresh_cube(warehouse, warehouse.cube)
 
 
 def _refresh_summary(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +154,12 @@ def _sources(args: Namespace) -> SourceFiles:
 
 
 def _load_options(args: Namespace) -> LoadOptions:
-    return LoadOptions(stop_at_failure=not args.keep_going)
+    return LoadOptions(
+        stop_at_failure=not args.keep_going,
+        date_formats=args.date_format or DATE_FORMATS,
+        check_dimensions=args.check_dimensions,
+        quarantine=args.quarantine,
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -148,6 +178,9 @@ def _parser() -> ArgumentParser:
     load_tables = command("load-tables", _load_tables, "data_dir", "warehouse")
     load_files = command("load-files", _load_files, "warehouse")
     stream_files = command("stream-files", _stream_files, "warehouse")
+    daily = command("daily", _daily, "data_dir", "warehouse")
+    command("replay-rejected", _replay_rejected, "data_dir", "warehouse")
+    command("restate-weather", _restate_weather, "weather", "warehouse")
     convert = command("convert", _convert, "data_dir")
     command("prepare-weather", _prepare_weather, "data_dir", "output_dir")
     command("profile", _profile, "data_dir", "report_dir")
@@ -167,8 +200,14 @@ def _parser() -> ArgumentParser:
         subparser.add_argument("--airports", required=True, help="the airport directory as CSV")
         subparser.add_argument("--zones", required=True, help="time zone polygons as Parquet or .geojsonl")
         subparser.add_argument("--weather", required=subparser is not convert, help="hourly weather as CSV")
-    for subparser in (load_tables, load_files):
+    for subparser in (load_tables, load_files, stream_files, daily):
+        subparser.add_argument("--date-format", action="append", help="such as dd.MM.yyyy; may be repeated")
+        subparser.add_argument("--check-dimensions", action="store_true", help="refuse one that breaks a constraint")
+        subparser.add_argument("--quarantine", action="store_true", help="keep flights with an unknown airport")
+    for subparser in (load_tables, load_files, daily):
         subparser.add_argument("--keep-going", action="store_true", help="load the files after a faulty one too")
+    daily.add_argument("--cube", help="where the processed cube lies, if not inside the warehouse")
+    stream_files.set_defaults(keep_going=True)
     stream_files.add_argument("--every", help='such as "1 hour"; without it, load what is there and stop')
     audit.add_argument("--targets", type=json.loads, default={}, help='as JSON, such as {"min_facts": 1000}')
     cube.add_argument("--processed", action="store_true", help="read the processed cube instead of the facts")

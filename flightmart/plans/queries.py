@@ -1,20 +1,29 @@
 """The jobs, run on a folder of tables with their output in a new location under the shared folder."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.plans.daily import refresh_warehouse
 from flightmart.plans.dimensions import DimensionLoader, load_dim_weather
 from flightmart.plans.load import load_from_tables
 from flightmart.plans.prepare_weather import export_airports, prepare_weather
 from flightmart.plans.profile_inputs import profile_inputs
-from flightmart.plans.publish import publish_warehouse, read_published_facts
+from flightmart.plans.publish import STAR_REPORT, publish_warehouse, read_published_facts
+from flightmart.plans.quarantine import admit_airports, replay_quarantine, store_or_quarantine
+from flightmart.plans.restate import restate_weather
 from flightmart.quality.audit import audit_warehouse
+from flightmart.schemas import DIM_AIRPORT, FACT_FLIGHTS
 from flightmart.sources.database import Database
-from flightmart.sources.dataset import read_table, read_tables
+from flightmart.sources.dataset import read_table, read_tables, table_path
 from flightmart.sources.scratch import Scratch, new_location
+from flightmart.sources.table import Table
 from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.ledger import flights_not_yet_loaded
 from flightmart.warehouse.store import Warehouse
+from flightmart.weather.hourly import create_weather_table, upsert_responses
 from flightmart.weather.requests import matched_airports
 
 
@@ -30,6 +39,44 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded(warehouse, data_dir).facts.read()
 
 
+def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on the stored tables, and read the cube back with each cell's flights before the day."""
+    warehouse = Warehouse(spark).adopt(data_dir)
+    return refresh_warehouse(spark, data_dir, warehouse.path, warehouse.cube.path).cube_with_previous_flights()
+
+
+def fact_weather_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revise the weather by the saved responses, carry it into the stored facts, and show each one's ``change``."""
+    weather, responses = read_tables(spark, data_dir, "weather_hourly", "weather_responses")
+    warehouse = Warehouse(spark).adopt(data_dir)
+    with Scratch(spark) as scratch:
+        hours = Table(spark, f"{scratch.path}/weather")
+        create_weather_table(hours, weather)
+        upsert_responses(hours, responses)
+        changes = restate_weather(warehouse, hours.read())
+    return warehouse.facts.read().join(changes.select("flight_id", "change"), "flight_id")
+
+
+def rejected_flights_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load against the stored airports, let them catch up, and replay the quarantine.
+
+    Every flight's ``outcome`` is ``loaded`` at once, ``replayed``, or still ``waiting`` for an airport.
+    """
+    flights, directory, zones, weather = read_tables(
+        spark, data_dir, "flight_records", "airport_directory", "zone_polygons", "weather_hourly"
+    )
+    warehouse = Warehouse(spark)
+    warehouse.airports.create(DIM_AIRPORT.columns, adopt=table_path(data_dir, "stored_airports"))
+    warehouse.create(trace_lines=True)
+    store_or_quarantine(warehouse, flights, weather)
+    outcome = F.when(F.col("flight_id") <= warehouse.last_flight_id(), "loaded").otherwise("replayed")
+    admit_airports(warehouse, directory, zones)
+    replay_quarantine(warehouse, weather)
+    waiting = warehouse.quarantine.read().withColumn("outcome", F.lit("waiting"))
+    flights = warehouse.facts.read().withColumn("outcome", outcome).unionByName(waiting, allowMissingColumns=True)
+    return flights.select(*FACT_FLIGHTS.columns, "line_no", "outcome")
+
+
 def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load an empty warehouse, and run all 34 audit rules on what was written."""
     results = audit_warehouse(spark, _loaded(Warehouse(spark), data_dir).path)
@@ -38,22 +85,22 @@ def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_airline_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airline dimension of all flights, and read it back."""
-    loader = _replacing_loader(spark, data_dir)
-    loader.load_airlines(read_table(spark, data_dir, "airline_directory"))
+    with _replacing_loader(spark, data_dir) as loader:
+        loader.load_airlines(read_table(spark, data_dir, "airline_directory"))
     return loader.warehouse.airlines.read()
 
 
 def dim_airport_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airport dimension of all flights, and read it back."""
-    loader = _replacing_loader(spark, data_dir)
-    loader.load_airports(*read_tables(spark, data_dir, "airport_directory", "zone_polygons"))
+    with _replacing_loader(spark, data_dir) as loader:
+        loader.load_airports(*read_tables(spark, data_dir, "airport_directory", "zone_polygons"))
     return loader.warehouse.airports.read()
 
 
 def dim_date_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the date dimension of all flights, and read it back."""
-    loader = _replacing_loader(spark, data_dir)
-    loader.load_dates()
+    with _replacing_loader(spark, data_dir) as loader:
+        loader.load_dates()
     return loader.warehouse.dates.read()
 
 
@@ -116,14 +163,26 @@ def warehouse_database_export(spark: SparkSession, data_dir: str, url: str | Non
     return read_published_facts(database)
 
 
+def database_star_report(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the whole star, and let the database report on airline, origin, destination, year and weather."""
+    warehouse = Warehouse(spark).adopt(data_dir)
+    warehouse.restore_dates()
+    load_dim_weather(warehouse)
+    database = Database(spark, url) if url else Database.embedded(spark)
+    publish_warehouse(warehouse, database)
+    return database.query(STAR_REPORT)
+
+
 def _loaded(warehouse: Warehouse, data_dir: str) -> Warehouse:
     load_from_tables(warehouse.spark, data_dir, warehouse.path)
     return warehouse
 
 
-def _replacing_loader(spark: SparkSession, data_dir: str) -> DimensionLoader:
+@contextmanager
+def _replacing_loader(spark: SparkSession, data_dir: str) -> Iterator[DimensionLoader]:
     census = lazy_census(read_table(spark, data_dir, "flight_records"))
-    return DimensionLoader(Warehouse(spark), census, Scratch(spark), keep_stored=False)
+    with Scratch(spark) as scratch:
+        yield DimensionLoader(Warehouse(spark), census, scratch, keep_stored=False)
 
 
 def _merging_loader(spark: SparkSession, data_dir: str) -> DimensionLoader:

@@ -42,8 +42,10 @@ def test_from_delivered_files_to_a_published_warehouse(spark, tmp_path, sources,
     targets = {"airlines": 1, "min_airports": 2, "dates": 1, "holidays": 0, "min_facts": 3}
     assert main(["audit", warehouse, "--targets", json.dumps(targets)]) == 0
 
-    (tmp_path / "flights" / "b 2.csv").write_text(flight_csv([flight(crs_dep_time=1800)]))
-    assert main(["stream-files", warehouse, *sources]) == 0
+    for fl_date, status in (("soon", "ERROR"), ("2022/07/05", "SUCCESS")):
+        (tmp_path / "flights" / "_b 2:0.csv").write_text(flight_csv([flight(crs_dep_time=1800, fl_date=fl_date)]))
+        assert main(["stream-files", warehouse, *sources, "--date-format", "yyyy/MM/dd"]) == 0
+        assert rows_of(Warehouse(spark, warehouse).ledger.read(), "file_name", "status")[0] == ("_b 2:0.csv", status)
     assert main(["process-cube", warehouse]) == 0
     request = json.dumps({"by": ["origin_name", "weather_category"], "measures": ["flights", "arr_delay"]})
     assert main(["cube", warehouse, request, "--processed", "--output", cells]) == 0
