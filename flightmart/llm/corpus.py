@@ -46,4 +46,5 @@ def join_to_texts(texts: DataFrame, findings: DataFrame, how: str = "inner", key
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in ``unwanted``, one row each, with all their columns in order."""
-    return join_to_texts(one_row_per_document(docs), unwanted.select("doc_id"), "left_anti").to(docs.schema)
+    kept = join_to_texts(one_row_per_document(docs), unwanted.select("doc_id"), "left_anti")
+    return kept.select(*(f"`{name.replace('`', '``')}`" for name in docs.columns))
