@@ -67,7 +67,8 @@ def test_only_one_complete_object_with_strict_times_is_used(spark):
     # The malformed bodies are made up for the test.
     good = json.dumps(hourly_body(["2022-07-05T09:00"]))
     trailers = [',"x":1', ',"complete":true} junk', ",{}", ',{"seal":1}]} junk', "]", "}", good]
-    not_objects = [*(good + text for text in trailers), '{"error":true},"x":1', f"[{good}]", "null", "5", '""', "", None]
+    not_objects = [*(good + text for text in trailers), '{"error":true},"x":1', f"[{good}]"]
+    not_objects += ["null", "5", '""', "", None]
     times = ["2022-07-05t09:00", "+12022-07-05T09:00", "2022-07-05T24:00", "2022-02-30T09:00", "2022-07-05T09:00\n"]
     cases = [
         *((body, None) for body in (good, f" {good}\n", good[:-1] + ',"seal":[],"unfit":1,"items":2}')),
