@@ -94,3 +94,20 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        toxicity_scores,
+        personal_data_report,
+        exact_duplicate_groups,
+        near_duplicate_classes,
+        repeated_passage_removal,
+        repeated_byte_removal,
+        benchmark_contamination,
+        threaded_conversations,
+        token_record_round_trip,
+        mixture_packing,
+    )
+}

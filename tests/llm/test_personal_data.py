@@ -62,7 +62,8 @@ def test_skip_edges_carry_a_label_to_a_distant_bare_mention(model):
 def test_mentions_planted_in_unseen_passages_are_found(model, larger_data):
     passages = [text for text in stored_texts(larger_data).values() if not re.search("[0-9@]", text)][-300:]
     texts, planted = planted_examples(passages, seed=1)
-    expected, found = {(number, own) for number, all_own in enumerate(planted) for own in all_own}, set(model.entities(texts))
+    expected = {(number, entity) for number, own in enumerate(planted) for entity in own}
+    found = set(model.entities(texts))
     assert len(found & expected) / len(found) > 0.9 and len(found & expected) / len(expected) > 0.85
     assert len({number for number, _ in model.entities(passages)}) <= 3
 

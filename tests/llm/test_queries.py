@@ -1,7 +1,6 @@
 """The ready-made text queries and the pipeline, on whole tables."""
 
 import hashlib
-import inspect
 import zlib
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from pyspark.sql.udf import UserDefinedFunction
 
 import corpus_pipeline
 from flightmart.llm import queries
+from flightmart.llm.__main__ import main
 from flightmart.llm.corpus import read_corpus
 from flightmart.sources.dataset import table_path
 from flightmart.sql_definitions import sql_for
@@ -20,7 +20,7 @@ from tests.builders import rows_of
 from tests.llm.corpora import by_id, documents, edited, odd_texts, prose, untidy
 from tests.sql_check import assert_same_table
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = list(queries.QUERIES.values())
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
@@ -58,6 +58,11 @@ def test_built_in_functions_suffice(spark, sample_data, monkeypatch, query):
     assert query(spark, sample_data).collect()
 
 
+def test_a_query_from_the_command_line(spark, sample_data, tmp_path):
+    main(["exact_duplicate_groups", sample_data, str(tmp_path / "groups")])
+    assert pq.read_table(tmp_path / "groups").num_rows == read_corpus(spark, sample_data).count()
+
+
 def test_digests_of_one_known_document(spark, tmp_path):
     # The addresses are made up for the test.
     text = f"{'-' * 401} 10.0.0.1 or a@b.org"

@@ -22,8 +22,8 @@ def messages(spark, rows: list[tuple]):
 
 
 def test_nested_partial_and_rewrapped_quotations_give_the_reply_order(spark):
-    rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)] + [(2, 9, "user", f"> {THREAD[0]}\nElsewhere.")]
-    linked = link_replies(messages(spark, rows))
+    rows = [(1, turn, "user", text) for turn, text in enumerate(THREAD)]
+    linked = link_replies(messages(spark, [*rows, (2, 9, "user", f"> {THREAD[0]}\nElsewhere.")]))
     assert rows_of(linked, "turn", "reply_to", "thread", "depth", "text") == [
         (0, None, 0, 0, THREAD[0]),
         (1, None, 1, 0, THREAD[1]),

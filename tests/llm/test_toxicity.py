@@ -40,11 +40,14 @@ def test_expected_severity_is_close_to_the_grade_of_unseen_documents(spark, mode
 
 def test_every_odd_row_is_scored_on_its_own_and_only_toxic_ones_go(spark, model):
     docs = untidy(documents(spark, odd_texts() | {101: "skarn vorgrath"}))
-    assert rows_of(score_toxicity(docs, model).where("not toxic"), "doc_id") == rows_of(drop_toxic(docs, model), "doc_id")
-    assert rows_of(drop_toxic(docs, model)) == rows_of(docs.where("not doc_id <=> 101"))
+    kept = drop_toxic(docs, model)
+    assert rows_of(score_toxicity(docs, model).where("not toxic"), "doc_id") == rows_of(kept, "doc_id")
+    assert rows_of(kept) == rows_of(docs.where("not doc_id <=> 101"))
 
 
-@pytest.mark.parametrize(("rows", "expected"), [([], (0, False)), ([(1, 0)], (0, False)), ([(1, 2), (2, 2)], (2, True))])
+@pytest.mark.parametrize(
+    ("rows", "expected"), [([], (0, False)), ([(1, 0)], (0, False)), ([(1, 2), (2, 2)], (2, True))]
+)
 def test_without_two_grades_the_prediction_is_constant(spark, rows, expected):
     docs = documents(spark, {1: "blarg", 2: None})
     scored = score_toxicity(docs, fit_severity_model(docs, grades(spark, rows)))
