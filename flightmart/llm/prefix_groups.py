@@ -19,19 +19,24 @@ from flightmart.llm.words import Tokens, words
 from flightmart.llm.workers import Columns, map_pieces
 from flightmart.llm.workspace import shuffle_partitions
 
-# This bounds the lists of crowded buckets, which every task receives.
-MAX_BUCKETS = 1 << 24
+# The longest list of crowded buckets that is collected and sent to the tasks, per level.
+MAX_CROWDED = 1 << 18
 SUFFIX_PIECE_BYTES = 1 << 22
 _SMALLEST_USEFUL_GROUP = 20_000
+_GROUPS_PER_LEVEL = 1 << 48
 
 
 class Level(NamedTuple):
-    """The ``buckets`` for prefixes of one ``length``: which are ``crowded``, and how many ``parts`` each fills."""
+    """The ``buckets`` for prefixes of one ``length``: which are ``crowded``, and how many ``parts`` each fills.
+
+    The buckets that aren't listed fill ``other_parts`` at most.
+    """
 
     length: int
     buckets: int
     crowded: np.ndarray = np.zeros(0, np.int64)
     parts: np.ndarray = np.zeros(0, np.int64)
+    other_parts: int = 1
 
 
 @dataclass(frozen=True)
@@ -48,10 +53,10 @@ class PrefixGroups:
         pending = np.arange(len(first))
         for number, level in enumerate(self.levels):
             bucket = (gram_hashes(tokens.hashes, level.length)[first[pending]] % level.buckets).view(np.int64)
-            group[pending] = number * MAX_BUCKETS + bucket
+            group[pending], parts[pending] = number * _GROUPS_PER_LEVEL + bucket, level.other_parts
             pending = pending[np.isin(bucket, level.crowded)]
         last = self.levels[-1]
-        parts[pending] = last.parts[np.searchsorted(last.crowded, group[pending] % MAX_BUCKETS)]
+        parts[pending] = last.parts[np.searchsorted(last.crowded, group[pending] % _GROUPS_PER_LEVEL)]
         return first, group, parts
 
 
@@ -61,16 +66,23 @@ def plan_prefix_groups(texts: DataFrame, suffixes: int, depth: int, group_size:
     limit = min(group_size, max(share, _SMALLEST_USEFUL_GROUP))
     levels: list[Level] = []
     while not levels or (suffixes and levels[-1].length < depth):
-        level = Level(min(2 ** len(levels), depth), min(2 * suffixes // limit + 1, MAX_BUCKETS))
+        level = Level(min(2 ** len(levels), depth), 2 * suffixes // limit + 1)
         crowded, sizes = _crowded_buckets(texts, PrefixGroups(depth, (*levels, level)), limit)
-        levels.append(level._replace(crowded=crowded, parts=-(-sizes // limit)))
-        suffixes = int(sizes.sum())
+        level = level._replace(crowded=crowded, parts=-(-sizes // limit))
+        if len(crowded) < MAX_CROWDED:
+            suffixes = int(sizes.sum())
+        elif level.length < depth:
+            # With too many to list, the level becomes one crowded bucket, and all its suffixes go on to the next.
+            level = Level(level.length, 1, crowded=np.zeros(1, np.int64))
+        else:
+            level = level._replace(other_parts=int(level.parts.min()))
+        levels.append(level)
     return PrefixGroups(depth, tuple(levels))
 
 
 def _crowded_buckets(texts: DataFrame, groups: PrefixGroups, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the last level that hold more than ``limit`` suffixes, in order, and their sizes."""
-    first_group = (len(groups.levels) - 1) * MAX_BUCKETS
+    """The fullest buckets of the last level that hold more than ``limit`` suffixes, in order, and their sizes."""
+    first_group = (len(groups.levels) - 1) * _GROUPS_PER_LEVEL
 
     def count_suffixes(piece: pa.RecordBatch) -> Iterator[Columns]:
         _, group, _ = groups.assign(words(piece["text"]))
@@ -79,5 +91,5 @@ def _crowded_buckets(texts: DataFrame, groups: PrefixGroups, limit: int) -> tupl
 
     counts = map_pieces(texts.select("text"), count_suffixes, "bucket long, size long", SUFFIX_PIECE_BYTES)
     crowded = counts.groupBy("bucket").agg(F.sum("size").alias("size")).where(F.col("size") > limit)
-    found = crowded.toArrow().sort_by("bucket")
+    found = crowded.orderBy(F.desc("size"), "bucket").limit(MAX_CROWDED).toArrow().sort_by("bucket")
     return found["bucket"].to_numpy(), found["size"].to_numpy()

@@ -6,6 +6,7 @@ from itertools import groupby
 import pyarrow as pa
 import pytest
 
+from flightmart.llm import prefix_groups
 from flightmart.llm.prefix_groups import plan_prefix_groups
 from flightmart.llm.repeated_bytes import remove_repeated_bytes
 from flightmart.llm.repeated_passages import find_repeated_passages, remove_repeated_passages
@@ -60,11 +61,14 @@ def test_maximal_repeats_name_their_first_occurrence(spark):
     assert rows_of(find_repeated_passages(documents(spark, texts))) == [(3, 0, 20, 1, 2), (3, 22, 13, 2, 0)]
 
 
-def test_prefixes_grow_until_every_group_fits_or_is_cut_into_parts(spark):
+@pytest.mark.parametrize("listed", [3, 10_000])
+def test_prefixes_grow_until_every_group_fits_or_is_cut_into_parts(spark, monkeypatch, listed):
+    monkeypatch.setattr(prefix_groups, "MAX_CROWDED", listed)
     texts = crowded_texts()
     tokens = words(pa.array(texts.values()))
     plan = plan_prefix_groups(documents(spark, texts), int((tokens.counts - 12).sum()), depth=13, group_size=40)
     assert [level.length for level in plan.levels] == [1, 2, 4, 8, 13]
+    assert max(len(level.crowded) for level in plan.levels) <= listed
     _, group, parts = plan.assign(tokens)
     assert parts.max() > 1 and all(size <= 40 * parts for (_, parts), size in Counter(zip(group, parts)).items())
 
