@@ -18,9 +18,13 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: its type and missing values, and the table's numbers of rows and columns."""
+    return _per_column(df, df.columns, profile_figures(df))
+
+
+def profile_figures(df: DataFrame) -> Column:
+    """Aggregate, over the table without NaN: the rows of :func:`column_profile` as one array."""
     types, rows = dict(df.dtypes), F.count("*")
-    return _per_column(
-        df,
+    return _figures(
         df.columns,
         lambda name: {
             "data_type": F.lit(types[name]),
@@ -34,9 +38,8 @@ def column_profile(df: DataFrame) -> DataFrame:
 def column_coverage(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column: how many values are missing, and the percentage that is filled."""
     rows = F.count("*")
-    counts = _per_column(
-        df, columns, lambda name: {"row_count": rows, "missing_count": rows - F.count(name)}, by
-    )
+    figures = _figures(columns, lambda name: {"row_count": rows, "missing_count": rows - F.count(name)})
+    counts = _per_column(df, columns, figures, by)
     filled = F.col("row_count") - F.col("missing_count")
     return counts.withColumn("coverage_pct", percent(filled, F.col("row_count")))
 
@@ -54,10 +57,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return ranked.select("column_name", "value", "frequency", "position")
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str], scratch: Scratch) -> DataFrame:
-    """One row per column: count, mean, sample standard deviation, extremes and exact quartiles."""
-    moments = _per_column(
-        df,
+def moment_figures(columns: Sequence[str]) -> Column:
+    """Aggregate, over a table without NaN: each column's count, mean, sample standard deviation and extremes."""
+    return _figures(
         columns,
         lambda name: {
             "value_count": F.count(name),
@@ -67,6 +69,14 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], scratch: Scratch) ->
             "max_value": F.max(name),
         },
     )
+
+
+def describe_numeric(
+    df: DataFrame, columns: Sequence[str], scratch: Scratch, moments: DataFrame | None = None
+) -> DataFrame:
+    """One row per column: its :func:`moment_figures`, which the caller may have already, and exact quartiles."""
+    if moments is None:
+        moments = _per_column(df, columns, moment_figures(columns))
     values = without_nan(df.select(*columns)).unpivot([], list(columns), "column_name", "value")
     quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES, scratch)
     return moments.join(quartiles, "column_name", "left").select(
@@ -76,8 +86,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str], scratch: Scratch) ->
 
 def estimate_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column, from one pass: exact count and extremes, estimated distinct count and quartiles."""
-    return _per_column(
-        df,
+    figures = _figures(
         columns,
         lambda name: {
             "value_count": F.count(name),
@@ -87,6 +96,7 @@ def estimate_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             "max_value": F.max(name),
         },
     )
+    return _per_column(df, columns, figures)
 
 
 def preview(df: DataFrame, order_by: Sequence[str], rows: int = 5) -> DataFrame:
@@ -94,13 +104,12 @@ def preview(df: DataFrame, order_by: Sequence[str], rows: int = 5) -> DataFrame:
     return df.orderBy(*order_by).limit(rows)
 
 
-def _per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    aggregates: Callable[[str], dict[str, Column]],
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """Evaluate the same aggregates for many columns in one pass, and give each column its own row."""
-    figures = [F.struct(F.lit(name).alias("column_name"), *named(aggregates(name))) for name in columns]
-    wide = without_nan(df.select(*by, *columns)).groupBy(*by).agg(F.array(*figures).alias("figures"))
+def _figures(columns: Sequence[str], aggregates: Callable[[str], dict[str, Column]]) -> Column:
+    """The same aggregates for many columns, as an array with one element for each."""
+    return F.array(*(F.struct(F.lit(name).alias("column_name"), *named(aggregates(name))) for name in columns))
+
+
+def _per_column(df: DataFrame, columns: Sequence[str], figures: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Evaluate :func:`_figures` in one pass, and give each column its own row."""
+    wide = without_nan(df.select(*by, *columns)).groupBy(*by).agg(figures.alias("figures"))
     return wide.select(*by, F.inline("figures"))

@@ -5,29 +5,38 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightmart.operators.profiling import column_profile, describe_numeric, preview, value_counts
-from flightmart.operators.rows import union_all
+from flightmart.concurrency import run_together
+from flightmart.operators import profiling
+from flightmart.operators.rows import named, union_all, without_nan
 from flightmart.schemas import READINGS
 from flightmart.sources.dataset import read_table
 from flightmart.sources.reports import Reports
 from flightmart.sources.scratch import Scratch
-from flightmart.weather.hourly import extent
+from flightmart.weather.hourly import extent_figures
 from flightmart.weather.requests import matched_airports
 
 
 def profile_inputs(spark: SparkSession, source_dir: str, report_dir: str) -> DataFrame:
     """Write all five parts of the profile as reports, and return the one on columns."""
     weather = read_table(spark, source_dir, "weather_hourly")
+    in_one_scan = {
+        "columns": profiling.profile_figures(weather),
+        "moments": profiling.moment_figures(READINGS),
+        "extent": extent_figures(),
+    }
     with Scratch(spark) as scratch:
-        airports = scratch.keep(matched_airports(spark, source_dir))
-        tables = {"matched_airports": airports, "weather_hourly": weather}
+        airports, figures = run_together(
+            spark,
+            lambda: scratch.keep(matched_airports(spark, source_dir)),
+            lambda: scratch.keep(without_nan(weather).agg(*named(in_one_scan))),
+        )
+        columns, moments = (figures.select(F.inline(name)) for name in ("columns", "moments"))
+        tables = {"matched_airports": profiling.column_profile(airports), "weather_hourly": columns}
         parts = {
-            "columns": union_all(
-                column_profile(df).select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()
-            ),
-            "airport_types_and_zones": value_counts(airports, ["airport_type", "timezone"]),
-            "first_weather_rows": preview(weather, ["line_no"]),
-            "weather_statistics": describe_numeric(weather, READINGS, scratch),
-            "weather_extent": extent(weather),
+            "columns": union_all(df.select(F.lit(name).alias("table_name"), "*") for name, df in tables.items()),
+            "airport_types_and_zones": profiling.value_counts(airports, ["airport_type", "timezone"]),
+            "first_weather_rows": profiling.preview(weather, ["line_no"]),
+            "weather_statistics": profiling.describe_numeric(weather, READINGS, scratch, moments),
+            "weather_extent": figures.select("extent.*"),
         }
         return Reports(spark, report_dir).publish(parts, logging.INFO)["columns"]

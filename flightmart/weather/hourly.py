@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.functions.numbers import nan_to_null
@@ -55,16 +55,16 @@ def repeated_hours(weather: DataFrame) -> DataFrame:
 
 def extent(weather: DataFrame) -> DataFrame:
     """One row: the file's first and last date, its number of airport codes as written, and its WMO codes."""
-    code = nan_to_null("weathercode").try_cast("bigint").alias("code")
-    return (
-        weather.groupBy("airport_iata", code)
-        .agg(F.min("obs_date").alias("first_date"), F.max("obs_date").alias("last_date"))
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.count_distinct("airport_iata").alias("airports"),
-            F.sort_array(F.collect_set("code")).alias("weather_codes"),
-        )
+    return weather.agg(extent_figures().alias("extent")).select("extent.*")
+
+
+def extent_figures() -> Column:
+    """Aggregate: the row of :func:`extent` as a struct."""
+    return F.struct(
+        F.min("obs_date").alias("first_date"),
+        F.max("obs_date").alias("last_date"),
+        F.count_distinct("airport_iata").alias("airports"),
+        F.sort_array(F.collect_set(nan_to_null("weathercode").try_cast("bigint"))).alias("weather_codes"),
     )
 
 

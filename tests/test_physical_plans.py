@@ -115,6 +115,7 @@ def test_sparse_line_numbers_are_summed_region_by_region(spark):
         ("incremental_load", "stored_flights", 2),
         ("fact_flights_build", "flight_records", 2),
         ("weather_prepare", "weather_responses", 1),
+        ("input_profile", "weather_hourly", 4),
     ],
 )
 def test_a_job_scans_its_large_input_no_more_often_than_it_must(spark, sample_data, scans, name, table, most):
