@@ -21,6 +21,8 @@ from flightmart.llm.words import Tokens, terms
 from flightmart.llm.workers import Columns, map_pieces
 from flightmart.llm.workspace import Workspace, keep_result
 
+_STOCK_PHRASE_USES = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -83,12 +85,13 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
     with Workspace(texts.sparkSession) as work:
         items = _items(benchmark, tiling.min_match).groupBy("pattern", "seeds").agg(F.min("item_id").alias("item_id"))
         items = work.keep(items.withColumn("item", F.xxhash64("pattern")))
-        item_seeds = items.select("item", F.size("pattern").alias("terms"), F.explode("seeds").alias("seed"))
+        item_seeds = items.select("item", F.size("pattern").alias("terms"), F.posexplode("seeds").alias("at", "seed"))
         excerpts = work.keep(_excerpts(texts, _bloom_filter(item_seeds, tiling.filter_words), tiling.min_match))
         doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+        joined = doc_seeds.join(_distinctive_seeds(item_seeds, tiling), "seed")
         # Each shared seed of an item covers at most its own terms, which bounds what tiling could reach.
-        shared = doc_seeds.join(item_seeds, "seed").groupBy("doc_id", "item", "terms").count()
-        promising = shared.where(F.col("count") * tiling.min_match / F.col("terms") >= tiling.threshold)
+        reachable = (F.col("count") * tiling.min_match + F.col("granted")) / F.col("terms")
+        promising = joined.groupBy("doc_id", "item", "terms", "granted").count().where(reachable >= tiling.threshold)
         pairs = promising.join(excerpts, "doc_id").join(items, "item").select("doc_id", "item", "pattern", "excerpt")
         leaks = _tile_pairs(pairs, tiling.min_match).where(F.col("coverage") >= tiling.threshold)
         return keep_result(leaks.join(items, "item").select("doc_id", "item_id", "coverage", "n_tiles", "longest_tile"))
@@ -114,6 +117,24 @@ def _items(benchmark: DataFrame, size: int) -> DataFrame:
     return map_pieces(benchmark.select("item_id", text_or_empty()), seed_items, schema)
 
 
+def _distinctive_seeds(seeds: DataFrame, tiling: Tiling) -> DataFrame:
+    """Keep stock phrases out of the join, where each would pair many documents with many items.
+
+    An item is ``granted`` the terms that they cover instead. That loses no leak as long as those terms alone stay
+    below the threshold; otherwise the item keeps all its seeds.
+    """
+    stock = seeds.groupBy("seed").agg(F.count("*").alias("uses")).where(F.col("uses") > _STOCK_PHRASE_USES)
+    own_terms = F.sequence("at", F.col("at") + tiling.min_match - 1)
+    covered = seeds.join(stock, "seed").withColumn("term", F.explode(own_terms))
+    grants = covered.groupBy("item", "terms").agg(F.count_distinct("term").alias("granted"))
+    return (
+        seeds.join(stock, "seed", "left")
+        .join(grants.where(F.col("granted") / F.col("terms") < tiling.threshold), ["item", "terms"], "left")
+        .where("uses is null or granted is null")
+        .fillna({"granted": 0})
+    )
+
+
 def _bloom_filter(seeds: DataFrame, size: int) -> np.ndarray:
     """A seed's upper bits choose a word, and its lowest twelve choose two bits in it."""
     word = F.pmod(F.shiftright("seed", 12), F.lit(size)).alias("word")

@@ -55,6 +55,13 @@ def test_filtering_and_seed_joins_lose_nothing_that_tiling_whole_texts_finds(spa
     assert 20 < len(expected) < 230 and rows_of(found, "doc_id", "item_id", "coverage") == expected
 
 
+def test_a_phrase_that_all_items_share_still_counts_towards_coverage(spark):
+    stock = prose("stock", 12)
+    items = [(number, f"{stock} {prose(number, 20)}") for number in range(12)] + [(12, f"{stock} {prose(12, 6)}")]
+    found = find_leaks(documents(spark, {1: stock, 2: f"{prose(3, 5)} and {stock}"}), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "coverage") == [(1, 12, 12 / 18), (2, 3, 17 / 32), (2, 12, 12 / 18)]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, {1: prose(0, 30)}), benchmark(spark, []))
     assert by_id(flagged, "contaminated") == {1: (False,)}
