@@ -7,6 +7,7 @@ from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 from typing import Any
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -115,7 +116,7 @@ def supply_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as modules:
                 for module in package.rglob("*.py"):
                     modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-            folder = new_location(spark, "code")
-            Folder(spark, folder).publish_bytes("flightmart-modules.zip", archive.getvalue())
-            spark.sparkContext.addPyFile(f"{folder}/flightmart-modules.zip")
+            folder, name = new_location(spark, "code"), f"flightmart-{uuid4().hex}.zip"
+            Folder(spark, folder).publish_bytes(name, archive.getvalue())
+            spark.sparkContext.addPyFile(f"{folder}/{name}")
         _supplied_applications.add(spark.sparkContext.applicationId)
