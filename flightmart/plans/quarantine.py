@@ -6,6 +6,7 @@ marks and the note, a later replay can finish one that stopped at any point.
 """
 
 from collections.abc import Collection, Sequence
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,7 @@ from flightmart.sources.scratch import Scratch
 from flightmart.warehouse.airports import airport_candidates, build_dim_airport
 from flightmart.warehouse.census import lazy_census
 from flightmart.warehouse.facts import build_fact_flights, clean_flights, departure_weather, flag_unknown_airports
+from flightmart.warehouse.ledger import SUCCESS, delivered_files, record_outcomes
 from flightmart.warehouse.store import Warehouse, last_ids_of
 
 
@@ -37,6 +39,9 @@ def store_or_quarantine(warehouse: Warehouse, flights: DataFrame, weather: DataF
         airports, hours = warehouse.airports.read(), departure_weather(weather)
         facts = build_fact_flights(clean_flights(flights), airports, hours, scratch)
         warehouse.facts.replace_partitions(facts, rebalance=False)
+    outcomes = delivered_files(flights).join(_facts_per_file(warehouse.facts.read()), "file_name", "left")
+    outcomes = outcomes.withColumns({"status": F.lit(SUCCESS), "records_loaded": F.zeroifnull("count")})
+    warehouse.ledger.replace(record_outcomes(warehouse.ledger.read(), outcomes, datetime.now()))
 
 
 def admit_airports(
@@ -86,7 +91,10 @@ def _move_released(warehouse: Warehouse, weather: DataFrame) -> None:
             facts = scratch.keep(build_fact_flights(released, warehouse.airports.read(), hours, scratch, first_id))
             warehouse.facts.append(facts, last_ids=last_ids | last_ids_of(facts), release=release)
     files = distinct_values(released, "source_file")
-    counts = warehouse.facts.read(files).groupBy(F.col("source_file").alias("file_name")).count()
-    recounted = warehouse.ledger.read().join(counts, "file_name", "left")
+    recounted = warehouse.ledger.read().join(_facts_per_file(warehouse.facts.read(files)), "file_name", "left")
     warehouse.ledger.replace(recounted.withColumn("records_loaded", F.coalesce("count", "records_loaded")))
     quarantine.append(quarantine.read(files).where("not released"), files, release=None)
+
+
+def _facts_per_file(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(F.col("source_file").alias("file_name")).count()

@@ -82,9 +82,8 @@ class Warehouse:
 
     def commit_load(self, facts: DataFrame, last_ids: Mapping[str, int]) -> None:
         """Store the facts of some files, given each file's highest id. The ledger must list them next."""
-        self.facts.replace_partitions(
-            facts, rebalance=False, last_ids={**self.last_ids(), **last_ids}, last_load=sorted(last_ids)
-        )
+        notes = {"last_ids": {**self.last_ids(), **last_ids}, "adopted_files_noted": True}
+        self.facts.replace_partitions(facts, rebalance=False, last_load=sorted(last_ids), **notes)
 
     def unlogged_files(self, commit: Commit | None = None) -> list[str]:
         """The files whose facts a load has stored without, or without yet, logging them as loaded."""
