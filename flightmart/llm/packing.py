@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, owners, pack, ranges, unpack
-from flightmart.llm.corpus import document_texts
+from flightmart.llm.corpus import document_texts, join_to_texts
 from flightmart.llm.deficit_rounds import DeficitRounds
 from flightmart.llm.tokenising import ENCODING_PIECE_BYTES, Vocabulary
 from flightmart.llm.workers import Columns, map_pieces, numbers
@@ -70,7 +70,7 @@ def pack_mixture(
 
     with Workspace(docs.sparkSession) as work:
         places = keep_result(with_total_before(queued, "doc_tokens", "ahead", ["queue"], "doc_id", work))
-    return _place(encoded.join(places.drop("doc_tokens"), "doc_id"), rounds, window, vocabulary.id_type(end_id))
+    return _place(join_to_texts(encoded, places.drop("doc_tokens")), rounds, window, vocabulary.id_type(end_id))
 
 
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:

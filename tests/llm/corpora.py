@@ -1,7 +1,6 @@
 """Small corpora for tests. Every text here is made up."""
 
 import random
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
