@@ -103,7 +103,7 @@ def matched_nodes(labelled: DataFrame, forest: Forest, work: Workspace) -> tuple
     leaves = labelled.select("*", F.posexplode("labels").alias("tree", "label")).drop("labels")
     leaves = leaves.withColumn("branch", _node(F.lit(forest.least_depth)))
     forks = work.keep(leaves.groupBy("tree", "branch").count().where("count > 1").drop("count"))
-    tries = leaves.join(forks, ["tree", "branch"], "left_semi").drop("branch")
+    tries = leaves.join(forks.hint("shuffle_hash"), ["tree", "branch"], "left_semi").drop("branch")
     tries = work.keep(tries.sortWithinPartitions("tree", "label"))
 
     levels = tries.withColumn("depth", F.explode(F.lit(list(range(forest.least_depth, LABEL_DIGITS + 1)))))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, owners, pack, run_bounds, unpack
 from flightmart.llm.components import connected_components
-from flightmart.llm.corpus import document_texts, without_documents
+from flightmart.llm.corpus import document_texts, join_to_texts, without_documents
 from flightmart.llm.lsh_forest import Forest, matched_nodes, prefixes
 from flightmart.llm.words import words
 from flightmart.llm.workers import Columns, map_groups, map_pieces, numbers
@@ -58,7 +58,7 @@ def find_near_duplicates(
         members, depths = matched_nodes(distinct.select("doc_id", "n_shingles", "labels"), forest, work)
         tiles = _tiles(members, block_documents, work).join(distinct.select("doc_id", "labels"), "doc_id")
         needed = work.keep(_members_with_new_pairs(tiles, depths))
-        sets = work.keep(_shingle_sets(texts.join(needed.select("doc_id").distinct(), "doc_id"), forest))
+        sets = work.keep(_shingle_sets(join_to_texts(texts, needed.select("doc_id").distinct()), forest))
         described = distinct.select("doc_id", "copies", "labels").join(sets, "doc_id")
         verified = work.keep(_verify(needed.join(described, "doc_id"), depths, forest.threshold))
 
