@@ -18,7 +18,7 @@ from flightmart.llm.anchors import anchored_segments
 from flightmart.llm.arrays import bounds_of, pack, ranges, true_runs, unpack
 from flightmart.llm.burrows_wheeler import starts_of_repeats
 from flightmart.llm.corpus import document_texts
-from flightmart.llm.spans import merge, outside
+from flightmart.llm.spans import merge_per_row, outside
 from flightmart.llm.words import as_bytes
 from flightmart.llm.workers import Columns, map_groups, map_pieces, numbers
 from flightmart.llm.workspace import Workspace, keep_result
@@ -54,7 +54,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, block_byt
         spans = keep_result(repeated.groupBy(F.col("id").alias("doc_id")).agg(F.collect_list(span).alias("spans")))
 
     def cut_bytes(piece: pa.RecordBatch) -> Iterator[Columns]:
-        raw, removed = as_bytes(piece["text"]), [merge(found or []) for found in piece["spans"].to_pylist()]
+        raw, removed = as_bytes(piece["text"]), merge_per_row(piece["spans"])
         yield {
             "doc_id": piece["doc_id"],
             "n_bytes": [len(text) for text in raw],

@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from flightmart.llm.anchors import anchored_segments
 from flightmart.llm.arrays import GOLDEN, bounds_of, mix, owners, run_bounds
-from flightmart.llm.corpus import document_texts
+from flightmart.llm.corpus import document_texts, join_to_texts
 from flightmart.llm.prefix_groups import SUFFIX_PIECE_BYTES, PrefixGroups, plan_prefix_groups
-from flightmart.llm.spans import merge, outside
+from flightmart.llm.spans import merge_per_row, outside
 from flightmart.llm.words import as_bytes, words
 from flightmart.llm.workers import Columns, map_groups, map_pieces, numbers
 from flightmart.llm.workspace import Workspace, keep_result
+from flightmart.operators.rows import union_all
 
 MIN_WORDS = 13
 GROUP_SUFFIXES = 150_000
+# Subtrees are independent and are built in so many waves, so that only one wave's suffixes are on disk at a time.
+WAVES = 2
 
 
 def remove_repeated_passages(
@@ -51,7 +54,7 @@ def remove_repeated_passages(
 
     def cut_passages(piece: pa.RecordBatch) -> Iterator[Columns]:
         split = [text.split() for text in as_bytes(piece["text"])]
-        removed = [merge(found or []) for found in piece["spans"].to_pylist()]
+        removed = merge_per_row(piece["spans"])
         yield {
             "doc_id": piece["doc_id"],
             "n_words": [len(all_words) for all_words in split],
@@ -60,7 +63,7 @@ def remove_repeated_passages(
         }
 
     schema = "doc_id long, n_words long, n_removed long, text string"
-    return map_pieces(texts.join(spans, "doc_id", "left"), cut_passages, schema)
+    return map_pieces(join_to_texts(texts, spans, "left"), cut_passages, schema)
 
 
 def find_repeated_passages(
@@ -79,15 +82,15 @@ def deep_nodes(paths: np.ndarray, min_leaves: int) -> tuple[np.ndarray, np.ndarr
     """Grow the tree of the rows of ``paths`` from the root, one word per level, pruning thin branches.
 
     Returns:
-        The rows that reach full depth, node after node, and the bounds of the nodes among them.
+        The rows that reach full depth, node after node and in their own order within each, and the nodes' bounds.
     """
     leaves, sizes = np.arange(len(paths)), np.array([len(paths)])
     for depth in range(paths.shape[1]):
         edges = owners(sizes) << 32 | paths[leaves, depth]
-        order = np.argsort(edges, kind="stable")
+        order = np.argsort(edges)
         sizes = np.diff(run_bounds(edges[order]))
         leaves, sizes = leaves[order][np.repeat(sizes >= min_leaves, sizes)], sizes[sizes >= min_leaves]
-    return leaves, bounds_of(sizes)
+    return np.sort(owners(sizes) << 32 | leaves).astype(np.int32), bounds_of(sizes)
 
 
 def _maximal_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataFrame:
@@ -97,7 +100,8 @@ def _maximal_repeats(texts: DataFrame, depth: int, group_suffixes: int) -> DataF
         stretches = work.keep(_stretches(texts, work.keep(_spans_that_may_repeat(texts, depth)), depth))
         suffixes = stretches.agg(F.sum("suffixes")).first()[0] or 0
         groups = plan_prefix_groups(stretches, suffixes, depth, group_suffixes)
-        nodes = work.keep(_subtree_nodes(_deal_suffixes(stretches, groups), depth))
+        waves = (_deal_suffixes(stretches, groups, wave) for wave in range(WAVES))
+        nodes = union_all(work.keep(_subtree_nodes(packets, depth)) for packets in waves)
         if len(groups.levels[-1].crowded):
             nodes = _join_parts(nodes, work)
         leaves = nodes.select("first_doc_id", "first_start", F.inline(F.arrays_zip("doc_id", "start")))
@@ -131,7 +135,8 @@ def _spans_that_may_repeat(texts: DataFrame, depth: int) -> DataFrame:
         }
 
     schema = "key long, settled boolean, doc_id long, start int, windows int"
-    anchors = map_pieces(texts, find_anchors, schema, SUFFIX_PIECE_BYTES)
+    # Where a row goes depends on its piece. Sorted, a task that is run again forms the same pieces.
+    anchors = map_pieces(texts.sortWithinPartitions("doc_id"), find_anchors, schema, SUFFIX_PIECE_BYTES)
     shared = anchors.withColumn("rows", F.count("*").over(Window.partitionBy("key"))).where("settled or rows > 1")
     return _spans_per_document(shared, F.col("windows") + depth - 1)
 
@@ -141,7 +146,7 @@ def _stretches(texts: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
 
     def cut_stretches(piece: pa.RecordBatch) -> Iterator[Columns]:
         split = [text.split() for text in as_bytes(piece["text"])]
-        found = [(row, *span) for row, own in enumerate(piece["spans"].to_pylist()) for span in merge(own)]
+        found = [(row, *span) for row, own in enumerate(merge_per_row(piece["spans"])) for span in own]
         rows, starts, ends = np.array(found).T
         yield {
             "doc_id": piece["doc_id"].take(rows),
@@ -150,15 +155,16 @@ def _stretches(texts: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
             "text": [b" ".join(split[row][start:end]) for row, start, end in found],
         }
 
-    return map_pieces(texts.join(spans, "doc_id"), cut_stretches, "doc_id long, start int, suffixes int, text string")
+    return map_pieces(join_to_texts(texts, spans), cut_stretches, "doc_id long, start int, suffixes int, text string")
 
 
-def _deal_suffixes(stretches: DataFrame, groups: PrefixGroups) -> DataFrame:
-    """Packets of suffixes, one per piece of the input and part of a group. Their words travel compressed."""
+def _deal_suffixes(stretches: DataFrame, groups: PrefixGroups, wave: int) -> DataFrame:
+    """A wave's packets of suffixes, one per piece of the input and part of a group. Their words travel compressed."""
 
     def pack_suffixes(piece: pa.RecordBatch) -> Iterator[Columns]:
         tokens = words(piece["text"])
         first, group, parts = groups.assign(tokens)
+        first, group, parts = (column[group % WAVES == wave] for column in (first, group, parts))
         row = owners(tokens.counts)[first]
         doc_id, start = (column[row] for column in numbers(piece, "doc_id", "start"))
         start = start + first - tokens.bounds[row]

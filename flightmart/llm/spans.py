@@ -1,19 +1,24 @@
-"""Half-open spans within one text."""
+"""Half-open spans within texts."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 
 Span = tuple[int, int]
 
 
-def merge(spans: Iterable[Sequence[int]]) -> list[Span]:
-    """The longest runs that the spans cover, in order. Spans that touch are joined."""
-    merged: list[Span] = []
-    for start, end in sorted(spans):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
+def merge_per_row(spans: pa.ListArray) -> list[list[Span]]:
+    """For each row of [start, end] pairs, the longest runs that they cover, in order. A null row has none."""
+    row = spans.value_parent_indices().to_numpy().astype(np.int64)
+    # With its row in the upper bits, no span can touch one of another row, and all rows are merged at once.
+    starts, ends = np.sort(spans.flatten().flatten().to_numpy().reshape(-1, 2).T | row << 32)
+    is_break = np.ones(len(row) + 1, bool)
+    is_break[1:-1] = starts[1:] > ends[:-1]
+    starts, ends = starts[is_break[:-1]], ends[is_break[1:]]
+    merged = list(zip(starts.astype(np.int32).tolist(), ends.astype(np.int32).tolist()))
+    return [merged[a:b] for a, b in pairwise(np.searchsorted(starts >> 32, np.arange(len(spans) + 1)).tolist())]
 
 
 def outside(sequence: Sequence, merged: list[Span]) -> list[Sequence]:
