@@ -1,5 +1,6 @@
 """Encoding texts as token ids with a tokenizer file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 from dataclasses import dataclass, field
@@ -10,16 +11,24 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from flightmart.llm.arrays import bounds_of, pack, unpack
+from flightmart.llm.words import as_bytes
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 ENCODING_PIECE_BYTES = 1 << 22
 REMEMBERED_WORDS = 600_000
 # The first bytes, in UTF-8, of the characters that count as white space.
 _WHITE_SPACE_LEADS = [*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]
-_WORDS_PER_CALL = 4096
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+_WORDS_AT_ONCE = 4096
+# A word that the tokenizer would not split any further: Latin, Greek or Cyrillic letters, after one space at most.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
+# A byte-level vocabulary spells a visible Latin-1 byte as itself, and the others, in order, from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 @dataclass(frozen=True)
@@ -49,14 +58,15 @@ class Vocabulary:
 class _Encoder:
     """A tokenizer that encodes each distinct word once, where that cannot change the result.
 
-    A plain byte-level tokenizer always starts afresh at a space that a visible character follows. Texts are cut
-    there, and the ids of the words are remembered, up to a fixed number of them. Other tokenizers get whole texts.
+    A plain byte-level tokenizer always starts afresh at certain places. Texts are cut there, and the ids of the
+    words between are remembered, up to a fixed number of them. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._by_word = (
@@ -64,7 +74,8 @@ class _Encoder:
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
-            and not any(token["rstrip"] or " " in token["content"] for token in added)
+            and not any(token["rstrip"] or set(token["content"]) & set(" \n.,") for token in added)
+            and not any(token["content"].isalpha() for token in added)
         )
         self._opens_word = np.ones(256, bool)
         self._opens_word[_WHITE_SPACE_LEADS + [token["content"].encode()[0] for token in added]] = False
@@ -74,10 +85,7 @@ class _Encoder:
         if not self._by_word:
             return unpack(self._encode_each(texts), np.uint32)
         data, bounds = unpack(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces[self._opens_word[data[spaces + 1]]]] = is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = self._cuts(data, bounds)
 
         # The remembered words come first and so keep their numbers; the dictionary continues with the new ones.
         known = len(self._words)
@@ -87,6 +95,16 @@ class _Encoder:
         values, word_bounds = unpack(ids.take(coded.indices[known:]), np.uint32)
         return values, word_bounds[np.searchsorted(cuts, bounds)]
 
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Cut before a space and after a lone line break that a word follows, and before a word's stop or comma."""
+        is_cut, before, at, after = np.zeros(len(data) + 1, bool), data[:-2], data[1:-1], data[2:]
+        spaces, breaks = np.flatnonzero(at == ord(" ")), np.flatnonzero(at == ord("\n"))
+        marks = np.flatnonzero((at == ord(".")) | (at == ord(",")))
+        is_lone = (before[breaks] > 0x20) & (before[breaks] < 0x80) & self._opens_word[after[breaks]]
+        is_cut[spaces[self._opens_word[after[spaces]]] + 1] = is_cut[breaks[is_lone] + 2] = True
+        is_cut[marks[_IS_ALPHANUMERIC[before[marks]]] + 1] = is_cut[bounds] = True
+        return np.flatnonzero(is_cut)
+
     def _remember(self, words: pa.Array, ids: pa.Array) -> None:
         """Keep the words seen first, which are mostly the common ones. A long word counts as several."""
         weight = np.cumsum(1 + np.diff(unpack(words)[1]) // 32)
@@ -95,12 +113,19 @@ class _Encoder:
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.large_binary())]
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL].cast(pa.large_string()).to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        for start in range(0, len(texts), _WORDS_AT_ONCE):
+            some = texts[start : start + _WORDS_AT_ONCE].cast(pa.large_string())
+            is_plain = pc.and_(pc.match_substring_regex(some, _PLAIN_WORD), self._by_word)
+            ids = list(map(self._encode_one, as_bytes(some), is_plain.to_pylist()))
             parts.append(pack(np.fromiter(chain.from_iterable(ids), np.uint32), bounds_of(list(map(len, ids)))))
         return pa.concat_arrays(parts)
 
+    def _encode_one(self, text: bytes, is_plain_word: bool) -> list[int]:
+        """A plain word goes straight to the tokenizer's model; the steps before it would take most of the time."""
+        if is_plain_word:
+            return [token.id for token in self._model.tokenize(codecs.charmap_decode(text, None, _BYTE_SPELLING)[0])]
+        return self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids
+
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:

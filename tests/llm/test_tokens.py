@@ -18,9 +18,9 @@ from flightmart.llm.packing import assemble_sequences, pack_mixture
 from flightmart.llm.token_records import read_shuffled, read_token_records, write_token_records
 from flightmart.llm.tokenising import Vocabulary
 from tests.builders import rows_of
-from tests.llm.corpora import by_id, documents, odd_texts, prose, untidy
+from tests.llm.corpora import by_id, documents, odd_texts, prose, stored_texts, untidy
 
-FRAGMENTS = [*"   \n\t\x0b\x1c\x85   　aé9.<😀", "the", "'s", "'", "ll", "<|endoftext|>", "\r\n"]
+FRAGMENTS = [*"   \n\t\x0b\x1c\x85   　aéíß×Ωж日9.,<😀", "the", "'s", "'", "ll", "<|endoftext|>", "\r\n"]
 load_tokenizer = cache(Tokenizer.from_str)
 
 
@@ -37,6 +37,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(vocabulary, texts):
     assert found == [plain_ids(vocabulary, text, 0) for text in texts]
 
 
+def test_every_character_near_the_plain_letters_and_the_sample_corpus_encode_as_whole_texts(vocabulary, sample_data):
+    for text in (" ".join(f"a{chr(point)}b" for point in range(0x600)), "\n".join(stored_texts(sample_data).values())):
+        assert vocabulary.encode(pa.array([text]), 0)[0].astype("<u4").tobytes() == plain_ids(vocabulary, text, 0)
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_a_full_memory_another_kind_of_tokenizer_and_a_wide_end_id(monkeypatch, file):
     monkeypatch.setattr(tokenising, "REMEMBERED_WORDS", 20)
