@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from flightmart.llm.anchors import anchored_segments
 from flightmart.llm.arrays import bounds_of, pack, ranges, true_runs, unpack
 from flightmart.llm.burrows_wheeler import starts_of_repeats
-from flightmart.llm.corpus import document_texts
+from flightmart.llm.corpus import document_texts, join_to_texts
 from flightmart.llm.spans import merge_per_row, outside
 from flightmart.llm.words import as_bytes
 from flightmart.llm.workers import Columns, map_groups, map_pieces, numbers
-from flightmart.llm.workspace import Workspace, keep_result
+from flightmart.llm.workspace import Workspace, keep_result, shuffle_partitions
 
 MIN_BYTES = 400
 BLOCK_BYTES = 1 << 20
@@ -63,7 +63,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = MIN_BYTES, block_byt
         }
 
     schema = "doc_id long, n_bytes long, spans array<struct<start: int, end: int>>, kept binary"
-    return map_pieces(texts.join(spans, "doc_id", "left"), cut_bytes, schema)
+    return map_pieces(join_to_texts(texts, spans, "left"), cut_bytes, schema)
 
 
 def _repeated_windows(
@@ -76,7 +76,7 @@ def _repeated_windows(
             F.sum("copies").alias("copies"), F.min("id").alias("id"), F.min_by("start", "id").alias("start")
         )
     )
-    found = segments.where("copies > 1").select(F.col("segment").alias("id"), F.lit(0).alias("start"), "windows")
+    copied = occurrences.join(segments.where("copies > 1"), "segment", "left_semi").select("id", "start", "windows")
     length = F.col("windows") + window - 1
     recurs = (F.count("*") > 1) | F.bool_or("periodic")
     anchors = segments.groupBy("anchor").agg(recurs.alias("recurs"), F.sum(length).alias("bytes"))
@@ -84,16 +84,16 @@ def _repeated_windows(
     crowded = (F.col("bytes") > block_bytes) & F.lit(len(anchor_sizes) > 1)
     shared = work.keep(anchors.where("recurs").select("anchor", crowded.alias("crowded")))
     kinds = {row.crowded for row in shared.select("crowded").distinct().collect()}
-    if kinds:
-        fetched = work.keep(_fetch_segments(strings, segments.join(shared, "anchor").withColumn("length", length)))
-        found = found.unionByName(_search_blocks(fetched.where("not crowded"), window))
-        if True in kinds:
-            dense = fetched.where("crowded").repartition("id")
-            found = found.unionByName(_repeated_windows(dense, window, anchor_sizes[1:], block_bytes, work))
-    inside = work.keep(found.toDF("segment", "offset", "repeated"))
-    return occurrences.join(inside, "segment").select(
-        "id", (F.col("start") + F.col("offset")).alias("start"), F.col("repeated").alias("windows")
-    )
+    if not kinds:
+        return copied
+    fetched = work.keep(_fetch_segments(strings, segments.join(shared, "anchor").withColumn("length", length)))
+    found = _search_blocks(fetched.where("not crowded"), window)
+    if True in kinds:
+        dense = fetched.where("crowded").repartition("id")
+        found = found.unionByName(_repeated_windows(dense, window, anchor_sizes[1:], block_bytes, work))
+    # Copied segments are searched only for the sake of the others, each of which has just one occurrence.
+    single = work.keep(found.toDF("segment", "offset", "repeated")).join(segments.where("copies = 1"), "segment")
+    return copied.union(single.select("id", F.col("start") + F.col("offset"), "repeated"))
 
 
 def _cut_segments(strings: DataFrame, window: int, anchor_size: int) -> DataFrame:
@@ -137,7 +137,7 @@ def _fetch_segments(strings: DataFrame, wanted: DataFrame) -> DataFrame:
     fields = F.struct("segment", "anchor", "crowded", "copies", "start", "length")
     places = wanted.groupBy("id").agg(F.collect_list(fields).alias("places"))
     schema = "id binary, text binary, copies long, anchor long, crowded boolean"
-    return map_pieces(strings.join(places, "id").select("text", "places"), fetch_segments, schema)
+    return map_pieces(join_to_texts(strings, places, key="id").select("text", "places"), fetch_segments, schema)
 
 
 def _search_blocks(segments: DataFrame, window: int) -> DataFrame:
@@ -151,6 +151,5 @@ def _search_blocks(segments: DataFrame, window: int) -> DataFrame:
         row = np.searchsorted(begins, starts, "right") - 1
         yield {"id": piece["id"].take(row), "start": starts - begins[row], "windows": ends - starts}
 
-    return map_groups(
-        segments.select("anchor", "id", "text"), ["anchor"], search_block, "id binary, start int, windows int"
-    )
+    schema, tasks = "id binary, start int, windows int", shuffle_partitions(segments.sparkSession)
+    return map_groups(segments.select("anchor", "id", "text"), ["anchor"], search_block, schema, tasks)

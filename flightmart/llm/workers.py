@@ -50,15 +50,16 @@ def map_pieces(df: DataFrame, kernel: Kernel, schema: str, piece_bytes: int = PI
     return map_stream(df, _piecewise(kernel, lambda batches: pieces(batches, piece_bytes)), schema)
 
 
-def map_groups(
-    df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, piece_bytes: int = PIECE_BYTES
-) -> DataFrame:
+def map_groups(df: DataFrame, keys: Sequence[str], kernel: Kernel, schema: str, tasks: int | None = None) -> DataFrame:
     """Shuffle by integer keys and run a kernel over pieces that hold whole groups, sorted by key.
 
     One call serves many small groups. The caller must see to it that no group outgrows a task's memory.
+
+    Args:
+        tasks: a fixed number, for a kernel so costly that Spark should not merge small partitions.
     """
-    grouped = df.repartition(*keys).sortWithinPartitions(*keys)
-    return map_stream(grouped, _piecewise(kernel, lambda batches: _whole(pieces(batches, piece_bytes), keys)), schema)
+    grouped = (df.repartition(tasks, *keys) if tasks else df.repartition(*keys)).sortWithinPartitions(*keys)
+    return map_stream(grouped, _piecewise(kernel, lambda batches: _whole(pieces(batches, PIECE_BYTES), keys)), schema)
 
 
 def pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
