@@ -16,6 +16,7 @@ from flightmart.llm.skip_chain import Entity, SkipChainModel, fit_skip_chain
 from flightmart.llm.workers import Columns, map_pieces
 
 TRAINING_PASSAGES = 500
+_CANDIDATES_PER_PASSAGE = 4
 _PASSAGE_BYTES = (200, 4000)
 _LABELLING_PIECE_BYTES = 1 << 20
 
@@ -29,9 +30,11 @@ def bootstrap_model(docs: DataFrame, passages: int = TRAINING_PASSAGES) -> SkipC
         passages: the size of the sample that is collected: short documents without digits or ``@``, which are
             least likely to hold personal data of their own, chosen by a hash of their text.
     """
-    short = docs.select(text_or_empty()).where(F.octet_length("text").between(*_PASSAGE_BYTES))
-    sample = short.where(~F.col("text").rlike("[0-9@]")).orderBy(F.xxhash64("text")).limit(passages)
-    found = sorted({row.text for row in sample.collect()})
+    # Thinned first to a few times the sample, or every task of a large corpus would offer a whole sample of its own.
+    stride = max(docs.count() // (_CANDIDATES_PER_PASSAGE * passages), 1)
+    thinned = docs.select(text_or_empty()).where(F.xxhash64("text") % stride == 0)
+    suitable = thinned.where(F.octet_length("text").between(*_PASSAGE_BYTES) & ~F.col("text").rlike("[0-9@]"))
+    found = sorted(row.text for row in suitable.distinct().orderBy(F.xxhash64("text")).take(passages))
     return fit_skip_chain(*planted_examples(found + [filler_passage(seed) for seed in range(len(found), passages)]))
 
 
