@@ -15,6 +15,7 @@ import io
 import struct
 from collections.abc import Iterable, Iterator
 from itertools import groupby, islice, pairwise
+from operator import itemgetter
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -25,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightmart.llm.arrays import run_bounds
 from flightmart.llm.corpus import document_texts
 from flightmart.llm.framing import CorruptRecordError, frame, read_frame
 from flightmart.llm.tokenising import ENCODING_PIECE_BYTES, Vocabulary
@@ -34,6 +36,7 @@ from flightmart.sources.filesystem import Folder, escape_glob
 
 END_ID = 0
 FILE_BYTES = 1 << 28
+FETCH_BYTES = 1 << 24
 _HEADER = struct.Struct("<qB")
 _BUFFER_BYTES = 1 << 20
 _ROWS_PER_BATCH = 256
@@ -114,26 +117,37 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     return map_pieces(files, read_files, "doc_id long, start long, ids binary")
 
 
-def read_shuffled(spark: SparkSession, path: str, seed: int) -> DataFrame:
+def read_shuffled(spark: SparkSession, path: str, seed: int, fetch_bytes: int = FETCH_BYTES) -> DataFrame:
     """Every record (``doc_id``, ``ids``) once, in an order that only the seed decides.
 
-    Only the index is sorted. Each record is then fetched by its offset, so the ids never pass through a shuffle.
+    Only the index is sorted, so the ids never pass through a shuffle. A task takes about ``fetch_bytes`` of its
+    records at a time, opens each of their files once, and reads them by ascending offset. A damaged record, or
+    another one than the index names, fails the job.
     """
     index, location = _read_part(spark, path, "index"), Folder(spark, f"{path}/records").resolve()
 
-    def records(entries: list[dict]) -> Iterator[dict]:
-        system, folder = _file_system(location)
-        for entry in entries:
-            with system.open_input_file(f"{folder}/{entry['file']}") as file:
-                yield _parse(read_frame(io.BytesIO(file.read_at(entry["size"], entry["offset"]))))
-
     def fetch_records(piece: pa.RecordBatch) -> Iterator[Columns]:
-        return _batched(records(piece.to_pylist()))
+        system, folder = _file_system(location)
+        for begin, end in pairwise(run_bounds(np.cumsum(piece["size"].to_numpy()) // fetch_bytes).tolist()):
+            yield from _batched(_fetch(system, folder, piece.slice(begin, end - begin).to_pylist()))
 
-    shuffled = index.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").select("file", "offset", "size")
+    shuffled = index.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").drop("n_tokens")
     return map_pieces(shuffled, fetch_records, "doc_id long, ids binary")
 
 
+def _fetch(system: FileSystem, folder: str, entries: list[dict]) -> list[dict]:
+    """The records of some index entries, in the entries' order."""
+    found = {}
+    for name, own in groupby(sorted(entries, key=itemgetter("file", "offset")), key=itemgetter("file")):
+        with system.open_input_file(f"{folder}/{name}") as file:
+            for entry in own:
+                record = _parse(read_frame(io.BytesIO(file.read_at(entry["size"], entry["offset"]))))
+                if record["doc_id"] != entry["doc_id"]:
+                    raise CorruptRecordError(f"{name} lacks document {entry['doc_id']} at byte {entry['offset']}")
+                found[entry["doc_id"]] = record
+    return [found[entry["doc_id"]] for entry in entries]
+
+
 def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
     return spark.read.parquet(escape_glob(f"{path}/{part}"))
 

@@ -60,10 +60,20 @@ def test_records_come_back_in_order_and_shuffled(spark, vocabulary, tmp_path):
     assert by_id(read_token_records(spark, path), "start", "ids") == dict(zip(texts, zip(starts, ids)))
     assert len(os.listdir(f"{path}/records")) > 3
 
-    once, again, other = (read_shuffled(spark, path, seed).collect() for seed in (1, 1, 2))
+    once, other = (read_shuffled(spark, path, seed).collect() for seed in (1, 2))
+    again = read_shuffled(spark, path, 1, fetch_bytes=100).collect()
     assert once == again != other and sorted(once) == sorted(other) == list(zip(texts, ids)) != once
 
 
+def test_a_shuffled_read_refuses_a_sound_file_of_another_dataset(spark, vocabulary, tmp_path):
+    for doc_id in (1, 2):
+        write_token_records(documents(spark, {doc_id: "some text"}), str(tmp_path / f"set{doc_id}"), vocabulary)
+    own, foreign = sorted(tmp_path.glob("set*/records/*.records"))
+    own.write_bytes(foreign.read_bytes())
+    with pytest.raises(PythonException, match="lacks document 1"):
+        read_shuffled(spark, str(tmp_path / "set1"), seed=0).collect()
+
+
 @pytest.mark.parametrize("damage", [lambda data: data[:-1], lambda data: data + b"!", lambda data: data[::-1]])
 def test_a_damaged_file_fails_the_read_and_a_dataset_is_never_overwritten(spark, vocabulary, tmp_path, damage):
     # The damage is made up for the test.
