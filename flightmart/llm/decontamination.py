@@ -1,9 +1,11 @@
 """Finding benchmark items in documents, even with their sentences reordered, by greedy string tiling.
 
 A seed is a run of ``min_match`` terms, and every tile is made of seeds that both sides share. Documents keep only
-the stretches whose seeds pass a Bloom filter of the benchmark's. Those seeds are joined to the items, and each
-pair that shares enough of them is tiled. The filter has a fixed size and never loses a seed, so the benchmark may
-be of any size.
+the seeds that pass a Bloom filter of the benchmark's. Those are joined to the items, and each pair that shares
+enough of them is tiled. The filter has a fixed size and never loses a seed, so the benchmark may be of any size.
+
+A pair carries only the seeds that its two sides share. A page that reprints a whole benchmark therefore costs no
+more than one page for each of its items, and is spread over as many tasks.
 """
 
 from collections.abc import Iterator
@@ -86,13 +88,13 @@ def _leaks(texts: DataFrame, benchmark: DataFrame, tiling: Tiling) -> DataFrame:
         items = _items(benchmark, tiling.min_match).groupBy("pattern", "seeds").agg(F.min("item_id").alias("item_id"))
         items = work.keep(items.withColumn("item", F.xxhash64("pattern")))
         item_seeds = items.select("item", F.size("pattern").alias("terms"), F.posexplode("seeds").alias("at", "seed"))
-        excerpts = work.keep(_excerpts(texts, _bloom_filter(item_seeds, tiling.filter_words), tiling.min_match))
-        doc_seeds = excerpts.select("doc_id", F.explode(F.array_distinct("seeds")).alias("seed"))
+        sightings = work.keep(_sightings(texts, _bloom_filter(item_seeds, tiling.filter_words), tiling.min_match))
+        doc_seeds = sightings.select("doc_id", F.explode(F.array_distinct("seed")).alias("seed"))
         joined = doc_seeds.join(_distinctive_seeds(item_seeds, tiling), "seed")
         # Each shared seed of an item covers at most its own terms, which bounds what tiling could reach.
         reachable = (F.col("count") * tiling.min_match + F.col("granted")) / F.col("terms")
         promising = joined.groupBy("doc_id", "item", "terms", "granted").count().where(reachable >= tiling.threshold)
-        pairs = promising.join(excerpts, "doc_id").join(items, "item").select("doc_id", "item", "pattern", "excerpt")
+        pairs = _shared_seeds(promising, item_seeds, sightings).join(items.select("item", "pattern"), "item")
         leaks = _tile_pairs(pairs, tiling.min_match).where(F.col("coverage") >= tiling.threshold)
         return keep_result(leaks.join(items, "item").select("doc_id", "item_id", "coverage", "n_tiles", "longest_tile"))
 
@@ -145,35 +147,57 @@ def _bloom_filter(seeds: DataFrame, size: int) -> np.ndarray:
     return bloom
 
 
-def _excerpts(texts: DataFrame, bloom: np.ndarray, size: int) -> DataFrame:
-    """The documents with ``seeds`` that pass the filter, and as ``excerpt`` the stretches that those cover."""
+def _sightings(texts: DataFrame, bloom: np.ndarray, size: int) -> DataFrame:
+    """The documents with seeds that pass the filter: parallel arrays of each ``seed`` and its term's ``position``."""
     shared = texts.sparkSession.sparkContext.broadcast(bloom)
 
-    def take_excerpts(piece: pa.RecordBatch) -> Iterator[Columns]:
+    def sight_seeds(piece: pa.RecordBatch) -> Iterator[Columns]:
         tokens = terms(piece["text"].to_pylist())
         first, seeds = _seeds(tokens, size)
         word = shared.value[(seeds >> 12) % len(shared.value)]
         passes = np.flatnonzero(word >> (seeds & 63) & word >> (seeds >> 6 & 63) & 1)
-        covered = np.unique(first[passes, None] + np.arange(size))
-        # The term after each stretch is kept as a zero, which equals no term and so keeps the stretches apart.
-        places = np.union1d(covered, covered + 1)
-        excerpt = np.zeros(len(places), np.int64)
-        excerpt[np.searchsorted(places, covered)] = tokens.hashes[covered].view(np.int64)
-        seed_bounds = np.searchsorted(first[passes], tokens.bounds)
+        bounds = np.searchsorted(first[passes], tokens.bounds)
+        positions = first[passes] - np.repeat(tokens.bounds[:-1], np.diff(bounds))
         columns = {
             "doc_id": piece["doc_id"],
-            "seeds": pa.ListArray.from_arrays(seed_bounds, seeds[passes]),
-            "excerpt": pa.ListArray.from_arrays(np.searchsorted(places, tokens.bounds), excerpt),
+            "seed": pa.ListArray.from_arrays(bounds, seeds[passes]),
+            "position": pa.ListArray.from_arrays(bounds, positions),
         }
-        yield pa.record_batch(columns).filter(np.diff(seed_bounds) > 0)
+        yield pa.record_batch(columns).filter(np.diff(bounds) > 0)
+
+    return map_pieces(texts, sight_seeds, "doc_id long, seed array<long>, position array<int>")
+
+
+def _shared_seeds(pairs: DataFrame, item_seeds: DataFrame, sightings: DataFrame) -> DataFrame:
+    """For each pair, all that is ``shared``: a seed's ``position`` in the document, and where the item has it."""
+    once_each = item_seeds.groupBy("item", "seed").agg(F.min("at").alias("at"))
+    return (
+        pairs.select("doc_id", "item")
+        .join(once_each, "item")
+        .join(sightings.select("doc_id", F.inline(F.arrays_zip("seed", "position"))), ["doc_id", "seed"])
+        .groupBy("doc_id", "item")
+        .agg(F.collect_list(F.array("position", "at")).alias("shared"))
+    )
 
-    return map_pieces(texts, take_excerpts, "doc_id long, seeds array<long>, excerpt array<long>")
+
+def _excerpt(pattern: np.ndarray, shared: np.ndarray, size: int) -> np.ndarray:
+    """The stretches of a document that shared seeds cover. They hold every tile, in the document's order."""
+    in_document, in_item = (column[:, None] + np.arange(size) for column in shared.T)
+    # The term after each stretch is kept as a zero, which equals no term and so keeps the stretches apart.
+    places = np.union1d(in_document, in_document + 1)
+    excerpt = np.zeros(len(places), np.int64)
+    excerpt[np.searchsorted(places, in_document)] = pattern[in_item]
+    return excerpt
 
 
 def _tile_pairs(pairs: DataFrame, min_match: int) -> DataFrame:
+    def tile_lengths(pattern: np.ndarray, shared: pa.ListScalar) -> list[int]:
+        excerpt = _excerpt(pattern, shared.values.flatten().to_numpy().reshape(-1, 2), min_match)
+        return [tile.length for tile in greedy_tiles(pattern.tolist(), excerpt.tolist(), min_match)]
+
     def tile_pairs(piece: pa.RecordBatch) -> Iterator[Columns]:
-        patterns, excerpts = piece["pattern"].to_pylist(), piece["excerpt"].to_pylist()
-        lengths = [[tile.length for tile in greedy_tiles(*pair, min_match)] for pair in zip(patterns, excerpts)]
+        patterns = [pattern.values.to_numpy() for pattern in piece["pattern"]]
+        lengths = list(map(tile_lengths, patterns, piece["shared"]))
         yield {
             "doc_id": piece["doc_id"],
             "item": piece["item"],

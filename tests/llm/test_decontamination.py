@@ -62,6 +62,13 @@ def test_a_phrase_that_all_items_share_still_counts_towards_coverage(spark):
     assert rows_of(found, "doc_id", "item_id", "coverage") == [(1, 12, 12 / 18), (2, 3, 17 / 32), (2, 12, 12 / 18)]
 
 
+def test_a_page_that_reprints_a_whole_benchmark_leaks_every_item(spark):
+    items = [(number, prose(f"item {number}", 40)) for number in range(3000)]
+    page = " Next question: ".join(text for _, text in reversed(items))
+    found = find_leaks(documents(spark, {1: page, 2: prose(0, 100)}), benchmark(spark, items))
+    assert rows_of(found, "doc_id", "item_id", "coverage", "n_tiles") == [(1, number, 1.0, 1) for number, _ in items]
+
+
 def test_an_empty_benchmark_flags_nothing(spark):
     flagged = flag_contaminated(documents(spark, {1: prose(0, 30)}), benchmark(spark, []))
     assert by_id(flagged, "contaminated") == {1: (False,)}
