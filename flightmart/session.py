@@ -23,6 +23,8 @@ LOCAL_SETTINGS = {
     "spark.sql.shuffle.partitions": "16",
     "spark.sql.files.openCostInBytes": "512k",
     "spark.buffer.pageSize": "2m",
+    # By default each folder of a table is listed by a task of its own, which takes far longer to start than to run.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
 }
 
 
