@@ -4,8 +4,8 @@ Documents with the same words enter the forest once. The documents under one nod
 blocks make a tile, which is verified by one matrix product. A pair belongs to the first tree in which it meets,
 so it is counted once. A tile reports per member how many links it has and one spanning edge, never the pairs.
 
-Counting the links of ``n`` different texts that all resemble each other takes ``n * n`` arithmetic by nature. It
-is spread evenly over tiles of a fixed size.
+A large family of near copies is first reduced to a clique (see :mod:`flightmart.llm.cliques`), whose links are
+counted by an aggregate and need no tiles. Only the texts too far from its centre are compared with all the others.
 """
 
 from collections.abc import Iterator
@@ -14,10 +14,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightmart.llm.arrays import bounds_of, owners, pack, run_bounds, unpack
+from flightmart.llm.cliques import find_cliques
 from flightmart.llm.components import connected_components
 from flightmart.llm.corpus import document_texts, join_to_texts, without_documents
 from flightmart.llm.lsh_forest import Forest, matched_nodes, prefixes
@@ -27,7 +28,8 @@ from flightmart.llm.workspace import Workspace, keep_result
 
 BLOCK_DOCUMENTS = 768
 BLOCK_SHINGLES = 500_000
-_TILE = ["tree", "node", "low_block", "high_block"]
+_NODE = ["tree", "node"]
+_TILE = [*_NODE, "low_block", "high_block"]
 _TILE_SCHEMA = "tree int, node long, low_block int, high_block int, block int, doc_id long"
 _MATRIX_COLUMNS = 4096
 
@@ -56,11 +58,17 @@ def find_near_duplicates(
             )
         )
         members, depths = matched_nodes(distinct.select("doc_id", "n_shingles", "labels"), forest, work)
-        tiles = _tiles(members, block_documents, work).join(distinct.select("doc_id", "labels"), "doc_id")
-        needed = work.keep(_members_with_new_pairs(tiles, depths))
-        sets = work.keep(_shingle_sets(join_to_texts(texts, needed.select("doc_id").distinct()), forest))
-        described = distinct.select("doc_id", "copies", "labels").join(sets, "doc_id")
-        verified = work.keep(_verify(needed.join(described, "doc_id"), depths, forest.threshold))
+        members = work.keep(_in_shared_nodes(members, block_documents, work))
+        sets = work.keep(_shingle_sets(join_to_texts(texts, members.select("doc_id").distinct()), forest))
+        crowded = _batches(members, work).join(distinct.select("doc_id", "copies"), "doc_id")
+        cliques = find_cliques(join_to_texts(sets, crowded), forest.threshold, work)
+
+        described = distinct.join(cliques, "doc_id", "left").select(
+            "doc_id", "copies", "labels", F.coalesce("clique", "doc_id").alias("clique")
+        )
+        needed = work.keep(_members_with_new_pairs(_tiles(members, cliques, work).join(described, "doc_id"), depths))
+        verified = work.keep(_verify(needed.join(described.join(sets, "doc_id"), "doc_id"), depths, forest.threshold))
+        verified = verified.unionByName(cliques.withColumnRenamed("clique", "parent"))
 
         edges = verified.where("parent < doc_id").select(F.col("doc_id").alias("node"), "parent").distinct()
         classes = connected_components(edges, work).withColumnRenamed("node", "doc_id")
@@ -107,28 +115,65 @@ def _shingle_sets(texts: DataFrame, forest: Forest) -> DataFrame:
     return map_pieces(texts, list_shingles, "doc_id long, shingles binary")
 
 
-def _tiles(members: DataFrame, block_documents: int, work: Workspace) -> DataFrame:
-    """Each member of a shared node, once for each tile that its block is part of."""
-    blocks = F.ceil(F.greatest(F.count("*") / block_documents, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    nodes = members.groupBy("tree", "node").agg(F.count("*").alias("members"), blocks.alias("blocks"))
+def _blocks(load: Column) -> Column:
+    return F.ceil(load / BLOCK_SHINGLES).cast("int")
+
+
+def _in_shared_nodes(members: DataFrame, block_documents: int, work: Workspace) -> DataFrame:
+    """The members that aren't alone in their node, with the ``load`` they put on a block and the node's ``blocks``."""
+    load = F.greatest("n_shingles", F.lit(BLOCK_SHINGLES // block_documents))
+    members = members.select(*_NODE, "doc_id", load.alias("load"))
+    nodes = members.groupBy(*_NODE).agg(F.count("*").alias("members"), _blocks(F.sum("load")).alias("blocks"))
+    return members.join(work.keep(nodes.where("members > 1").drop("members")), _NODE)
+
+
+def _batches(members: DataFrame, work: Workspace) -> DataFrame:
+    """Put each member of a node of several blocks in one block-sized ``batch``, with others of its fullest node."""
+    homes = work.keep(
+        members.where("blocks > 1").groupBy("doc_id", "load").agg(F.max(F.struct("blocks", *_NODE)).alias("home"))
+    )
+    sizes = work.keep(homes.groupBy("home").agg(_blocks(F.sum("load")).alias("batches")))
+    batch = F.xxhash64("home", F.pmod(F.hash("doc_id"), "batches"))
+    return homes.join(sizes, "home").select("doc_id", batch.alias("batch"))
+
+
+def _tiles(members: DataFrame, cliques: DataFrame, work: Workspace) -> DataFrame:
+    """Each member of a shared node, once for each tile that its block is part of.
+
+    In a node of several blocks the largest clique, its ``core``, has blocks of its own. They follow the ``loose``
+    blocks of the other members and are paired with those alone.
+    """
+    members = members.join(cliques.select("doc_id", "clique"), "doc_id", "left")
+    loads = members.where("blocks > 1").groupBy(*_NODE, "clique").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    cores = loads.groupBy(*_NODE).agg(
+        largest["clique"].alias("core"),
+        _blocks(largest["load"]).alias("core_blocks"),
+        _blocks(F.sum("load") - largest["load"]).alias("loose"),
+    )
+    in_core, loose = F.col("clique") == F.col("core"), F.coalesce("loose", "blocks")
+    spread = F.hash("doc_id")
+    block = F.when(in_core, loose + F.pmod(spread, "core_blocks")).otherwise(F.pmod(spread, loose))
+    partners = F.when(in_core, loose).otherwise(loose + F.coalesce("core_blocks", F.lit(0)))
     return (
-        members.join(work.keep(nodes.where("members > 1")), ["tree", "node"])
-        .withColumn("block", F.pmod(F.hash("doc_id"), "blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.join(work.keep(cores), _NODE, "left")
+        .where(loose > 0)
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
         .select(*_TILE, "block", "doc_id")
     )
 
 
 def _new_pairs(piece: pa.RecordBatch, depths: list[int]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per tile: the rows of its two blocks, and which of their pairs have met in no earlier tree."""
-    tree, node, low, high, block = numbers(piece, *_TILE, "block")
+    """Per tile: the rows of its two blocks, and which of their pairs have met in no clique or earlier tree."""
+    tree, node, low, high, block, clique = numbers(piece, *_TILE, "block", "clique")
     nodes = prefixes(piece["labels"].flatten().to_numpy().reshape(len(piece), -1), depths).T
     for begin, end in pairwise(run_bounds(tree, node, low, high).tolist()):
         rows = np.arange(begin, end)
         left, right = rows[block[rows] == low[begin]], rows[block[rows] == high[begin]]
         earlier = nodes[: tree[begin]]
-        new = (earlier[:, left, None] != earlier[:, None, right]).all(axis=0)
+        new = (earlier[:, left, None] != earlier[:, None, right]).all(axis=0) & (clique[left, None] != clique[right])
         if low[begin] == high[begin]:
             new &= left[:, None] < right
         if new.any():

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from flightmart.llm import similarity_join
 from flightmart.llm.components import connected_components
 from flightmart.llm.exact_duplicates import drop_exact_duplicates, find_exact_duplicates
 from flightmart.llm.lsh_forest import LABEL_DIGITS, Forest
@@ -64,6 +65,23 @@ def test_a_large_family_and_a_long_chain_lose_no_link(spark, threshold, block_do
     assert by_id(found, "class_id", "n_links") == similar_classes(texts, threshold)
 
 
+def test_a_family_of_close_copies_is_counted_without_pairing_its_members(spark, monkeypatch):
+    original, size, tile_rows = prose("original", 200), 2000, []
+    # Each of the last two is too far from the original for its clique, yet close enough to every other text.
+    texts = {seed: edited(original, 1, seed) for seed in range(size)}
+    texts |= {-1: texts[0], -2: f"{original} {prose(0, 23)}", -3: f"{original} {prose(0, 24)}"}
+    choose = similarity_join._members_with_new_pairs
+
+    def count_and_choose(tiles, depths):
+        tile_rows.append(tiles.count())
+        return choose(tiles, depths)
+
+    monkeypatch.setattr(similarity_join, "_members_with_new_pairs", count_and_choose)
+    found = find_near_duplicates(documents(spark, texts), block_documents=40)
+    assert by_id(found, "class_id", "n_links") == dict.fromkeys(texts, (-3, len(texts) - 1))
+    assert tile_rows[0] < 2 * Forest().trees * size
+
+
 def test_a_pair_right_at_the_threshold_is_linked_and_one_just_below_is_not(spark):
     texts = {1: prose(0, 104), 2: prose(0, 84), 3: prose(1, 104), 4: prose(1, 83)}
     found = by_id(find_near_duplicates(documents(spark, texts)), "class_id", "n_links")
