@@ -78,8 +78,14 @@ def flag_unknown_airports(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def accepted_flights(cleaned: DataFrame, airports: DataFrame) -> DataFrame:
-    """The cleaned flights whose origin and destination are both among the airports."""
-    return flag_unknown_airports(cleaned, airports).where("not rejected").select(*cleaned.columns)
+    """The cleaned flights whose origin and destination are both among the airports, which may repeat.
+
+    In a semi join Spark can only broadcast the airports, however small a few columns of the flights look to it.
+    """
+    known = airports.select(F.col("airport_code").alias("_known"))
+    for role in ("origin", "dest"):
+        cleaned = cleaned.join(known, F.col(f"{role}_airport_code") == F.col("_known"), "left_semi")
+    return cleaned
 
 
 def departure_weather(weather: DataFrame) -> DataFrame:

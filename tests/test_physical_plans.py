@@ -16,7 +16,7 @@ from flightmart.sources.flight_files import read_flight_files
 from flightmart.sources.scratch import Scratch
 from flightmart.sql_definitions import sql_for
 from flightmart.warehouse.airports import usable_airports
-from flightmart.warehouse.facts import build_fact_flights, clean_flights, departure_weather
+from flightmart.warehouse.facts import accepted_flights, build_fact_flights, clean_flights, departure_weather
 from flightmart.warehouse.star import Star
 from flightmart.weather.matching import busy_hours, join_weather
 from tests.builders import flight, flight_csv, frame, lookups, rows_of, weather_hour
@@ -85,6 +85,12 @@ def test_building_facts_splits_a_hot_airport_and_a_hot_hour(spark, settings, lar
     assert re.search(r"SortMergeJoin.* _salt#", plan)
 
 
+def test_a_few_columns_of_the_flights_are_never_broadcast_to_the_airports(spark, sample_data):
+    flights, directory = read_tables(spark, sample_data, "flight_records", "airport_directory")
+    plan = final_plan_of(accepted_flights(clean_flights(flights), usable_airports(directory)).select("line_no"))
+    assert re.findall(r"(\w+), Build(\w+)", plan) == [("LeftSemi", "Right")] * 2
+
+
 def test_the_star_join_splits_a_hub(spark, settings, larger_data):
     settings(NOTHING_IS_SMALL)
     facts, airports = read_tables(spark, larger_data, "stored_flights", "stored_airports")
