@@ -7,6 +7,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# No name holds a slash or is a lone dot, so this occurs in no listed path.
+_PATH_SEPARATOR = "/./"
+
 
 def escape_glob(path: str) -> str:
     """Make a path literal for Spark's readers, which would expand ``*``, ``[a]`` and the like."""
@@ -38,8 +41,10 @@ class Folder:
         """The names of the folder's entries in ascending order; none if there is no such folder."""
         if not self._fs.isDirectory(self._path):
             return []
-        entries = self._fs.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path))
+        # The paths cross over as one string, as every call into the JVM is a round trip.
+        listing = self._java_class("scala.collection.mutable.ArraySeq").make(paths).mkString(_PATH_SEPARATOR)
+        return sorted(path.rpartition("/")[2] for path in listing.split(_PATH_SEPARATOR) if path)
 
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._child(name))) as stream:

@@ -23,6 +23,14 @@ def table(spark, tmp_path) -> Table:
     return table
 
 
+def test_a_folder_lists_names_of_any_spelling(spark, tmp_path):
+    folder, names = Folder(spark, str(tmp_path)), ["...", ".x", "a 10:30", "a, b", "a.", "b%2F", "two\nlines"]
+    assert folder.names() == Folder(spark, str(tmp_path / "absent")).names() == []
+    for name in names:
+        (tmp_path / name).touch()
+    assert folder.names() == names
+
+
 def test_a_new_table_reads_back_empty_with_its_columns_and_is_created_once(table):
     assert (table.read().dtypes, table.read().count()) == (list(COLUMNS.items()), 0)
     assert not table.create({"other": "date"})
