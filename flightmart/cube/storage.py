@@ -2,21 +2,26 @@
 
 from collections.abc import Collection
 from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightmart.cube.measures import MEASURE_TYPES, MEASURES, final_sums, summable
+from flightmart.cube.measures import FLIGHTS, MEASURE_TYPES, MEASURES, final_sums, summable
 from flightmart.cube.requests import CubeRequest, answer
+from flightmart.functions.numbers import total
 from flightmart.operators.rows import distinct_values
+from flightmart.operators.sizing import MAX_LOOKUP_ROWS, tasks_for
 from flightmart.schemas import FACT_FLIGHTS, Columns
 from flightmart.sources.table import UNDATED, Table, by_month
-from flightmart.warehouse.star import TIME_OF_DAY, UNKNOWN, Star
+from flightmart.warehouse.star import TIME_OF_DAY, UNKNOWN, Star, build_dim_weather
 from flightmart.warehouse.store import Warehouse
 
 ROLE_KEY = {name: FACT_FLIGHTS.columns[name] for name in FACT_FLIGHTS.foreign_keys}
 CUBE_KEY = ROLE_KEY | {name: FACT_FLIGHTS.columns[name] for name in TIME_OF_DAY}
 SUMMARY_KEY = {name: FACT_FLIGHTS.columns[name] for name in ("origin_airport_code", "flight_date")}
+PREVIOUS_FLIGHTS = "previous_flights"
+_HISTORY = {PREVIOUS_FLIGHTS: "bigint"}
 _MONTH = by_month("flight_date")
 
 
@@ -36,6 +41,7 @@ def refresh_cube(warehouse: Warehouse, table: Table) -> list[str]:
 
     The cube notes which version of each file it covers, and in which months. A month is processed again if a file
     in it has come, changed or gone, or if it has Unknown cells while the airlines or airports have changed.
+    Its cells keep the flights that they had until then; see :func:`read_with_previous_flights`.
     """
     table.create({**CUBE_KEY, **MEASURE_TYPES}, _MONTH)
     cube, commit = table.current(), warehouse.visible_commit()
@@ -55,11 +61,24 @@ def refresh_cube(warehouse: Warehouse, table: Table) -> list[str]:
         months.update(table.partitions_of(table.read().where(F.lit(UNKNOWN).isin(*codes))))
     if months:
         facts = _of_months(warehouse.facts.read(commit=commit), months)
-        star = Star(facts, warehouse.airlines.read(), warehouse.airports.read())
-        table.append(answer(star, CubeRequest(by=list(CUBE_KEY))), months, files=files | arrived, members=members)
+        weather = F.broadcast(build_dim_weather(warehouse.spark))
+        star = Star(facts, _lookup(warehouse.airlines), _lookup(warehouse.airports), weather=weather)
+        cells = _cells(star, table.read(months, cube))
+        table.append(cells, months, rebalance=False, extra=_HISTORY, files=files | arrived, members=members)
     return sorted(months)
 
 
+def read_with_previous_flights(table: Table, processed: Collection[str]) -> DataFrame:
+    """The cube's cells, each with the flights that it had before the latest refresh, or 0 if it is new.
+
+    Args:
+        processed: the months that this :func:`refresh_cube` returned. The others have not changed.
+    """
+    cube = table.current()
+    unchanged = table.read(commit=cube.without(processed)).withColumn(PREVIOUS_FLIGHTS, F.col(FLIGHTS))
+    return table.read(processed, cube.with_columns(_HISTORY)).unionByName(unchanged)
+
+
 def refresh_daily_summary(table: Table, facts: DataFrame) -> list[str]:
     """Add facts to the measures per origin and date, and return the names of the files that were new.
 
@@ -82,6 +101,46 @@ def refresh_daily_summary(table: Table, facts: DataFrame) -> list[str]:
     return new_files
 
 
+def _cells(star: Star, replaced: DataFrame) -> DataFrame:
+    """The cells of the star's facts, with the flights that each has among the ``replaced`` cells.
+
+    There are nearly as many cells as facts, so each shuffle of them is dear. A single one brings a cell's facts
+    and its old count together, and leaves the cells clustered by month for writing.
+    """
+    facts = replace(star, facts=summable(star.facts)).view(list(CUBE_KEY), MEASURES)
+    counts = replaced.select(*CUBE_KEY, F.col(FLIGHTS).alias(PREVIOUS_FLIGHTS))
+    dates = star.facts.select("flight_date").union(replaced.select("flight_date"))
+    return (
+        _deal_by_month(facts.unionByName(counts, allowMissingColumns=True), dates)
+        .groupBy("_task", *CUBE_KEY)
+        .agg(*final_sums(MEASURES), total(PREVIOUS_FLIGHTS).alias(PREVIOUS_FLIGHTS))
+        .where(F.col(FLIGHTS) > 0)
+        .drop("_task")
+    )
+
+
+def _deal_by_month(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """Send the rows of a cell to one ``_task``. Each month gets tasks of its own, by its share of the ``dates``."""
+    month = F.coalesce(F.year("flight_date") * 100 + F.month("flight_date"), F.lit(0))
+    sizes = dict(dates.groupBy(month).count().collect()) or {0: 1}
+    all_rows = sum(sizes.values())
+    task_rows = ceil(all_rows / tasks_for(rows.sparkSession, all_rows))
+    entries, tasks = [], 0
+    for name, size in sorted(sizes.items(), key=lambda entry: -entry[1]):
+        own = ceil(size / task_rows)
+        entries.append(f"{name}, named_struct('first', {tasks}, 'tasks', {own})")
+        tasks += own
+    share = F.expr(f"map({', '.join(entries)})")[month]
+    task = share["first"] + F.pmod(F.hash(*CUBE_KEY), share["tasks"])
+    return rows.withColumn("_task", task).repartitionById(tasks, "_task")
+
+
+def _lookup(dimension: Table) -> DataFrame:
+    """The cube needs only the codes, which are small even where the dimension's files look too large to broadcast."""
+    members = dimension.read()
+    return F.broadcast(members) if members.count() <= MAX_LOOKUP_ROWS else members
+
+
 def _of_months(facts: DataFrame, months: Collection[str]) -> DataFrame:
     """The months are given as ranges of dates, which reach the scan and skip the other months unread."""
     day, first_days = F.col("flight_date"), [F.lit(f"{month}-01").cast("date") for month in months if month != UNDATED]

@@ -4,10 +4,9 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
-from flightmart.cube.storage import CUBE_KEY, refresh_cube
+from flightmart.cube.storage import read_with_previous_flights, refresh_cube
 from flightmart.plans.dimensions import load_dim_weather
 from flightmart.plans.load import DEFAULT_OPTIONS, LoadOptions, LoadResult, load_from_tables
 from flightmart.quality.audit import audit_star
@@ -23,12 +22,11 @@ class DailyResult:
     audit: DataFrame
     cube_before: DataFrame
     cube: DataFrame
+    _compared: DataFrame
 
     def cube_with_previous_flights(self) -> DataFrame:
         """The cube's cells, each with the flights that it had before the day, or 0 if it is new."""
-        before = self.cube_before.select(F.struct(*CUBE_KEY).alias("cell"), F.col("flights").alias("previous_flights"))
-        cells = self.cube.join(before, F.struct(*CUBE_KEY) == F.col("cell"), "left")
-        return cells.drop("cell").fillna({"previous_flights": 0})
+        return self._compared
 
 
 def refresh_warehouse(
@@ -55,9 +53,9 @@ def refresh_warehouse(
     before = cube.read()
 
     load = load_from_tables(spark, source_dir, warehouse_dir, options)
-    reports, _ = run_together(
+    reports, months = run_together(
         spark,
         lambda: warehouse.reports.publish({"audit": audit_star(warehouse.star(), options.targets)}, logging.INFO),
         lambda: refresh_cube(warehouse, cube),
     )
-    return DailyResult(load, reports["audit"], before, cube.read())
+    return DailyResult(load, reports["audit"], before, cube.read(), read_with_previous_flights(cube, months))

@@ -68,6 +68,9 @@ class Commit:
     withdrawn: Collection[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    def with_columns(self, extra: Columns) -> "Commit":
+        return replace(self, columns={**self.columns, **extra})
+
     def without(self, partitions: Collection[str]) -> "Commit":
         gone = set(partitions)
         return replace(
@@ -147,10 +150,23 @@ class Table:
         rest = commit.without(written)
         self._commit(replace(rest, folders={**rest.folders, **written}, notes={**commit.notes, **notes}))
 
-    def append(self, df: DataFrame, replacing: Collection[str] = (), **notes: Any) -> None:
-        """Add rows without rewriting any, and in the same commit take out the partitions that they are replacing."""
+    def append(
+        self,
+        df: DataFrame,
+        replacing: Collection[str] = (),
+        *,
+        rebalance: bool = True,
+        extra: Columns | None = None,
+        **notes: Any,
+    ) -> None:
+        """Add rows without rewriting any, and in the same commit take out the partitions that they are replacing.
+
+        Args:
+            rebalance: as for :meth:`replace_partitions`.
+            extra: further columns to store with these rows. Readers see them only through :meth:`Commit.with_columns`.
+        """
         commit = self.current().without(replacing)
-        written = self._write(df, commit, rebalance=True)
+        written = self._write(df, commit.with_columns(extra or {}), rebalance)
         appended = {name: [*commit.appended.get(name, ()), folder] for name, folder in written.items()}
         self._commit(replace(commit, appended={**commit.appended, **appended}, notes={**commit.notes, **notes}))
 

@@ -3,7 +3,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from flightmart.session import build_session
 from tests import awkward_data
@@ -69,3 +69,16 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of each Parquet write made during the test, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recording(writer, path, *args, **kwargs):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        return write(writer, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans

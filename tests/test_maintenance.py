@@ -1,19 +1,20 @@
 """The jobs that keep a loaded warehouse current: the daily run, weather restatement and the quarantine's replay."""
 
 from dataclasses import replace
+from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from flightmart.cube.storage import process_cube, refresh_cube
+from flightmart.cube.storage import process_cube, read_with_previous_flights, refresh_cube
 from flightmart.plans.daily import refresh_warehouse
 from flightmart.plans.load import LoadOptions, load_records
 from flightmart.plans.quarantine import admit_airports, replay_quarantine
 from flightmart.plans.restate import restate_weather
-from flightmart.schemas import FLIGHT_RECORDS, WEATHER_HOURLY
+from flightmart.schemas import FACT_FLIGHTS, FLIGHT_RECORDS, WEATHER_HOURLY
 from flightmart.sources.table import Table
 from flightmart.warehouse.store import Warehouse
-from tests.builders import flight, frame, lookups, rows_of, weather_hour
+from tests.builders import fact, flight, frame, lookups, rows_of, weather_hour
 
 FLIGHTS = [
     flight("a.csv", 2, origin="CCC"),
@@ -47,6 +48,36 @@ def test_a_day_is_audited_despite_a_failed_file_and_running_it_again_changes_no_
     assert rows_of(second.cube) == rows_of(first.cube) != rows_of(first.cube_before)
 
 
+def test_a_day_shuffles_each_cube_once_and_compares_them_without_a_join(spark, odd_data, settings, written_plans):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    warehouse = Warehouse(spark).adopt(odd_data)
+    day = refresh_warehouse(spark, odd_data, warehouse.path)
+    day.cube_with_previous_flights().write.parquet(f"{warehouse.cube.path}-compared")
+    plans = [plan for path, plan in written_plans.items() if path.startswith(warehouse.cube.path)]
+    assert [plan.count("- Exchange") for plan in plans] == [1, 1, 0]
+
+
+def test_previous_flights_are_those_before_the_latest_refresh_only(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.create()
+    july, august = date(2022, 7, 1), date(2022, 8, 1)
+
+    def store(name: str, *cells: tuple) -> None:
+        facts = [fact(n, source_file=name, flight_date=day, dep_hour=hour) for n, (day, hour) in enumerate(cells)]
+        warehouse.facts.replace_partitions(frame(spark, FACT_FLIGHTS.columns, facts))
+
+    def refreshed() -> list[tuple]:
+        cells = read_with_previous_flights(warehouse.cube, refresh_cube(warehouse, warehouse.cube))
+        return rows_of(cells, "flight_date", "dep_hour", "flights", "previous_flights")
+
+    store("a.csv", (july, 1), (july, 2), (None, None))
+    store("b.csv", (august, 1))
+    assert refreshed() == [(july, 1, 1, 0), (july, 2, 1, 0), (august, 1, 1, 0), (None, None, 1, 0)]
+    store("a.csv", (july, 2), (july, 3), (None, None), (None, None))
+    assert refreshed() == [(july, 2, 1, 1), (july, 3, 1, 0), (august, 1, 1, 1), (None, None, 2, 1)]
+    assert refreshed() == [(july, 2, 1, 1), (july, 3, 1, 1), (august, 1, 1, 1), (None, None, 2, 2)]
+
+
 def test_restating_rewrites_only_the_changed_file_and_only_once(spark, warehouse):
     revised = frame(spark, WEATHER_HOURLY, [weather_hour(1, temperature_2m=30.05, weathercode=None)])
     untouched = warehouse.facts.current().folders["b.csv"]
