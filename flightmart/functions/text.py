@@ -8,11 +8,16 @@ WHITE_SPACE = (
     "\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+_ASCII_WHITE_SPACE = "".join(filter(str.isascii, WHITE_SPACE))
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space of any kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    """Remove white space of any kind from both ends.
+
+    Spark searches the whole list for each end of each text, so ASCII texts are given the short list.
+    """
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def normalize_code(code: Column | str) -> Column:

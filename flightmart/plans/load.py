@@ -19,7 +19,6 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -28,9 +27,10 @@ from pyspark.sql import functions as F
 
 from flightmart.concurrency import run_together
 from flightmart.functions.airports import COUNTRIES
-from flightmart.functions.dates import DATE_FORMATS
+from flightmart.functions.dates import DATE_FORMATS, parse_flight_date
 from flightmart.functions.numbers import total
 from flightmart.operators.rows import distinct_values, literal_table
+from flightmart.operators.sizing import MAX_LOOKUP_ROWS
 from flightmart.operators.skew import draw_keys, hot_keys_among
 from flightmart.plans.dimensions import DimensionLoader, load_dim_weather
 from flightmart.plans.inputs import Lookups, SourceFiles, read_lookups
@@ -56,6 +56,10 @@ log = logging.getLogger(__name__)
 WANTED_BLOCKS = 1024
 MIN_BLOCK_LINES = 2**15
 MAX_BLOCK_LINES = 2**22
+# Fewer weather hours than the first figure are left for Spark to broadcast. A join's hash table cannot spill, so
+# with more than the second in one shuffle partition they are left for Spark to sort.
+MIN_HASHED_HOURS = 500_000
+MAX_HASHED_HOURS_PER_TASK = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -183,30 +187,27 @@ class _Load:
     options: LoadOptions
     scratch: Scratch
 
-    @cached_property
-    def cleaned(self) -> DataFrame:
-        return clean_flights(self.flights, self.options.date_formats)
-
     def run(self, unreadable: Collection[str] = ()) -> LoadResult:
         spark = self.warehouse.spark
         self.warehouse.facts.drop_partitions([*self.pending, *self.warehouse.unlogged_files()])
 
         census = take_census(_of_files(self.flights, self.pending), self.scratch)
-        _, weather, block_lines, last_id = run_together(
+        _, cleaned, weather, block_lines, last_id = run_together(
             spark,
             lambda: self._refresh_dimensions(census),
+            lambda: self._clean(census),
             lambda: self._prepare_weather(census),
             lambda: _choose_block_lines(census),
             self.warehouse.last_flight_id,
         )
 
-        checked = self._validate(weather, block_lines)
+        checked = self._validate(cleaned, weather, block_lines)
         faulty = {*unreadable, *(name for name, counts in checked.files.items() if counts.faulty_lines)}
         result = decide_outcomes(self.pending, faulty, self.options.stop_at_failure)
 
         run_together(
             spark,
-            lambda: self._commit_facts(result.loaded, weather, checked, last_id),
+            lambda: self._commit_facts(cleaned, result.loaded, weather, checked, last_id),
             lambda: self._quarantine(result.loaded),
             lambda: self._report_faults(result.failed, census, checked),
         )
@@ -227,6 +228,14 @@ class _Load:
             lambda: load_dim_weather(self.warehouse),
         )
 
+    def _clean(self, census: Census) -> DataFrame:
+        """Dates are parsed once per spelling, unless there are very many, as when they carry a time of day."""
+        formats = self.options.date_formats
+        spellings = census.dates.select("fl_date").distinct()
+        dates = self.scratch.keep(spellings.withColumn("flight_date", parse_flight_date("fl_date", formats)))
+        lookup = F.broadcast(dates) if dates.count() <= MAX_LOOKUP_ROWS else None
+        return clean_flights(_of_files(self.flights, self.pending), formats, dates=lookup)
+
     def _prepare_weather(self, census: Census) -> _Weather:
         days = dates_seen(census, self.options.date_formats).select(F.col("flight_date").alias("obs_date"))
         first, last = days.agg(F.min("obs_date").cast("string"), F.max("obs_date").cast("string")).first()
@@ -235,11 +244,11 @@ class _Load:
         hours = self.scratch.keep(departure_weather(in_range.join(days, "obs_date", "left_semi")))
         return _Weather(hours, self.scratch.keep(overflowing_hours(hours)))
 
-    def _validate(self, weather: _Weather, block_lines: int) -> _Validation:
+    def _validate(self, cleaned: DataFrame, weather: _Weather, block_lines: int) -> _Validation:
         airlines, airports = self.warehouse.airlines.read(), self.warehouse.airports.read()
         fault = F.when(F.greatest(*VIOLATIONS), F.col("line_no")).alias("fault")
         counts = self.scratch.keep(
-            inspect_lines(_of_files(self.cleaned, self.pending), airlines, airports, weather.overflowing)
+            inspect_lines(cleaned, airlines, airports, weather.overflowing)
             .groupBy("source_file", line_block(block_lines), fault, *VIOLATIONS)
             .agg(
                 F.count("*").alias("lines"),
@@ -255,12 +264,15 @@ class _Load:
         files = dict.fromkeys(self.pending, _FileCounts()) | {name: _FileCounts(*own) for name, *own in totals}
         return _Validation(block_lines, counts, files, busy)
 
-    def _commit_facts(self, loaded: Sequence[str], weather: _Weather, checked: _Validation, last_id: int) -> None:
+    def _commit_facts(
+        self, cleaned: DataFrame, loaded: Sequence[str], weather: _Weather, checked: _Validation, last_id: int
+    ) -> None:
         sizes = {name: checked.files[name].facts for name in loaded if checked.files[name].facts}
         if not (names := list(sizes)):
             return
-        accepted = accepted_flights(_of_files(self.cleaned, names), self.warehouse.airports.read())
-        enriched = join_weather(accepted, weather.hours, busy=checked.busy_hours)
+        accepted = accepted_flights(_of_files(cleaned, names), self.warehouse.airports.read())
+        hours = _hashed_if_fitting(weather.hours, sum(sizes.values()))
+        enriched = join_weather(accepted, hours, busy=checked.busy_hours)
         blocks = _of_files(checked.counts, names)
         facts = assign_flight_ids(enriched, line_block(checked.block_lines), blocks, last_id + 1)
         self.warehouse.commit_load(facts, {name: last_id + end for name, end in zip(names, accumulate(sizes.values()))})
@@ -312,6 +324,13 @@ def _choose_block_lines(census: Census) -> int:
     return min(max(lines // WANTED_BLOCKS, MIN_BLOCK_LINES), MAX_BLOCK_LINES)
 
 
+def _hashed_if_fitting(hours: DataFrame, facts: int) -> DataFrame:
+    """A hash join lets the wide flights stream past unsorted, and in runs of lines that are cheap to number."""
+    partitions = int(hours.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = MIN_HASHED_HOURS <= hours.count() <= min(facts, partitions * MAX_HASHED_HOURS_PER_TASK)
+    return hours.hint("shuffle_hash") if fits else hours
+
+
 def _of_files(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """A filter rather than a join, so that the scan skips the row groups of other files."""
     return df.where(F.col("source_file").isin(*names))

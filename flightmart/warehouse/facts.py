@@ -38,34 +38,46 @@ REGION_BLOCKS = 2**18
 
 
 def clean_flights(
-    flights: DataFrame, date_formats: Sequence[str] = DATE_FORMATS, carry: Sequence[str] = ()
+    flights: DataFrame,
+    date_formats: Sequence[str] = DATE_FORMATS,
+    carry: Sequence[str] = (),
+    dates: DataFrame | None = None,
 ) -> DataFrame:
-    """Normalise raw flight records, derive the fact's own columns and ``carry`` raw ones. No row is dropped."""
+    """Normalise raw flight records, derive the fact's own columns and ``carry`` raw ones. No row is dropped.
+
+    Args:
+        dates: each ``fl_date`` of the flights once, with its ``flight_date``, to be looked up instead of parsed.
+    """
     hour = departure_hour("crs_dep_time")
     cancelled = as_flag(F.col("cancelled"))
+    derived = _derived_columns(hour, cancelled)
+    if dates is None:
+        day = parse_flight_date("fl_date", date_formats)
+    else:
+        flights, day = flights.join(dates, "fl_date", "left"), dates["flight_date"]
     return without_nan(flights).select(
         "source_file",
         "line_no",
         normalize_code("op_unique_carrier").alias("airline_code"),
         normalize_code("origin").alias("origin_airport_code"),
         normalize_code("dest").alias("dest_airport_code"),
-        parse_flight_date("fl_date", date_formats).alias("flight_date"),
+        day.alias("flight_date"),
         "arr_delay",
         "dep_delay",
         *(F.coalesce(cause, F.lit(0.0)).alias(cause) for cause in DELAY_CAUSES),
         "taxi_out",
         "taxi_in",
-        elapsed_time(F.col("arr_delay"), F.col("crs_elapsed_time"), F.col("dep_delay")).alias("elapsed_time"),
+        derived["elapsed_time"].alias("elapsed_time"),
         "crs_elapsed_time",
         "air_time",
         "distance",
         hour.alias("dep_hour"),
-        time_block(hour).alias("time_block"),
+        derived["time_block"].alias("time_block"),
         cancelled.alias("cancelled"),
         strip("cancellation_code").alias("cancellation_code"),
         cancellation_reason(F.col("cancellation_code")).alias("cancellation_reason"),
         as_flag(F.col("diverted")).alias("diverted"),
-        is_delayed(cancelled, F.col("arr_delay")).alias("is_delayed"),
+        derived["is_delayed"].alias("is_delayed"),
         *carry,
     )
 
@@ -116,12 +128,16 @@ def line_block(block_lines: int = BLOCK_LINES) -> Column:
 
 
 def assign_flight_ids(facts: DataFrame, block: Column, block_sizes: DataFrame, first_id: int = 1) -> DataFrame:
-    """Number facts without gaps by file name and then by line, given their ``rows`` per :data:`BLOCK_KEY`."""
+    """Number facts without gaps by file name and then by line, given their ``rows`` per :data:`BLOCK_KEY`.
+
+    Columns that follow from others are computed after the numbering, so that no shuffle has to carry them.
+    """
     region = F.struct("source_file", F.floor(F.col("block") / REGION_BLOCKS))
     numbered = number_rows(
         facts.select("*", block), "flight_id", BLOCK_KEY, "line_no", first_id, sizes=block_sizes, region=region
     )
-    return numbered.select(*FACT_FLIGHTS.columns, "line_no")
+    derived = _derived_columns(F.col("dep_hour"), F.col("cancelled"))
+    return numbered.withColumns(derived).select(*FACT_FLIGHTS.columns, "line_no")
 
 
 def build_fact_flights(
@@ -133,3 +149,11 @@ def build_fact_flights(
     blocks = scratch.keep(accepted.groupBy("source_file", line_block()).agg(*figures))
     enriched = join_weather(accepted, hours, busy=hot_keys_among(blocks, "hours", "rows"))
     return assign_flight_ids(enriched, line_block(), blocks, first_id)
+
+
+def _derived_columns(hour: Column, cancelled: Column) -> dict[str, Column]:
+    return {
+        "elapsed_time": elapsed_time(F.col("arr_delay"), F.col("crs_elapsed_time"), F.col("dep_delay")),
+        "time_block": time_block(hour),
+        "is_delayed": is_delayed(cancelled, F.col("arr_delay")),
+    }

@@ -1,6 +1,7 @@
 """Loads: what they commit, what they report, and how they recover."""
 
 import gzip
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -189,3 +190,22 @@ def test_a_dimension_is_merged_or_replaced(spark, warehouse, keep_stored, codes)
         with Scratch(spark) as scratch:
             DimensionLoader(warehouse, census, scratch, keep_stored).load_airlines(lookups(spark).airlines)
     assert rows_of(warehouse.airlines.read(), "airline_code") == codes
+
+
+@pytest.mark.parametrize(("most", "parses", "join"), [(100, False, "ShuffledHashJoin"), (0, True, "SortMergeJoin")])
+def test_dates_are_looked_up_and_weather_is_hashed_while_they_fit(
+    warehouse, settings, monkeypatch, written_plans, most, parses, join
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.debug.maxToStringFields": "100"})
+    for name, value in {"MAX_LOOKUP_ROWS": most, "MAX_HASHED_HOURS_PER_TASK": most, "MIN_HASHED_HOURS": 1}.items():
+        monkeypatch.setattr(f"flightmart.plans.load.{name}", value)
+    with Scratch(warehouse.spark) as scratch:
+        # Rows held in memory would be parsed while Spark plans, which hides the parsing from the plan.
+        records = scratch.keep(frame(warehouse.spark, FLIGHT_RECORDS, DELIVERY))
+        load_records(warehouse, records, lookups(warehouse.spark))
+    assert_delivery_is_loaded(warehouse)
+    facts = warehouse.facts.read().selectExpr("flight_id", "flight_date", "temperature_c is not null")
+    assert rows_of(facts) == [(1, DAY, True), (2, DAY, True), (3, DAY, True), (4, date(2022, 7, 4), False)]
+    (plan,) = (plan for path, plan in written_plans.items() if path.startswith(warehouse.facts.path))
+    assert ("regexp_replace" in plan) == parses
+    assert re.findall(r"(\w+Join) .*\[airport_iata#", plan) == [join]
