@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from flightmart.functions.dates import parse_flight_date
 from flightmart.functions.flights import delayed_pct
-from flightmart.functions.numbers import coverage_pct, total
+from flightmart.functions.numbers import all_present, coverage_pct, total
 from flightmart.functions.text import normalize_code
 from flightmart.operators.rows import stack_rows
+from flightmart.operators.sizing import tasks_for
 from flightmart.quality.targets import DEFAULT_TARGETS, Targets
 from flightmart.warehouse.facts import clean_flights, flag_unknown_airports
 
@@ -88,7 +89,11 @@ def rejected_per_file(routes: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def repeated_deliveries(flights: DataFrame) -> DataFrame:
-    """Scheduled flights found in more than one row. A flight has no key, so loads keep every copy."""
+    """Scheduled flights found in more than one row. A flight has no key, so loads keep every copy.
+
+    Nearly every row is a group of its own, so aggregating before the shuffle would hold a whole split in memory
+    and save nothing. The rows are counted instead, and dealt out once to tasks of a bounded size.
+    """
     schedule = {
         "airline_code": normalize_code("op_unique_carrier"),
         "origin_airport_code": normalize_code("origin"),
@@ -97,7 +102,9 @@ def repeated_deliveries(flights: DataFrame) -> DataFrame:
         "crs_dep_time": F.col("crs_dep_time"),
     }
     return (
-        flights.withColumns(schedule)
+        flights.where(all_present("op_unique_carrier", "origin", "dest", "fl_date", "crs_dep_time"))
+        .withColumns(schedule)
+        .repartition(tasks_for(flights.sparkSession, flights.count()), *schedule)
         .groupBy(*schedule, "source_file")
         .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
         .groupBy(*schedule)

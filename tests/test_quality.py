@@ -6,14 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from flightmart.operators import sizing
 from flightmart.quality.audit import audit_star, check_facts
+from flightmart.quality.batches import repeated_deliveries
 from flightmart.quality.constraints import count_violations, replace_if_valid
 from flightmart.quality.targets import Targets
-from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_WEATHER, FACT_FLIGHTS
+from flightmart.schemas import DIM_AIRLINE, DIM_AIRPORT, DIM_WEATHER, FACT_FLIGHTS, FLIGHT_RECORDS
 from flightmart.sources.table import Table
 from flightmart.warehouse.dates import build_dim_date
 from flightmart.warehouse.star import Star, build_dim_weather
-from tests.builders import airport_member, fact, frame, rows_of
+from tests.builders import airport_member, fact, flight, frame, rows_of
 
 SMALL = Targets(airlines=1, min_airports=2, dates=1, holidays=0, min_facts=5)
 
@@ -90,3 +92,14 @@ def test_precision_and_foreign_keys_allow_null(spark, healthy):
         "airline_code_foreign_key": 1,
         "temperature_c_precision": 1,
     }
+
+
+@pytest.mark.parametrize("schedules", [400, 1600])
+def test_a_task_of_the_search_for_repeated_flights_does_not_grow_with_the_delivery(spark, monkeypatch, schedules):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    twice = [flight(name, n, crs_dep_time=n) for name in ("b.csv", "a.csv") for n in range(schedules)]
+    ignored = [flight("c.csv", n, **gap) for n, gap in enumerate(2 * [{"origin": None}, {"fl_date": "soon"}])]
+    found = repeated_deliveries(frame(spark, FLIGHT_RECORDS, twice + ignored))
+    assert [row[4:] for row in rows_of(found)] == [(n, 2, 2, "a.csv", n) for n in range(schedules)]
+    per_task = found.withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.sum("copies"))
+    assert max(rows for _, rows in per_task.collect()) < 200
